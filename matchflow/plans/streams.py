@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.operators import messages as msg
+from matchflow.operators.lateness import late_messages
 from matchflow.operators.windows import BOTH, HOME
 from matchflow.plans.messages import run_publish
 from matchflow.session import new_work_folder
@@ -111,3 +112,11 @@ def history_to_window_totals(spark: SparkSession, folder: str) -> DataFrame:
                 job="history_to_window_totals")
     run_complete_job(spark, topic, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table")
+
+
+def stream_late_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages the append-mode job drops as late: their 10-minute window had
+    closed under the watermark of the messages published before them."""
+    records = stored_topic(folder, tables.MATCH_MESSAGES).read(spark)
+    decoded = msg.decode(records, keep=["partition", "offset", "timestamp"])
+    return late_messages(decoded, TEN_MINUTES.size, TEN_MINUTES.delay)
