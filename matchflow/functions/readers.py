@@ -4,6 +4,10 @@ Every reader is a native Column expression, so it stays inside whole-stage
 code generation and works the same on batch and streaming DataFrames.  Text
 that cannot be read gives NULL; no input value makes a job fail, whatever the
 session's ANSI setting.
+
+Each reader checks the shape of the text with one anchored pattern and then
+takes the parts at fixed positions, so a row costs one or two pattern
+matches however many parts are read.
 """
 
 from __future__ import annotations
@@ -11,18 +15,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space trimmed from both ends of a value: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 # A decimal number: optional sign, digits with an optional fraction, or a bare
 # fraction such as ".5".
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
-# Calendar dates: ISO day, optionally followed by a space or "T" and a time of
-# day, or a dotted day.month.year.
-ISO_DATE_PATTERN = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-                    r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2}(?:[.][0-9]{1,6})?))?)?$")
-DOTTED_DATE_PATTERN = r"^([0-9]{2})[.]([0-9]{2})[.]([0-9]{4})$"
+# An ISO day, optionally followed by a space or "T" and a time of day
+# (hh:mm, hh:mm:ss or hh:mm:ss.ffffff).
+ISO_DATE_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]{1,6})?)?)?$")
+# An event time: an ISO day, optionally followed by a space or "T" and
+# hh:mm or hh:mm:ss.
+EVENT_TIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                      r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?$")
+# A dotted day.month.year.
+DOTTED_DATE_PATTERN = r"^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$"
 
 # The part of a page's match status before the first comma: "day.month".
-DAY_MONTH_PATTERN = r"^([0-9]+)[.]([0-9]+)$"
+DAY_MONTH_PATTERN = r"^[0-9]+[.][0-9]+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +44,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def read_score(c: Column | str) -> Column:
@@ -39,13 +52,11 @@ def read_score(c: Column | str) -> Column:
 
     ``" 2 "`` is 2, ``"2.7"`` is 2, ``"-0.5"`` is 0; any other text, and a
     value that does not fit a 32-bit integer, is NULL.  Truncation works on
-    the text (the digits before the point), so it is exact for any length.
+    the text (the part before the point), so it is exact for any length.
     """
     text = strip_space(c)
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.when(whole == "", F.lit("0")).otherwise(whole)
-    value = F.concat(sign, whole).try_cast("int")
+    whole = F.substring_index(text, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
     return F.when(text.rlike(DECIMAL_PATTERN), value)
 
 
@@ -54,59 +65,36 @@ def coerce_score(c: Column | str) -> Column:
     return F.coalesce(read_score(c), F.lit(0))
 
 
-def _date_parts(c: Column | str):
-    text = strip_space(c)
-    iso = text.rlike(ISO_DATE_PATTERN)
-    dotted = text.rlike(DOTTED_DATE_PATTERN)
-
-    def pick(iso_group: int, dotted_group: int | None) -> Column:
-        iso_value = F.regexp_extract(text, ISO_DATE_PATTERN, iso_group)
-        if dotted_group is None:
-            return F.when(iso, iso_value)
-        return F.when(iso, iso_value).when(
-            dotted, F.regexp_extract(text, DOTTED_DATE_PATTERN, dotted_group))
-
-    year, month, day = pick(1, 3), pick(2, 2), pick(3, 1)
-    return text, iso, year, month, day
-
-
 def read_date(c: Column | str) -> Column:
     """Read a calendar date from ``yyyy-MM-dd[( |T)HH:mm[:ss]]`` or ``dd.MM.yyyy``.
 
     Surrounding white space is ignored; impossible days (``31.02.2021``) and
     any other text give NULL.
     """
-    text, iso, year, month, day = _date_parts(c)
-    hour = F.regexp_extract(text, ISO_DATE_PATTERN, 4)
-    minute = F.regexp_extract(text, ISO_DATE_PATTERN, 5)
-    valid_time = (hour == "") | ((hour.cast("int") < 24) & (minute.cast("int") < 60))
-    day_value = F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd")
-    return F.when(valid_time, day_value)
+    text = strip_space(c)
+    return (F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+            .when(text.rlike(DOTTED_DATE_PATTERN), F.try_to_date(text, "dd.MM.yyyy")))
 
 
 def read_event_time(c: Column | str) -> Column:
     """Read an event time as a UTC timestamp.
 
-    ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-ddTHH:mm:ss`` keep their time of day;
-    a bare ``yyyy-MM-dd`` or ``dd.MM.yyyy`` day means midnight UTC.  The
-    instant does not depend on the session time zone.  Anything else,
-    impossible days and times included, is NULL.
+    ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-ddTHH:mm:ss`` (or ``HH:mm``) keep
+    their time of day; a bare ``yyyy-MM-dd`` or ``dd.MM.yyyy`` day means
+    midnight UTC.  The text is brought to one canonical form carrying an
+    explicit UTC offset, so the instant does not depend on the session time
+    zone.  Anything else, impossible days and times included, is NULL.
     """
-    text, iso, year, month, day = _date_parts(c)
-    hour = F.regexp_extract(text, ISO_DATE_PATTERN, 4)
-    minute = F.regexp_extract(text, ISO_DATE_PATTERN, 5)
-    second = F.regexp_extract(text, ISO_DATE_PATTERN, 6)
-
-    def number(s: Column) -> Column:
-        return F.when(s == "", F.lit("0")).otherwise(s)
-
-    return F.try_make_timestamp(
-        year.cast("int"), month.cast("int"), day.cast("int"),
-        number(F.when(year.isNotNull(), hour)).cast("int"),
-        number(F.when(year.isNotNull(), minute)).cast("int"),
-        number(F.when(year.isNotNull(), second)).cast("decimal(16,6)"),
-        F.lit("UTC"),
-    )
+    text = strip_space(c)
+    clock = F.substring(text, 12, 8)
+    clock = F.when(clock == "", F.lit("00:00:00")).otherwise(F.rpad(clock, 8, ":00"))
+    canonical = (
+        F.when(text.rlike(EVENT_TIME_PATTERN),
+               F.concat(F.substring(text, 1, 10), F.lit(" "), clock))
+        .when(text.rlike(DOTTED_DATE_PATTERN),
+              F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"),
+                       F.substring(text, 1, 2), F.lit(" 00:00:00"))))
+    return F.try_to_timestamp(F.concat(canonical, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss xxx"))
 
 
 def day_month_date(status: Column | str, season_start: Column | str,
@@ -119,11 +107,10 @@ def day_month_date(status: Column | str, season_start: Column | str,
     (``Finished``, ``07.09.20``) and impossible days (``31.02``) give NULL.
     """
     part = strip_space(F.substring_index(_col(status), ",", 1))
-    ok = part.rlike(DAY_MONTH_PATTERN)
-    day = F.regexp_extract(part, DAY_MONTH_PATTERN, 1).try_cast("int")
-    month = F.regexp_extract(part, DAY_MONTH_PATTERN, 2).try_cast("int")
+    day = F.substring_index(part, ".", 1).try_cast("int")
+    month = F.substring_index(part, ".", -1).try_cast("int")
     start = _col(season_start).cast("int")
     year = F.when(month >= rollover_month, start).otherwise(start + 1)
+    in_range = day.between(1, 31) & month.between(1, 12) & year.between(1, 9999)
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    in_range = (day.between(1, 31)) & (month.between(1, 12)) & year.between(1, 9999)
-    return F.when(ok & in_range, F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(part.rlike(DAY_MONTH_PATTERN) & in_range, F.try_to_date(text, "yyyy-MM-dd"))
