@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from matchflow.functions import html_blocks
 from matchflow.functions.html_blocks import FIELDS
 from matchflow.functions.readers import day_month_date
+from matchflow.operators.partitioning import spread
 
 # The parser travels with the UDF, so executors need no installed copy of
 # this package.
@@ -34,13 +35,16 @@ parse_blocks = F.pandas_udf(html_blocks.parse_page_series, ArrayType(BLOCK))
 def with_blocks(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per page: ``keep`` columns plus ``blocks``, the parsed block array."""
     keep = keep or ["page_id", "season", "season_start"]
-    return pages.select(*keep, parse_blocks("html").alias("blocks"))
+    return spread(pages.select(*keep, "html")).select(*keep, parse_blocks("html").alias("blocks"))
 
 
 def explode_blocks(paged: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per block, numbered from 0 in document order within its page."""
     keep = keep or ["page_id", "season", "season_start"]
-    return paged.select(*keep, F.posexplode("blocks").alias("position", "block")) \
+    # The outer form keeps the optimizer from inferring a filter on the array
+    # and pushing it (and with it a second parse) below the spread.
+    return paged.select(*keep, F.posexplode_outer("blocks").alias("position", "block")) \
+        .filter(F.col("position").isNotNull()) \
         .select(*keep, "position", *[F.col(f"block.{f}").alias(f) for f in FIELDS])
 
 

@@ -67,9 +67,12 @@ def decode(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     only; other keys are ignored.  Keys match exactly.
     """
     keep = keep or []
-    parsed = records.select(*keep, F.from_json(F.col("value").cast("string"), MESSAGE).alias("m"))
-    return parsed.select(*keep, *[F.col(f"m.{f}").alias(f) for f in MESSAGE_FIELDS]) \
-        .withColumn("event_time", read_event_time("date"))
+    # The fields come out of a generator over the one parsed struct, so that
+    # filters on them stay above it: pushed below, each field test would
+    # parse the payload again.
+    parsed = records.select(*keep, F.inline(F.array(
+        F.from_json(F.col("value").cast("string"), MESSAGE))))
+    return parsed.withColumn("event_time", read_event_time("date"))
 
 
 def undecodable(records: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import label_decode, label_encode
+from matchflow.operators.partitioning import spread
 
 TEAMS = ["home_team", "away_team"]
 INDEXES = ["home_team_index", "away_team_index"]
@@ -41,6 +42,11 @@ class ForestSettings:
     subsampling_rate: float = 1.0
     feature_subset: str = "auto"
     seed: int = 42
+    # Execution only; they do not change the fitted trees.  Caching each
+    # row's node id saves re-walking the trees on every level, and a larger
+    # aggregation buffer lets one pass split more nodes.
+    cache_node_ids: bool = True
+    max_memory_mb: int = 512
 
 
 def labelled(prepared: DataFrame) -> DataFrame:
@@ -65,13 +71,14 @@ def max_bins(indexes: StringIndexerModel, settings: ForestSettings) -> int:
 
 def fit_outcome_model(training: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
     """Fit indexers, assembler and forest as one pipeline model on labelled training rows."""
-    rows = labelled(training).select(*TEAMS, "label")
+    rows = spread(labelled(training).select(*TEAMS, "label"))
     indexes = fit_team_indexes(rows)
     forest = RandomForestClassifier(
         labelCol="label", featuresCol=FEATURES, numTrees=settings.num_trees,
         maxDepth=settings.max_depth, maxBins=max_bins(indexes, settings),
         impurity=settings.impurity, bootstrap=True, subsamplingRate=settings.subsampling_rate,
-        featureSubsetStrategy=settings.feature_subset, seed=settings.seed)
+        featureSubsetStrategy=settings.feature_subset, seed=settings.seed,
+        cacheNodeIds=settings.cache_node_ids, maxMemoryInMB=settings.max_memory_mb)
     assembler = VectorAssembler(inputCols=INDEXES, outputCol=FEATURES)
     return Pipeline(stages=[indexes, assembler, forest]).fit(rows)
 

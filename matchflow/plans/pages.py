@@ -21,12 +21,20 @@ from matchflow.sources.topic import Topic
 BLOCK_COLUMNS = ["page_id", "position", "status", "home_name", "home_goals", "away_name", "away_goals"]
 
 
-def run_extract(pages: DataFrame, csv_path: str, rollover_month: int = 8) -> JobReport:
-    """Extraction job: write the played matches of ``pages`` as one CSV folder."""
+def run_extract(pages: DataFrame, table: str, csv_path: str | None = None,
+                rollover_month: int = 8) -> JobReport:
+    """Extraction job: store the played matches of ``pages`` once, as a Parquet
+    table keyed by (page_id, position), and as one CSV folder if asked.
+
+    Pages are parsed once; the CSV is written from the stored table.
+    """
     obs = Observation("extract")
     matches = ex.extract(pages, rollover_month).observe(obs, F.count(F.lit(1)).alias("matches"))
-    write_match_csv(matches, csv_path)
-    return JobReport("extract_page_matches", csv_path, observed(obs)).emit()
+    matches.write.mode("overwrite").parquet(table)
+    counts = observed(obs)
+    if csv_path:
+        write_match_csv(matches.sparkSession.read.parquet(table), csv_path)
+    return JobReport("extract_page_matches", csv_path or table, counts).emit()
 
 
 def page_block_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,9 +53,9 @@ def block_match_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_page_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Extraction job: played matches of the stored pages, also written as CSV."""
-    pages = tables.result_pages(spark, folder)
-    run_extract(pages, f"{new_work_folder(spark, 'extracted')}/matches_csv")
-    return ex.extract(pages)
+    base = new_work_folder(spark, "extracted")
+    run_extract(tables.result_pages(spark, folder), f"{base}/matches", f"{base}/matches_csv")
+    return spark.read.parquet(f"{base}/matches")
 
 
 def page_extract_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,10 +74,10 @@ def pages_to_prepared(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages_to_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Extracted matches published as one JSON message each (ISO dates)."""
-    encoded = msg.encode_matches(ex.extract(tables.result_pages(spark, folder)),
-                                 keep=["page_id", "position"])
-    topic = Topic(folder=new_work_folder(spark, "pages-topic"))
-    run_publish(encoded, topic, job="pages_to_messages")
+    base = new_work_folder(spark, "pages-messages")
+    run_extract(tables.result_pages(spark, folder), f"{base}/matches")
+    encoded = msg.encode_matches(spark.read.parquet(f"{base}/matches"), keep=["page_id", "position"])
+    run_publish(encoded, Topic(folder=f"{base}/topic"), job="pages_to_messages")
     return encoded
 
 
@@ -81,7 +89,7 @@ def pages_to_team_goals(spark: SparkSession, folder: str) -> DataFrame:
     appends the windows the final watermark closes.
     """
     base = new_work_folder(spark, "pages-windows")
-    run_extract(tables.result_pages(spark, folder), f"{base}/matches_csv")
+    run_extract(tables.result_pages(spark, folder), f"{base}/matches", f"{base}/matches_csv")
     topic = Topic(folder=f"{base}/topic")
     run_publish(msg.encode(read_match_csv(spark, f"{base}/matches_csv")), topic,
                 job="pages_to_team_goals")

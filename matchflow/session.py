@@ -25,8 +25,6 @@ DEFAULT_CONF = {
     # Stored pages are tens of kilobytes each; small Arrow batches keep the
     # HTML parsing worker's memory flat however large the pages get.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

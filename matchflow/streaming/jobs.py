@@ -53,14 +53,21 @@ def start_append(totals: DataFrame, output: str, checkpoint: str, available_now:
     return _trigger(writer, available_now, interval).start()
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def start_complete(totals: DataFrame, checkpoint: str, output: str | None = None,
                    available_now: bool = False, interval: str | None = None,
-                   name: str | None = None, rows_shown: int = 1000) -> StreamingQuery:
+                   name: str | None = None, rows_shown: int = 1000,
+                   state_store: str | None = ROCKSDB) -> StreamingQuery:
     """Keep the whole aggregate table, open windows included, on every trigger.
 
     With ``output`` the table replaces the Parquet folder at ``output`` each
     trigger (written by the executors); without it the table is shown on the
-    console.
+    console.  Complete mode never evicts state, so by default its state lives
+    in RocksDB (off the JVM heap, checkpointed incrementally) rather than in
+    the session's default store; a query keeps the store it first started with.
     """
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if output:
@@ -71,7 +78,23 @@ def start_complete(totals: DataFrame, checkpoint: str, output: str | None = None
         writer = writer.format("console").option("numRows", str(rows_shown)).option("truncate", "false")
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, available_now, interval).start()
+    return _start_with_store(_trigger(writer, available_now, interval), totals, state_store)
+
+
+def _start_with_store(writer, totals: DataFrame, state_store: str | None) -> StreamingQuery:
+    """Start a query with its own state store; the session's setting is restored."""
+    if not state_store:
+        return writer.start()
+    conf = totals.sparkSession.conf
+    previous = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, state_store)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, previous)
 
 
 def await_all(*queries: StreamingQuery, timeout: float | None = None) -> None:
