@@ -16,6 +16,8 @@ from matchflow.schemas import MATCH_COLUMNS
 # Quote and escape settings shared by reader and writer, so that quotes
 # inside names survive a round trip.
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# A null marker no real field holds, so that only unquoted empty fields read as NULL.
+_NO_NULL_TEXT = "\u0000"
 
 
 def read_match_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
@@ -26,7 +28,10 @@ def read_match_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame
     from a file are NULL; files with different column orders bind by name.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    # An unquoted empty field is NULL and a quoted one ("") an empty text, so
+    # NULL and empty names survive a round trip as themselves.
     reader = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false") \
+        .option("nullValue", _NO_NULL_TEXT).option("emptyValue", "") \
         .option("multiLine", "false").option("mode", "PERMISSIVE")
     frames = [reader.csv(p).withColumn("source_file", F.col("_metadata.file_path")) for p in paths]
     out = frames[0]
@@ -48,6 +53,7 @@ def write_match_csv(matches: DataFrame, path: str, columns: list[str] | None = N
     cols = columns or MATCH_COLUMNS
     (matches.select(*cols).write.mode("overwrite").options(**_CSV_OPTIONS)
      .option("dateFormat", "yyyy-MM-dd")
+     .option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
