@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchflow.functions.outcomes import label_decode, label_encode
+from matchflow.functions.outcomes import label_decode, label_encode, match_result
 from matchflow.operators.partitioning import spread
 
 TEAMS = ["home_team", "away_team"]
@@ -49,9 +49,18 @@ class ForestSettings:
     max_memory_mb: int = 512
 
 
-def labelled(prepared: DataFrame) -> DataFrame:
-    """Add ``label``: home_win 0.0, draw 1.0, away_win 2.0."""
-    return prepared.withColumn("label", label_encode("result"))
+def labelled(matches: DataFrame) -> DataFrame:
+    """Add ``label``: home_win 0.0, draw 1.0, away_win 2.0.
+
+    The label comes from ``result`` when the table has it, otherwise from the
+    two scores; a table with neither cannot be labelled and is an error
+    (rather than silently labelling every match a draw).
+    """
+    if "result" in matches.columns:
+        return matches.withColumn("label", label_encode("result"))
+    if {"home_goals", "away_goals"} <= set(matches.columns):
+        return matches.withColumn("label", label_encode(match_result("home_goals", "away_goals")))
+    raise ValueError("matches need a result column or both scores to be labelled")
 
 
 def team_indexer() -> StringIndexer:

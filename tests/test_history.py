@@ -120,3 +120,19 @@ def test_csv_round_trip_keeps_texts_and_binds_columns_by_name(spark, tmp_path):
 def test_missing_input_path_fails(spark, tmp_path):
     with pytest.raises(Exception):
         read_match_csv(spark, str(tmp_path / "absent.csv")).count()
+
+
+def test_preview_and_schema_description(spark):
+    from matchflow.operators.inspect import describe_schema, preview
+    prepared = prep.prepare(dirty_rows(spark))
+    first = preview(prepared, 2, ["date", "home_team"], order_by=["date"]).collect()
+    assert [r.date for r in first] == [date(2021, 3, 9), date(2021, 3, 10)]
+    described = describe_schema(prepared).collect()
+    assert [(r.column, r.type) for r in described][:3] == [("season", "string"), ("date", "date"),
+                                                           ("home_team", "string")]
+
+
+def test_fixture_source_keeps_names_as_given(spark):
+    from matchflow.sources.fixtures import fixtures
+    rows = fixtures(spark, [("A ", "b"), ("C", None)]).collect()
+    assert [(r.home_team, r.away_team) for r in rows] == [("A ", "b"), ("C", None)]

@@ -103,3 +103,12 @@ def test_accuracy_beats_the_majority_class_on_a_large_holdout(spark):
     assert row.rows >= 1000
     assert 0.0 <= row.majority_share <= 1.0 and 0.0 <= row.accuracy <= 1.0
     assert row.accuracy > row.majority_share
+
+
+def test_labels_come_from_result_else_scores_else_fail(spark):
+    with_result = spark.createDataFrame([("away_win",)], "result string")
+    with_scores = spark.createDataFrame([(0, 2)], "home_goals int, away_goals int")
+    assert om.labelled(with_result).first().label == 2.0
+    assert om.labelled(with_scores).first().label == 2.0
+    with pytest.raises(ValueError):
+        om.labelled(spark.createDataFrame([("a",)], "home_team string"))
