@@ -1,17 +1,23 @@
 """Which messages an append-mode windowed job drops as late.
 
 A message arrives after every message published before it (broker time,
-then partition and offset).  Its watermark on arrival is the latest event
-time among those earlier messages minus the delay; it is dropped when its
+then partition and offset).  The watermark it meets is the latest event time
+among those earlier messages minus the delay, and it is dropped when its
 window's end is at or before that watermark.  This is the job's behaviour
 when every message is its own micro-batch, the finest batching a topic
 consumer can have, so it lists every message that can be dropped.
 
-The running maximum over arrival order is computed without a global sort:
-messages are bucketed by broker time, each bucket's maximum is combined
-with the maxima of all earlier buckets (a small table, one row per bucket,
-which adaptive execution broadcasts once it has measured it), and a window
-partitioned by bucket adds the earlier messages of the same bucket.
+Put differently: a message whose window ends at ``end`` is late exactly when
+some earlier message has an event time at or after ``end + delay``.  So for
+every window end we need only the *first arrival* among the messages that
+close it, and a message is late when that first arrival came before it.
+
+The plan never sorts the messages: one aggregate (first arrival per closing
+window index, combined map-side), a suffix minimum over a table with one row
+per window index that occurs (bounded by the event-time span divided by the
+window size, not by the number of messages), and a join of the messages to
+that table, broadcast after its size is checked.  A hot team, hour or window
+costs nothing extra.
 """
 
 from __future__ import annotations
@@ -19,6 +25,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchflow.session import work_root
+
+# Window tables up to this many rows are broadcast to the join.
+BROADCAST_ROWS = 2_000_000
+
 
 def _micros(duration: str) -> int:
     amount, unit = duration.split()
@@ -26,33 +37,47 @@ def _micros(duration: str) -> int:
     return int(float(amount) * scale * 1_000_000)
 
 
+def first_closers(timed: DataFrame) -> DataFrame:
+    """For each window index ``k`` that occurs, the first arrival among messages
+    whose event time closes it (``closes >= k``), or NULL if none does."""
+    closers = timed.groupBy(F.col("closes").alias("key")).agg(F.min("arrival").alias("first"))
+    needed = timed.select(F.col("window_index").alias("key")).distinct()
+    keys = (closers.withColumn("kind", F.lit(0))
+            .unionByName(needed.withColumns({"first": F.lit(None).cast(closers.schema["first"].dataType),
+                                             "kind": F.lit(1)})))
+    from_top = Window.orderBy(F.col("key").desc(), F.col("kind").asc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (keys.withColumn("closed_by", F.min("first").over(from_top))
+            .filter(F.col("kind") == 1)
+            .select(F.col("key").alias("window_index"), "closed_by"))
+
+
 def late_messages(decoded: DataFrame, size: str = "10 minutes", delay: str = "10 minutes",
-                  arrival_bucket: str = "1 hour") -> DataFrame:
-    """Messages dropped as late, with the watermark each one met.
+                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Messages dropped as late, with the first earlier message that closed their window.
 
     ``decoded`` needs partition, offset, timestamp (broker time), event_time,
     home_team and home_goals.  Messages without an event time never reach a
     window and are not listed here.
     """
-    timed = decoded.filter(F.col("event_time").isNotNull()).withColumn(
-        "arrival_bucket", F.floor(F.unix_micros("timestamp") / F.lit(_micros(arrival_bucket))))
-    arrival = ["timestamp", "partition", "offset"]
-
-    per_bucket = timed.groupBy("arrival_bucket").agg(F.max("event_time").alias("bucket_latest"))
-    earlier_buckets = Window.orderBy("arrival_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select("arrival_bucket",
-                              F.max("bucket_latest").over(earlier_buckets).alias("before_bucket"))
-
-    earlier_in_bucket = Window.partitionBy("arrival_bucket").orderBy(*arrival) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    seen = timed.withColumn("in_bucket", F.max("event_time").over(earlier_in_bucket)) \
-        .join(prior, "arrival_bucket", "left")
-
-    latest_seen = F.greatest("before_bucket", "in_bucket")
-    watermark = latest_seen - F.expr(f"INTERVAL {delay}")
-    window = F.window("event_time", size)
-    return (seen.select(
+    size_us, delay_us = _micros(size), _micros(delay)
+    micros = F.unix_micros("event_time")
+    timed = decoded.filter(F.col("event_time").isNotNull()).select(
+        "partition", "offset", "timestamp", "event_time", "home_team", "home_goals",
+        F.struct("timestamp", "partition", "offset").alias("arrival"),
+        (F.floor(micros / F.lit(size_us)) + 1).alias("window_index"),
+        F.floor((micros - F.lit(delay_us)) / F.lit(size_us)).alias("closes"))
+
+    work_root(timed.sparkSession)
+    firsts = first_closers(timed).checkpoint()
+    if firsts.count() <= broadcast_rows:
+        firsts = F.broadcast(firsts)
+    joined = timed.join(firsts, "window_index", "left")
+    late = joined.filter(F.col("closed_by").isNotNull() & (F.col("closed_by") < F.col("arrival")))
+    return late.select(
         "partition", "offset", "timestamp", "event_time", "home_team", "home_goals",
-        window.start.alias("window_start"), window.end.alias("window_end"),
-        watermark.alias("watermark"))
-        .filter(F.col("window_end") <= F.col("watermark")))
+        F.timestamp_micros((F.col("window_index") - 1) * F.lit(size_us)).alias("window_start"),
+        F.timestamp_micros(F.col("window_index") * F.lit(size_us)).alias("window_end"),
+        F.col("closed_by.timestamp").alias("closed_at"),
+        F.col("closed_by.partition").alias("closed_by_partition"),
+        F.col("closed_by.offset").alias("closed_by_offset"))

@@ -83,7 +83,7 @@ def test_late_rows_follow_the_watermark_across_deliveries(spark, tmp_path):
 def test_late_listing_matches_a_running_maximum(spark, sf001):
     records = stored_topic(sf001, "match_messages").read(spark)
     decoded = msg.decode(records, keep=["partition", "offset", "timestamp"])
-    ours = {(r.partition, r.offset) for r in late_messages(decoded, arrival_bucket="6 hours").collect()}
+    ours = {(r.partition, r.offset) for r in late_messages(decoded).collect()}
     frame = decoded.select("partition", "offset", "timestamp", "event_time").toPandas()
     frame = frame[frame.event_time.notna()].sort_values(["timestamp", "partition", "offset"])
     watermark = frame.event_time.cummax().shift(1) - pd.Timedelta(minutes=10)
@@ -91,3 +91,17 @@ def test_late_listing_matches_a_running_maximum(spark, sf001):
     late = frame[end <= watermark]
     assert ours == set(zip(late.partition, late.offset))
     assert len(ours) > 0
+
+
+def test_late_listing_on_a_trace(spark):
+    # Made-up arrivals: (offset, event time); window 10 minutes, delay 10 minutes.
+    rows = [(0, "00:35"), (1, "00:24"), (2, "00:25"), (3, "00:50"), (4, "00:05"), (5, "00:39")]
+    df = spark.createDataFrame(
+        [(0, o, datetime(2024, 1, 2, 0, 0, o), datetime(2024, 1, 1, int(t[:2]), int(t[3:])), "A", 1)
+         for o, t in rows],
+        "partition int, offset long, timestamp timestamp, event_time timestamp, home_team string, home_goals int")
+    late = {r.offset: r.closed_by_offset for r in late_messages(df).collect()}
+    # After 00:35 the watermark is 00:25: windows ending 00:20 or earlier are closed.
+    # 00:24 and 00:25 end at 00:30 (open); after 00:50 the watermark is 00:40, so 00:05 and
+    # 00:39 (window end 00:40) are late, closed first by offset 0 and offset 3.
+    assert late == {4: 0, 5: 3}
