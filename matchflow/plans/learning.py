@@ -45,7 +45,8 @@ def run_training(spark: SparkSession, prepared_path: str, model_path: str,
     om.save(fitted, model_path, overwrite=overwrite)
     accuracy = float(summary["accuracy"] or 0.0)
     JobReport("train_outcome_model", model_path,
-              {"holdout_rows": int(summary["rows"] or 0)}).emit()
+              {"holdout_rows": int(summary["rows"] or 0), "holdout_accuracy": round(accuracy, 4),
+               "majority_share": round(float(summary["majority_share"] or 0.0), 4)}).emit()
     return TrainedModel(prepared_path, model_path, accuracy)
 
 

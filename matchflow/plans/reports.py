@@ -15,7 +15,7 @@ class JobReport:
 
     job: str
     output: str
-    counts: dict[str, int] = field(default_factory=dict)
+    counts: dict[str, int | float] = field(default_factory=dict)
 
     def emit(self) -> "JobReport":
         detail = ", ".join(f"{k}={v}" for k, v in self.counts.items())

@@ -54,12 +54,16 @@ class Topic:
 
     # -- streaming ---------------------------------------------------------
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None,
-                    max_offsets_per_trigger: int | None = None) -> DataFrame:
+                    max_offsets_per_trigger: int | None = None,
+                    min_partitions: int | None = None) -> DataFrame:
         """The topic as an unbounded stream, starting from the earliest offset.
 
         Offsets (or, for a folder, the files already read) are tracked in the
         consuming query's checkpoint, so a restarted query reads only new
-        records.
+        records.  ``max_offsets_per_trigger`` bounds a micro-batch (useful when
+        a job starts far behind); ``min_partitions`` splits large topic
+        partitions over more tasks, so decoding is not limited to one task per
+        topic partition.
         """
         reader: DataStreamReader = spark.readStream
         if self.servers:
@@ -68,6 +72,8 @@ class Topic:
                       .option("failOnDataLoss", "true"))
             if max_offsets_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+            if min_partitions:
+                reader = reader.option("minPartitions", str(min_partitions))
             return reader.load()
         reader = reader.schema(_stored_schema())
         if self.file_glob:
