@@ -22,6 +22,7 @@ CASES = [
     (streams.stream_team_goals_both_sides, "closed_both_sides_windows"),
     (streams.stream_matchday_goals, "closed_matchday_windows"),
     (streams.history_to_window_totals, "history_goal_windows"),
+    (streams.stream_late_drops, "late_messages"),
 ]
 
 
