@@ -8,9 +8,7 @@ narrow projection and filter over the scan: no shuffle and no Python.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import match_result
@@ -138,12 +136,8 @@ def class_balance(prepared: DataFrame, holdout_from: str) -> DataFrame:
     The aggregate has at most six rows, so the per-split total is a window
     over that small result, not over the matches.
     """
-    from pyspark.sql import Window
-
     split = F.when(F.col("date") < F.to_date(F.lit(holdout_from)), F.lit("train")).otherwise(F.lit("holdout"))
     counts = prepared.groupBy(split.alias("split"), "result").agg(F.count(F.lit(1)).alias("matches"))
     total = F.sum("matches").over(Window.partitionBy("split"))
     return counts.withColumn("share", F.col("matches") / total)
 
-
-Transform = Callable[[DataFrame], DataFrame]

@@ -5,7 +5,6 @@ import html
 from datetime import date
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from matchflow.functions.html_blocks import page_blocks
