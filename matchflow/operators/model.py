@@ -16,11 +16,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import label_decode, label_encode, match_result
-from matchflow.operators.partitioning import spread
+from matchflow.operators.partitioning import dense_index, spread
 
 TEAMS = ["home_team", "away_team"]
 INDEXES = ["home_team_index", "away_team_index"]
@@ -136,21 +136,48 @@ def team_features(indexes: StringIndexerModel, rows: DataFrame, keep: list[str]
     return indexes.transform(rows).select(*keep, *TEAMS, *INDEXES)
 
 
+def name_counts(training: DataFrame) -> DataFrame:
+    """Training rows per (side, name): ``home`` counts home_team, ``away`` away_team."""
+    sides = training.select(F.inline(F.array(
+        F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team")),
+        F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team")))))
+    return sides.filter(F.col("team").isNotNull()).groupBy("side", "team") \
+        .agg(F.count(F.lit(1)).alias("matches"))
+
+
 def team_index_table(training: DataFrame) -> DataFrame:
     """Each known home and away name with its training frequency and index.
 
     Indexes run from 0 by descending frequency, ties by ascending name, per
-    side, which is the order the fitted indexers use.  The window sorts the
-    distinct names of one side, so its size is the number of teams, not of
-    matches.
+    side: the order the fitted indexers use.  The numbering is distributed
+    (see :func:`matchflow.operators.partitioning.dense_index`), so the number
+    of clubs is not limited by what one task can sort.
     """
-    sides = training.select(F.inline(F.array(
-        F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team")),
-        F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team")))))
-    counts = sides.filter(F.col("team").isNotNull()).groupBy("side", "team") \
-        .agg(F.count(F.lit(1)).alias("matches"))
-    order = Window.partitionBy("side").orderBy(F.col("matches").desc(), F.col("team").asc())
-    return counts.withColumn("team_index", (F.row_number().over(order) - 1).cast("double"))
+    return dense_index(name_counts(training), "side",
+                       [F.col("matches").desc(), F.col("team").asc()], name="team_index") \
+        .select("side", "team", "matches", "team_index")
+
+
+def index_features(rows: DataFrame, index_table: DataFrame, keep: list[str] | None = None,
+                   broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Both team indexes of each row, looked up in an index table by exact name.
+
+    An unseen or NULL name gets the number of names known on its side.  The
+    table is broadcast when its size, checked first, allows; otherwise the
+    lookups are shuffle joins, where adaptive execution splits a hot club's
+    partition.
+    """
+    keep = keep or []
+    known = {r["side"]: r["n"] for r in index_table.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    small = index_table.count() <= broadcast_rows
+    out = rows
+    for side, team_col, index_col in (("home", "home_team", "home_team_index"),
+                                      ("away", "away_team", "away_team_index")):
+        lookup = index_table.filter(F.col("side") == side).select(
+            F.col("team").alias(team_col), F.col("team_index").alias(index_col))
+        out = out.join(F.broadcast(lookup) if small else lookup, team_col, "left") \
+            .withColumn(index_col, F.coalesce(F.col(index_col), F.lit(float(known.get(side, 0)))))
+    return out.select(*keep, *TEAMS, *INDEXES)
 
 
 def save(model: PipelineModel, path: str, overwrite: bool = False) -> None:

@@ -21,3 +21,36 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def dense_index(df: DataFrame, group: str, order: list, name: str = "index",
+                partitions: int | None = None) -> DataFrame:
+    """Number the rows of each ``group`` from 0 in ``order``, without putting a
+    whole group in one task.
+
+    Rows are range-partitioned on ``(group, *order)`` so every task gets an
+    even slice of the sorted order however large or lopsided a group is.  The
+    slice sizes form a table with at most two rows per partition; prefix
+    sums over it give each slice its starting number, and a row number within
+    each slice finishes the job.  The partitioned rows are checkpointed to the
+    shared checkpoint folder so that both passes see the same slices.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from matchflow.session import work_root
+
+    spark = df.sparkSession
+    work_root(spark)
+    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    sliced = (df.repartitionByRange(n, F.col(group), *order)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint())
+    sizes = sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(group, "_slice",
+                          F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(group, "_slice").orderBy(*order)
+    return (sliced.join(F.broadcast(starts), [group, "_slice"])
+            .withColumn(name, (F.col("_start") + F.row_number().over(within) - 1).cast("double"))
+            .drop("_slice", "_start"))

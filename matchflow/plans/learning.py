@@ -117,13 +117,13 @@ def team_index(spark: SparkSession, folder: str) -> DataFrame:
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each training match with its label and both team indexes."""
     training = _training_rows(spark, folder)
-    indexes = om.fit_team_indexes(training)
-    return om.team_features(indexes, om.labelled(training), keep=["label"]) \
+    index = om.team_index_table(training)
+    return om.index_features(om.labelled(training), index, keep=["label"]) \
         .select(*om.TEAMS, "label", *om.INDEXES)
 
 
 def fixture_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The team indexes each requested fixture receives from the fitted indexers."""
-    indexes = om.fit_team_indexes(_training_rows(spark, folder))
+    """The team indexes each requested fixture receives from the training indexes."""
+    index = om.team_index_table(_training_rows(spark, folder))
     fixtures = tables.fixture_requests(spark, folder).select("fixture_id", *om.TEAMS)
-    return om.team_features(indexes, fixtures, keep=["fixture_id"])
+    return om.index_features(fixtures, index, keep=["fixture_id"])
