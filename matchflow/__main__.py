@@ -2,10 +2,17 @@
 
     python -m matchflow list
     python -m matchflow run prepare_history --input /data/tables --output /data/out/prepared
+    python -m matchflow publish --csv /data/scraped --servers broker:9092
+    python -m matchflow stream --servers broker:9092 --output /data/windows \
+        --checkpoint /data/checkpoints/windows --interval "30 seconds"
 
-The result is written as Parquet to ``--output`` (replaced if present) and
-its row count is printed.  Jobs keep their own working output (checkpoints,
-models, quarantine tables) under ``spark.checkpoint.dir``.
+``run`` writes a job's result as Parquet to ``--output`` (replaced if
+present) and prints its row count; jobs keep their own working output
+(checkpoints, models, quarantine tables) under ``spark.checkpoint.dir``.
+``publish`` sends match CSV files to the topic as one message per row.
+``stream`` keeps the windowed team-goals job running: closed windows are
+appended to ``--output``, and the complete table is shown on the console (or
+kept in ``--complete-output``) on every trigger.
 """
 
 from __future__ import annotations
@@ -17,6 +24,20 @@ from matchflow.jobs import JOBS
 from matchflow.session import build_session
 
 
+def _topic(args):
+    from matchflow.sources.topic import Topic
+    if args.servers:
+        return Topic(name=args.topic, servers=args.servers)
+    return Topic(name=args.topic, folder=args.folder)
+
+
+def _add_topic_arguments(parser):
+    where = parser.add_mutually_exclusive_group(required=True)
+    where.add_argument("--servers", help="Kafka bootstrap servers")
+    where.add_argument("--folder", help="folder of stored topic records")
+    parser.add_argument("--topic", default="match-results")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="matchflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -26,11 +47,49 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--input", required=True, help="folder holding the input tables")
     run.add_argument("--output", required=True, help="where the result is written as Parquet")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    publish = sub.add_parser("publish", help="publish match CSV files as messages")
+    publish.add_argument("--csv", nargs="+", required=True, help="CSV files or folders")
+    _add_topic_arguments(publish)
+    publish.add_argument("--master", default=None)
+    stream = sub.add_parser("stream", help="run the windowed team-goals stream")
+    _add_topic_arguments(stream)
+    stream.add_argument("--output", required=True, help="Parquet folder for closed windows")
+    stream.add_argument("--checkpoint", required=True, help="checkpoint folder (one per job)")
+    stream.add_argument("--complete-output", default=None,
+                        help="Parquet folder for the complete table (default: console)")
+    stream.add_argument("--window", default="10 minutes")
+    stream.add_argument("--delay", default="10 minutes")
+    stream.add_argument("--sides", choices=["home", "both"], default="home")
+    stream.add_argument("--interval", default=None, help="trigger interval, e.g. '30 seconds'")
+    stream.add_argument("--available-now", action="store_true",
+                        help="process what is available, then stop")
+    stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, fn in sorted(JOBS.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
+    if args.command == "publish":
+        from matchflow.operators.messages import encode
+        from matchflow.sources.csv import read_match_csv
+        spark = build_session("matchflow-publish", master=args.master)
+        sent = _topic(args).publish(encode(read_match_csv(spark, args.csv)))
+        print(f"published {sent} messages to {args.topic}")
+        return 0
+    if args.command == "stream":
+        from matchflow.streaming.jobs import (
+            WindowSpec, await_all, start_append, start_complete, team_goals_stream,
+        )
+        spark = build_session("matchflow-stream", master=args.master)
+        spec = WindowSpec(args.window, args.delay, args.sides)
+        topic = _topic(args)
+        append = start_append(team_goals_stream(spark, topic, spec), args.output,
+                              f"{args.checkpoint}/append", args.available_now, args.interval)
+        complete = start_complete(team_goals_stream(spark, topic, spec, watermark=False),
+                                  f"{args.checkpoint}/complete", args.complete_output,
+                                  args.available_now, args.interval)
+        await_all(append, complete)
+        return 0
     spark = build_session(f"matchflow-{args.job}", master=args.master)
     result = JOBS[args.job](spark, args.input)
     result.write.mode("overwrite").parquet(args.output)
