@@ -15,6 +15,18 @@ from __future__ import annotations
 
 from html.parser import HTMLParser
 
+# Markup of a results page: a match block is an <a> whose class holds
+# "game_link"; inside it a div "status" (day.month, time), a div "ht" (home
+# side) and a div "at" (away side), each side with a div "name" and a div "gls".
+BLOCK_TAG = "a"
+BLOCK_CLASS = "game_link"
+FIELD_TAG = "div"
+STATUS_CLASS = "status"
+HOME_CLASS = "ht"
+AWAY_CLASS = "at"
+NAME_CLASS = "name"
+GOALS_CLASS = "gls"
+
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset({
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
@@ -65,10 +77,10 @@ class BlockParser(HTMLParser):
                 classes.update(value.split())
         block = self._block
         if block is None:
-            if tag == "a" and "game_link" in classes:
+            if tag == BLOCK_TAG and BLOCK_CLASS in classes:
                 self._block = _Block(element)
                 element.roles.append("block")
-        elif tag == "div" and classes:
+        elif tag == FIELD_TAG and classes:
             self._claim(block, element, classes)
         self._stack.append(element)
 
@@ -80,22 +92,22 @@ class BlockParser(HTMLParser):
 
     def _claim(self, block: _Block, element: _Element, classes: set[str]) -> None:
         wanted = []
-        if "status" in classes and "status" not in block.seen:
+        if STATUS_CLASS in classes and "status" not in block.seen:
             wanted.append("status")
         # name/gls are searched only inside the first ht / at div, not on it.
         if block.ht_open:
-            for token, field in (("name", "home_name"), ("gls", "home_goals")):
+            for token, field in ((NAME_CLASS, "home_name"), (GOALS_CLASS, "home_goals")):
                 if token in classes and field not in block.seen:
                     wanted.append(field)
         if block.at_open:
-            for token, field in (("name", "away_name"), ("gls", "away_goals")):
+            for token, field in ((NAME_CLASS, "away_name"), (GOALS_CLASS, "away_goals")):
                 if token in classes and field not in block.seen:
                     wanted.append(field)
-        if "ht" in classes and "ht" not in block.seen:
+        if HOME_CLASS in classes and "ht" not in block.seen:
             block.seen.add("ht")
             block.ht_open = True
             element.roles.append("ht")
-        if "at" in classes and "at" not in block.seen:
+        if AWAY_CLASS in classes and "at" not in block.seen:
             block.seen.add("at")
             block.at_open = True
             element.roles.append("at")
