@@ -97,20 +97,27 @@ def _start_with_store(writer, totals: DataFrame, state_store: str | None) -> Str
             conf.set(STATE_STORE, previous)
 
 
-def await_all(*queries: StreamingQuery, timeout: float | None = None) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
-    try:
-        for q in queries:
-            if timeout is None:
-                q.awaitTermination()
-            else:
-                q.awaitTermination(timeout)
-    except Exception:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-        raise
-    for q in queries:
-        error = q.exception()
-        if error is not None:
-            raise RuntimeError(f"streaming query {q.name or q.id} failed") from error
+def await_all(*queries: StreamingQuery, poll_seconds: float = 1.0) -> None:
+    """Wait until every query has finished; the first failure stops the rest.
+
+    Queries are polled in turn, so a query that fails while another one runs
+    indefinitely is noticed within ``poll_seconds`` and fails the job.
+    """
+    pending = list(queries)
+    while pending:
+        for query in list(pending):
+            try:
+                finished = query.awaitTermination(poll_seconds)
+            except Exception:
+                for other in queries:
+                    if other.isActive:
+                        other.stop()
+                raise
+            if finished:
+                error = query.exception()
+                if error is not None:
+                    for other in queries:
+                        if other.isActive:
+                            other.stop()
+                    raise RuntimeError(f"streaming query {query.name or query.id} failed") from error
+                pending.remove(query)

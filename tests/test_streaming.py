@@ -106,3 +106,15 @@ def test_late_listing_on_a_trace(spark):
     # 00:24 and 00:25 end at 00:30 (open); after 00:50 the watermark is 00:40, so 00:05 and
     # 00:39 (window end 00:40) are late, closed first by offset 0 and offset 3.
     assert late == {4: 0, 5: 3}
+
+
+def test_a_failing_query_fails_the_job_and_stops_the_other(spark, tmp_path):
+    from matchflow.streaming.jobs import await_all
+    good = spark.readStream.format("rate").option("rowsPerSecond", 5).load() \
+        .writeStream.format("noop").start()
+    bad_input = spark.readStream.format("rate").option("rowsPerSecond", 5).load() \
+        .selectExpr("raise_error('made-up failure') AS boom")
+    bad = bad_input.writeStream.format("noop").start()
+    with pytest.raises(Exception):
+        await_all(good, bad, poll_seconds=0.5)
+    assert not good.isActive and not bad.isActive
