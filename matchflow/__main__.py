@@ -9,6 +9,10 @@
 ``run`` writes a job's result as Parquet to ``--output`` (replaced if
 present) and prints its row count; jobs keep their own working output
 (checkpoints, models, quarantine tables) under ``spark.checkpoint.dir``.
+``prepare`` turns match CSV files into the prepared Parquet table, ``train``
+fits, evaluates and saves the outcome model from a prepared table,
+``predict`` predicts named match-ups (or a stored fixture table) with a saved
+model, and ``extract`` writes the played matches of stored pages as CSV.
 ``publish`` sends match CSV files to the topic as one message per row.
 ``stream`` keeps the windowed team-goals job running: closed windows are
 appended to ``--output``, and the complete table is shown on the console (or
@@ -47,6 +51,26 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--input", required=True, help="folder holding the input tables")
     run.add_argument("--output", required=True, help="where the result is written as Parquet")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    prepare = sub.add_parser("prepare", help="prepare match CSV files into a Parquet table")
+    prepare.add_argument("--csv", nargs="+", required=True, help="CSV files or folders")
+    prepare.add_argument("--output", required=True)
+    prepare.add_argument("--master", default=None)
+    train = sub.add_parser("train", help="train and save the outcome model")
+    train.add_argument("--prepared", required=True, help="prepared Parquet table")
+    train.add_argument("--model", required=True, help="folder to save the model in")
+    train.add_argument("--overwrite", action="store_true")
+    train.add_argument("--master", default=None)
+    predict = sub.add_parser("predict", help="predict match-ups with a saved model")
+    predict.add_argument("--model", required=True)
+    predict.add_argument("--home", action="append", default=[], help="home team (repeatable)")
+    predict.add_argument("--away", action="append", default=[], help="away team (repeatable)")
+    predict.add_argument("--fixtures", default=None, help="Parquet table of home_team, away_team")
+    predict.add_argument("--output", default=None, help="write predictions here as Parquet")
+    predict.add_argument("--master", default=None)
+    extract = sub.add_parser("extract", help="write the played matches of stored pages as CSV")
+    extract.add_argument("--pages", required=True, help="Parquet table of stored pages")
+    extract.add_argument("--output", required=True, help="folder for the extracted table and CSV")
+    extract.add_argument("--master", default=None)
     publish = sub.add_parser("publish", help="publish match CSV files as messages")
     publish.add_argument("--csv", nargs="+", required=True, help="CSV files or folders")
     _add_topic_arguments(publish)
@@ -69,6 +93,45 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in sorted(JOBS.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
+    if args.command == "prepare":
+        from matchflow.plans.history import run_prepare
+        from matchflow.sources.csv import read_match_csv
+        spark = build_session("matchflow-prepare", master=args.master)
+        report = run_prepare(read_match_csv(spark, args.csv), args.output)
+        print(f"prepared {report.counts['rows_kept']} of {report.counts['rows_read']} rows "
+              f"({report.counts['rows_dropped']} dropped) into {args.output}")
+        return 0
+    if args.command == "train":
+        from matchflow.plans.learning import run_training
+        spark = build_session("matchflow-train", master=args.master)
+        trained = run_training(spark, args.prepared, args.model, overwrite=args.overwrite)
+        print(f"holdout accuracy {trained.accuracy:.2%}; model saved to {args.model}")
+        return 0
+    if args.command == "predict":
+        from matchflow.operators import model as om
+        from matchflow.sources.fixtures import fixtures
+        spark = build_session("matchflow-predict", master=args.master)
+        if args.fixtures:
+            pairs = spark.read.parquet(args.fixtures)
+        else:
+            if not args.home or len(args.home) != len(args.away):
+                parser.error("give --fixtures, or as many --away as --home")
+            pairs = fixtures(spark, list(zip(args.home, args.away)))
+        predictions = om.predict(om.load(args.model), pairs)
+        if args.output:
+            predictions.write.mode("overwrite").parquet(args.output)
+            print(f"predictions written to {args.output}")
+        else:
+            for row in predictions.limit(1000).collect():
+                print(f"{row.home_team} vs {row.away_team}: {row.predicted_result}")
+        return 0
+    if args.command == "extract":
+        from matchflow.plans.pages import run_extract
+        spark = build_session("matchflow-extract", master=args.master)
+        report = run_extract(spark.read.parquet(args.pages), f"{args.output}/matches",
+                             f"{args.output}/matches_csv")
+        print(f"extracted {report.counts['matches']} matches to {args.output}/matches_csv")
+        return 0
     if args.command == "publish":
         from matchflow.operators.messages import encode
         from matchflow.sources.csv import read_match_csv
