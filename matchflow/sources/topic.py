@@ -47,7 +47,7 @@ class Topic:
             return (spark.read.format("kafka").option("kafka.bootstrap.servers", self.servers)
                     .option("subscribe", self.name).option("startingOffsets", "earliest")
                     .option("endingOffsets", "latest").load())
-        reader = spark.read.schema(_stored_schema())
+        reader = spark.read.schema(TOPIC_RECORD)
         if self.file_glob:
             reader = reader.option("pathGlobFilter", self.file_glob)
         return reader.parquet(self.folder)
@@ -75,7 +75,7 @@ class Topic:
             if min_partitions:
                 reader = reader.option("minPartitions", str(min_partitions))
             return reader.load()
-        reader = reader.schema(_stored_schema())
+        reader = reader.schema(TOPIC_RECORD)
         if self.file_glob:
             reader = reader.option("pathGlobFilter", self.file_glob)
         if max_files_per_trigger:
@@ -110,10 +110,6 @@ class Topic:
         return int(obs.get.get("messages") or 0)
 
 
-def _stored_schema():
-    return TOPIC_RECORD
-
-
 def stored_topic(folder: str, table: str | None = None, name: str = MATCH_RESULTS) -> Topic:
     """A folder-backed topic; ``table`` limits it to the stored table ``<table>.parquet``."""
     return Topic(name=name, folder=folder, file_glob=f"{table}.parquet" if table else None)
