@@ -54,9 +54,15 @@ def _configured_root(spark: SparkSession) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared working root for this session's job output."""
+    """The shared working root for this session's job output.
+
+    The configured folder also becomes the context's checkpoint folder if the
+    context has none yet, so ``DataFrame.checkpoint()`` writes there too.
+    """
     root = _configured_root(spark)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
