@@ -44,8 +44,17 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def start_append(totals: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                 interval: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Append each window to Parquet once, when the watermark passes its end."""
+                 interval: str | None = None, name: str | None = None,
+                 files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append each window to Parquet once, when the watermark passes its end.
+
+    Each trigger writes one file per state partition; ``files_per_trigger``
+    merges the closed windows into at most that many files (without a
+    shuffle), for jobs whose state needs many more partitions than their
+    output needs files.
+    """
+    if files_per_trigger:
+        totals = totals.coalesce(files_per_trigger)
     writer = (totals.writeStream.outputMode("append").format("parquet")
               .option("path", output).option("checkpointLocation", checkpoint))
     if name:

@@ -118,3 +118,15 @@ def test_a_failing_query_fails_the_job_and_stops_the_other(spark, tmp_path):
     with pytest.raises(Exception):
         await_all(good, bad, poll_seconds=0.5)
     assert not good.isActive and not bad.isActive
+
+
+def test_fewer_output_files_same_windows(spark, sf0001, tmp_path):
+    from matchflow.streaming.jobs import start_append, team_goals_stream, await_all
+    topic = stored_topic(sf0001, "match_messages")
+    query = start_append(team_goals_stream(spark, topic), str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                         available_now=True, files_per_trigger=1)
+    await_all(query)
+    files = list((tmp_path / "out").glob("*.parquet"))
+    assert len(files) <= len(query.recentProgress)
+    merged = spark.read.parquet(str(tmp_path / "out"))
+    assert merged.exceptAll(streams.stream_team_goals(spark, sf0001)).count() == 0
