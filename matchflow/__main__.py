@@ -85,6 +85,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--delay", default="10 minutes")
     stream.add_argument("--sides", choices=["home", "both"], default="home")
     stream.add_argument("--interval", default=None, help="trigger interval, e.g. '30 seconds'")
+    stream.add_argument("--files-per-trigger", type=int, default=None,
+                        help="merge each trigger's closed windows into at most this many files")
     stream.add_argument("--available-now", action="store_true",
                         help="process what is available, then stop")
     stream.add_argument("--master", default=None)
@@ -147,7 +149,8 @@ def main(argv: list[str] | None = None) -> int:
         spec = WindowSpec(args.window, args.delay, args.sides)
         topic = _topic(args)
         append = start_append(team_goals_stream(spark, topic, spec), args.output,
-                              f"{args.checkpoint}/append", args.available_now, args.interval)
+                              f"{args.checkpoint}/append", args.available_now, args.interval,
+                              files_per_trigger=args.files_per_trigger)
         complete = start_complete(team_goals_stream(spark, topic, spec, watermark=False),
                                   f"{args.checkpoint}/complete", args.complete_output,
                                   args.available_now, args.interval)
