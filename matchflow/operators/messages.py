@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.readers import coerce_score, read_date, read_event_time
+from matchflow.operators.partitioning import spread
 from matchflow.operators.prepare import enrich
 from matchflow.schemas import MATCH_COLUMNS, MESSAGE, MESSAGE_FIELDS
 
@@ -69,8 +70,9 @@ def decode(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     # The fields come out of a generator over the one parsed struct, so that
     # filters on them stay above it: pushed below, each field test would
-    # parse the payload again.
-    parsed = records.select(*keep, F.inline(F.array(
+    # parse the payload again.  Parsing is the costly step, so a batch input
+    # with fewer splits than cores is spread first.
+    parsed = spread(records).select(*keep, F.inline(F.array(
         F.from_json(F.col("value").cast("string"), MESSAGE))))
     return parsed.withColumn("event_time", read_event_time("date"))
 
@@ -82,7 +84,7 @@ def undecodable(records: DataFrame) -> DataFrame:
     """
     event_time = read_event_time(
         F.from_json(F.col("value").cast("string"), MESSAGE).getField("date"))
-    return records.filter(event_time.isNull()).select(
+    return spread(records).filter(event_time.isNull()).select(
         "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
 
 
