@@ -61,37 +61,39 @@ def trained_model(spark: SparkSession, folder: str) -> TrainedModel:
         return _trained[key]
 
 
-def _holdout(spark: SparkSession, trained: TrainedModel) -> DataFrame:
+def holdout_rows(spark: SparkSession, trained: TrainedModel) -> DataFrame:
+    """The current-season rows of the prepared table the model was trained from."""
     return split_by_date(spark.read.parquet(trained.prepared), HOLDOUT_FROM)[1]
 
 
-def _training_rows(spark: SparkSession, folder: str) -> DataFrame:
+def training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared history dated before the current season."""
     return split_by_date(prepared_history(spark, folder), HOLDOUT_FROM)[0]
 
 
 def train_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learning job; returns each holdout row with its label and prediction."""
     trained = trained_model(spark, folder)
-    return om.holdout_predictions(om.load(trained.model), _holdout(spark, trained))
+    return om.holdout_predictions(om.load(trained.model), holdout_rows(spark, trained))
 
 
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout rows, accuracy, and the majority-class share it must beat."""
     trained = trained_model(spark, folder)
-    return om.accuracy_summary(om.holdout_predictions(om.load(trained.model), _holdout(spark, trained)))
+    return om.accuracy_summary(om.holdout_predictions(om.load(trained.model), holdout_rows(spark, trained)))
 
 
 def score_current_season(spark: SparkSession, folder: str) -> DataFrame:
     """Class probabilities and predicted class for every holdout match."""
     trained = trained_model(spark, folder)
-    return om.class_probabilities(om.load(trained.model), _holdout(spark, trained))
+    return om.class_probabilities(om.load(trained.model), holdout_rows(spark, trained))
 
 
 def model_reload_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions before saving next to those of the model loaded in a new session."""
     trained = trained_model(spark, folder)
     before = om.load(trained.model)
-    scored = om.holdout_predictions(before, _holdout(spark, trained)) \
+    scored = om.holdout_predictions(before, holdout_rows(spark, trained)) \
         .select(*om.TEAMS, "prediction")
     copy = f"{new_work_folder(spark, 'model-copy')}/model"
     om.save(before, copy)
@@ -111,12 +113,12 @@ def predict_fixtures(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each known home and away name with its training frequency and index."""
-    return om.team_index_table(_training_rows(spark, folder))
+    return om.team_index_table(training_rows(spark, folder))
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each training match with its label and both team indexes."""
-    training = _training_rows(spark, folder)
+    training = training_rows(spark, folder)
     index = om.team_index_table(training)
     return om.index_features(om.labelled(training), index, keep=["label"]) \
         .select(*om.TEAMS, "label", *om.INDEXES)
@@ -124,6 +126,6 @@ def training_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def fixture_features(spark: SparkSession, folder: str) -> DataFrame:
     """The team indexes each requested fixture receives from the training indexes."""
-    index = om.team_index_table(_training_rows(spark, folder))
+    index = om.team_index_table(training_rows(spark, folder))
     fixtures = tables.fixture_requests(spark, folder).select("fixture_id", *om.TEAMS)
     return om.index_features(fixtures, index, keep=["fixture_id"])

@@ -4,7 +4,7 @@ Columns bind by name everywhere; extra columns pass through untouched.
 """
 
 from pyspark.sql.types import (
-    BinaryType, DateType, DoubleType, IntegerType, LongType, StringType,
+    BinaryType, DateType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -81,5 +81,3 @@ FIXTURE = StructType([
     StructField("home_team", StringType()),
     StructField("away_team", StringType()),
 ])
-
-LABEL_TYPE = DoubleType()

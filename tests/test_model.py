@@ -24,7 +24,7 @@ def test_index_jobs_match_reference_sql(spark, request, which, job, sql):
 
 
 def test_index_table_is_the_fitted_indexers_order(spark, sf001):
-    training = learning._training_rows(spark, sf001)
+    training = learning.training_rows(spark, sf001)
     fitted = om.fit_team_indexes(training)
     table = learning.team_index(spark, sf001)
     for side, labels in zip(["home", "away"], fitted.labelsArray):
@@ -83,7 +83,7 @@ def test_fixture_predictions(spark, sf001):
     assert sorted(out.fixture_id) == sorted(fixtures.fixture_id)
     assert set(out.predicted_result) <= {"Home Win", "Draw", "Away Win"}
     assert out.groupby(["home_team", "away_team"], dropna=False).predicted_result.nunique().max() == 1
-    training = learning._training_rows(spark, sf001).toPandas()
+    training = learning.training_rows(spark, sf001).toPandas()
     unseen = out[~out.home_team.isin(set(training.home_team)) & ~out.away_team.isin(set(training.away_team))]
     assert unseen.predicted_result.nunique() <= 1
 
