@@ -52,7 +52,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", required=True, help="where the result is written as Parquet")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     prepare = sub.add_parser("prepare", help="prepare match CSV files into a Parquet table")
-    prepare.add_argument("--csv", nargs="+", required=True, help="CSV files or folders")
+    prepare.add_argument("--csv", nargs="+", required=True,
+                         help="CSV files or folders, one column layout per path")
+    prepare.add_argument("--base", default=None, help="record source files relative to this folder")
+    prepare.add_argument("--swapped", nargs="*", default=[],
+                         help="source-file prefixes whose away_team and away_goals are exchanged")
     prepare.add_argument("--output", required=True)
     prepare.add_argument("--master", default=None)
     train = sub.add_parser("train", help="train and save the outcome model")
@@ -96,10 +100,14 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
     if args.command == "prepare":
+        from matchflow.operators.prepare import source_prefix, swap_columns
         from matchflow.plans.history import run_prepare
         from matchflow.sources.csv import read_match_csv
         spark = build_session("matchflow-prepare", master=args.master)
-        report = run_prepare(read_match_csv(spark, args.csv), args.output)
+        raw = read_match_csv(spark, args.csv, base=args.base)
+        if args.swapped:
+            raw = swap_columns(raw, source_prefix(args.swapped))
+        report = run_prepare(raw, args.output)
         print(f"prepared {report.counts['rows_kept']} of {report.counts['rows_read']} rows "
               f"({report.counts['rows_dropped']} dropped) into {args.output}")
         return 0

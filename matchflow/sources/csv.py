@@ -20,20 +20,30 @@ _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-
 _NO_NULL_TEXT = "\u0000"
 
 
-def read_match_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def read_match_csv(spark: SparkSession, paths: str | Iterable[str],
+                   base: str | None = None) -> DataFrame:
     """Read match CSV files by header, all columns as text.
 
-    ``source_file`` records the file each row came from.  A missing path is
-    an error (Spark raises it when the files are listed).  Columns absent
-    from a file are NULL; files with different column orders bind by name.
+    ``source_file`` records the file each row came from, relative to
+    ``base`` when the file lies under it (``history/<league>/results_2003.csv``),
+    so that rules keyed on file names, such as repairing files written with
+    swapped columns, work the same on files and on stored tables.  A missing
+    path is an error (Spark raises it when the files are listed).  Columns
+    absent from a file are NULL.
+
+    Spark takes one header per read, so each path (a file, or a folder tree
+    read recursively) must hold files of one column layout; paths with
+    different layouts are read separately and combined by column name.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     # An unquoted empty field is NULL and a quoted one ("") an empty text, so
     # NULL and empty names survive a round trip as themselves.
     reader = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false") \
         .option("nullValue", _NO_NULL_TEXT).option("emptyValue", "") \
+        .option("recursiveFileLookup", "true") \
         .option("multiLine", "false").option("mode", "PERMISSIVE")
-    frames = [reader.csv(p).withColumn("source_file", F.col("_metadata.file_path")) for p in paths]
+    frames = [reader.csv(p).withColumn("source_file", _relative(F.col("_metadata.file_path"), base))
+              for p in paths]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
@@ -44,6 +54,15 @@ def read_match_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame
                                                        if c not in MATCH_COLUMNS and c != "source_file"])
 
 
+def _relative(path, base: str | None):
+    """``path`` with everything up to and including ``base/`` removed, if present."""
+    if not base:
+        return path
+    marker = base.rstrip("/") + "/"
+    at = F.instr(path, marker)
+    return F.when(at > 0, F.substr(path, at + F.lit(len(marker)))).otherwise(path)
+
+
 def write_match_csv(matches: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Write matches as UTF-8 CSV with a header, in a fixed column order.
 

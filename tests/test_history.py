@@ -136,3 +136,19 @@ def test_fixture_source_keeps_names_as_given(spark):
     from matchflow.sources.fixtures import fixtures
     rows = fixtures(spark, [("A ", "b"), ("C", None)]).collect()
     assert [(r.home_team, r.away_team) for r in rows] == [("A ", "b"), ("C", None)]
+
+
+def test_csv_source_files_relative_to_a_base_drive_the_repair(spark, tmp_path):
+    # Made-up files: one in the normal layout, one with the away columns swapped.
+    (tmp_path / "history").mkdir()
+    (tmp_path / "sample").mkdir()
+    (tmp_path / "history" / "a.csv").write_text(
+        "date,home_team,away_team,home_goals,away_goals\n2021-03-09,A,B,2,1\n", encoding="utf-8")
+    (tmp_path / "sample" / "b.csv").write_text(
+        "date,home_team,home_goals,away_team,away_goals\n2021-03-10,C,1,0,D\n", encoding="utf-8")
+    raw = read_match_csv(spark, [str(tmp_path / "history"), str(tmp_path / "sample")], base=str(tmp_path))
+    assert sorted(r.source_file for r in raw.collect()) == ["history/a.csv", "sample/b.csv"]
+    repaired = prep.prepare(prep.swap_columns(raw, prep.source_prefix(["sample/"])), keep=["source_file"])
+    got = sorted((r.source_file, r.home_team, r.away_team, r.home_goals, r.away_goals)
+                 for r in repaired.collect())
+    assert got == [("history/a.csv", "A", "B", 2, 1), ("sample/b.csv", "C", "D", 1, 0)]
