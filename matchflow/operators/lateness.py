@@ -13,18 +13,18 @@ every window end we need only the *first arrival* among the messages that
 close it, and a message is late when that first arrival came before it.
 
 The plan never sorts the messages: one aggregate (first arrival per closing
-window index, combined map-side), a suffix minimum over a table with one row
-per window index that occurs (bounded by the event-time span divided by the
-window size, not by the number of messages), and a join of the messages to
-that table, broadcast after its size is checked.  A hot team, hour or window
-costs nothing extra.
+window index, combined map-side), a running minimum over the window indexes
+that occur (range-partitioned, so no single task holds them all), and a join
+of the messages to that table, broadcast after its size is checked.  A hot
+team, hour or window costs nothing extra.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.operators.partitioning import running_min
 from matchflow.session import work_root
 
 # Window tables up to this many rows are broadcast to the join.
@@ -39,17 +39,19 @@ def _micros(duration: str) -> int:
 
 def first_closers(timed: DataFrame) -> DataFrame:
     """For each window index ``k`` that occurs, the first arrival among messages
-    whose event time closes it (``closes >= k``), or NULL if none does."""
+    whose event time closes it (``closes >= k``), or NULL if none does.
+
+    The first arrival per closing index is one aggregate; walking the indexes
+    from the top, a running minimum over them gives, at each needed index,
+    the first arrival among all higher closing indexes.
+    """
     closers = timed.groupBy(F.col("closes").alias("key")).agg(F.min("arrival").alias("first"))
     needed = timed.select(F.col("window_index").alias("key")).distinct()
     keys = (closers.withColumn("kind", F.lit(0))
             .unionByName(needed.withColumns({"first": F.lit(None).cast(closers.schema["first"].dataType),
                                              "kind": F.lit(1)})))
-    from_top = Window.orderBy(F.col("key").desc(), F.col("kind").asc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (keys.withColumn("closed_by", F.min("first").over(from_top))
-            .filter(F.col("kind") == 1)
-            .select(F.col("key").alias("window_index"), "closed_by"))
+    walked = running_min(keys, [F.col("key").desc(), F.col("kind").asc()], "first", "closed_by")
+    return walked.filter(F.col("kind") == 1).select(F.col("key").alias("window_index"), "closed_by")
 
 
 def late_messages(decoded: DataFrame, size: str = "10 minutes", delay: str = "10 minutes",

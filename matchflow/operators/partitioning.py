@@ -26,6 +26,18 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
+def _slices(df: DataFrame, order: list, partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned on ``order`` with each row's slice number kept in
+    ``_slice``, checkpointed to the shared checkpoint folder so that every later
+    pass sees the same slices."""
+    spark = df.sparkSession
+    work_root(spark)
+    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    return (df.repartitionByRange(n, *order)
+            .withColumn("_slice", F.spark_partition_id())
+            .checkpoint())
+
+
 def dense_index(df: DataFrame, group: str, order: list, name: str = "index",
                 partitions: int | None = None) -> DataFrame:
     """Number the rows of each ``group`` from 0 in ``order``, without putting a
@@ -35,15 +47,9 @@ def dense_index(df: DataFrame, group: str, order: list, name: str = "index",
     even slice of the sorted order however large or lopsided a group is.  The
     slice sizes form a table with at most two rows per partition; prefix
     sums over it give each slice its starting number, and a row number within
-    each slice finishes the job.  The partitioned rows are checkpointed to the
-    shared checkpoint folder so that both passes see the same slices.
+    each slice finishes the job.
     """
-    spark = df.sparkSession
-    work_root(spark)
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    sliced = (df.repartitionByRange(n, F.col(group), *order)
-              .withColumn("_slice", F.spark_partition_id())
-              .checkpoint())
+    sliced = _slices(df, [F.col(group), *order], partitions)
     sizes = sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(group, "_slice",
@@ -52,3 +58,23 @@ def dense_index(df: DataFrame, group: str, order: list, name: str = "index",
     return (sliced.join(F.broadcast(starts), [group, "_slice"])
             .withColumn(name, (F.col("_start") + F.row_number().over(within) - 1).cast("double"))
             .drop("_slice", "_start"))
+
+
+def running_min(df: DataFrame, order: list, value: str, name: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the minimum of ``value`` over this row and every row before
+    it in ``order`` (NULLs ignored), without a single-task sort.
+
+    Each slice of the range-partitioned rows contributes its own minimum to a
+    table with one row per partition; the minimum of the earlier slices
+    combines with a running minimum inside the slice.
+    """
+    sliced = _slices(df, order, partitions)
+    per_slice = sliced.groupBy("_slice").agg(F.min(value).alias("_slice_min"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_slice.select("_slice", F.min("_slice_min").over(earlier).alias("_before"))
+    within = Window.partitionBy("_slice").orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (sliced.join(F.broadcast(before), "_slice")
+            .withColumn(name, F.least(F.col("_before"), F.min(value).over(within)))
+            .drop("_slice", "_before"))

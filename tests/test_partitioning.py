@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from matchflow.operators.partitioning import dense_index, spread
+from matchflow.operators.partitioning import dense_index, running_min, spread
 
 
 def test_dense_index_numbers_a_lopsided_group_in_order(spark):
@@ -22,3 +22,20 @@ def test_spread_only_splits_inputs_with_few_partitions(spark):
     assert spread(one, 4).rdd.getNumPartitions() == 4
     many = spark.range(100).repartition(6)
     assert spread(many, 4).rdd.getNumPartitions() == 6
+
+
+def test_running_min_matches_a_sequential_scan(spark):
+    import random
+    random.seed(7)
+    # Made-up keys with ties and missing values.
+    rows = [(i // 3, i % 3, random.choice([None, random.randint(0, 1000)])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a long, b long, v long")
+    out = running_min(df, [F.col("a").desc(), F.col("b").asc()], "v", "m", partitions=7).toPandas()
+    ordered = sorted(rows, key=lambda r: (-r[0], r[1]))
+    best, expected = None, {}
+    for a, b, v in ordered:
+        if v is not None:
+            best = v if best is None else min(best, v)
+        expected[(a, b)] = best
+    got = {(r.a, r.b): (None if r.m != r.m else r.m) for r in out.itertuples()}
+    assert got == expected
