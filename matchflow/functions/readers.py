@@ -110,7 +110,7 @@ def day_month_date(status: Column | str, season_start: Column | str,
     day = F.substring_index(part, ".", 1).try_cast("int")
     month = F.substring_index(part, ".", -1).try_cast("int")
     start = _col(season_start).cast("int")
-    year = F.when(month >= rollover_month, start).otherwise(start + 1)
+    year = F.when(month >= rollover_month, start).otherwise(F.try_add(start, F.lit(1)))
     in_range = day.between(1, 31) & month.between(1, 12) & year.between(1, 9999)
     text = F.format_string("%04d-%02d-%02d", year, month, day)
     return F.when(part.rlike(DAY_MONTH_PATTERN) & in_range, F.try_to_date(text, "yyyy-MM-dd"))

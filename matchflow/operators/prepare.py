@@ -55,9 +55,11 @@ def clean(typed_rows: DataFrame) -> DataFrame:
 
 def enrich(matches: DataFrame) -> DataFrame:
     """Add total_goals, goal_difference, result and match_year (calendar year)."""
+    # try_add / try_subtract: a sum beyond the integer range is NULL, never a
+    # failed job.
     return matches.withColumns({
-        "total_goals": F.col("home_goals") + F.col("away_goals"),
-        "goal_difference": F.col("home_goals") - F.col("away_goals"),
+        "total_goals": F.try_add(F.col("home_goals"), F.col("away_goals")),
+        "goal_difference": F.try_subtract(F.col("home_goals"), F.col("away_goals")),
         "result": match_result("home_goals", "away_goals"),
         "match_year": F.year("date"),
     })

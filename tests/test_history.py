@@ -152,3 +152,11 @@ def test_csv_source_files_relative_to_a_base_drive_the_repair(spark, tmp_path):
     got = sorted((r.source_file, r.home_team, r.away_team, r.home_goals, r.away_goals)
                  for r in repaired.collect())
     assert got == [("history/a.csv", "A", "B", 2, 1), ("sample/b.csv", "C", "D", 1, 0)]
+
+
+def test_huge_scores_never_fail_the_job(spark):
+    # Made-up row whose scores sum past the 32-bit range.
+    raw = spark.createDataFrame([("f", "s", "2021-03-09", "A", "B", "2147483647", "1")], RAW_MATCH)
+    row = prep.prepare(raw).first()
+    assert (row.home_goals, row.away_goals, row.total_goals, row.goal_difference, row.result) == (
+        2147483647, 1, None, 2147483646, "home_win")
