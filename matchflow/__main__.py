@@ -43,6 +43,7 @@ def _add_topic_arguments(parser):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen command, return the exit code."""
     parser = argparse.ArgumentParser(prog="matchflow")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

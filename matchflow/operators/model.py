@@ -70,10 +70,12 @@ def team_indexer() -> StringIndexer:
 
 
 def fit_team_indexes(training: DataFrame) -> StringIndexerModel:
+    """Fit the home and away name indexers on training rows."""
     return team_indexer().fit(training.select(*TEAMS))
 
 
 def max_bins(indexes: StringIndexerModel, settings: ForestSettings) -> int:
+    """Bins for the forest: at least one per known name on either side, plus one."""
     known = max(len(labels) for labels in indexes.labelsArray)
     return max(settings.min_bins, known + 1)
 

@@ -25,6 +25,8 @@ from matchflow.sources import tables
 
 @dataclass(frozen=True)
 class TrainedModel:
+    """Where a trained model and the prepared table it learned from are stored."""
+
     prepared: str
     model: str
     accuracy: float

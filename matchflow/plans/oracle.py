@@ -24,4 +24,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the reference queries kept beside this module."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -39,6 +39,7 @@ class StreamRun:
 
 
 def new_stream_run(spark: SparkSession, name: str, complete: bool = True) -> StreamRun:
+    """Fresh output and checkpoint folders for one run of the windowed job."""
     base = new_work_folder(spark, name)
     return StreamRun(f"{base}/windows", f"{base}/checkpoints/append",
                      f"{base}/complete" if complete else None,

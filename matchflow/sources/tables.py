@@ -11,6 +11,7 @@ FIXTURE_REQUESTS = "fixture_requests"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
