@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints cut lineage for the distributed rankings; let Spark delete
+    # a checkpoint's files once the dataset that wrote it is gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.showConsoleProgress": "false",
     # Stored pages are tens of kilobytes each; small Arrow batches keep the
     # HTML parsing worker's memory flat however large the pages get.
