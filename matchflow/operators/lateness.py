@@ -21,7 +21,7 @@ team, hour or window costs nothing extra.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.operators.partitioning import running_min
@@ -55,18 +55,32 @@ def first_closers(timed: DataFrame) -> DataFrame:
 
 
 def late_messages(decoded: DataFrame, size: str = "10 minutes", delay: str = "10 minutes",
-                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                  broadcast_rows: int = BROADCAST_ROWS, batch: Column | None = None) -> DataFrame:
     """Messages dropped as late, with the first earlier message that closed their window.
 
     ``decoded`` needs partition, offset, timestamp (broker time), event_time,
     home_team and home_goals.  Messages without an event time never reach a
     window and are not listed here.
+
+    Without ``batch``, every message is its own micro-batch and the job
+    evicts the windows it closes before the next message arrives (a live
+    feed the job keeps up with): a message is late when an earlier message
+    closed its window.
+
+    ``batch`` instead numbers consecutive micro-batches (0, 1, 2, ...) that
+    all carry data.  Spark evicts a window in the first batch whose
+    watermark (from the batches before it) passes the window's end, and
+    rows of that batch still count; a row is dropped only when its window
+    was evicted in an earlier batch, that is, closed by a message at least
+    two batches back.
     """
     size_us, delay_us = _micros(size), _micros(delay)
     micros = F.unix_micros("event_time")
+    batch_no = F.lit(0).cast("long") if batch is None else batch.cast("long")
     timed = decoded.filter(F.col("event_time").isNotNull()).select(
         "partition", "offset", "timestamp", "event_time", "home_team", "home_goals",
-        F.struct("timestamp", "partition", "offset").alias("arrival"),
+        F.struct(batch_no.alias("batch"), F.col("timestamp"), F.col("partition"),
+                 F.col("offset")).alias("arrival"),
         (F.floor(micros / F.lit(size_us)) + 1).alias("window_index"),
         F.floor((micros - F.lit(delay_us)) / F.lit(size_us)).alias("closes"))
 
@@ -75,7 +89,9 @@ def late_messages(decoded: DataFrame, size: str = "10 minutes", delay: str = "10
     if firsts.count() <= broadcast_rows:
         firsts = F.broadcast(firsts)
     joined = timed.join(firsts, "window_index", "left")
-    late = joined.filter(F.col("closed_by").isNotNull() & (F.col("closed_by") < F.col("arrival")))
+    earlier = (F.col("closed_by") < F.col("arrival")) if batch is None \
+        else (F.col("closed_by.batch") < F.col("arrival.batch") - 1)
+    late = joined.filter(F.col("closed_by").isNotNull() & earlier)
     return late.select(
         "partition", "offset", "timestamp", "event_time", "home_team", "home_goals",
         F.timestamp_micros((F.col("window_index") - 1) * F.lit(size_us)).alias("window_start"),

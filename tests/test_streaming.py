@@ -130,3 +130,34 @@ def test_fewer_output_files_same_windows(spark, sf0001, tmp_path):
     assert len(files) <= len(query.recentProgress)
     merged = spark.read.parquet(str(tmp_path / "out"))
     assert merged.exceptAll(streams.stream_team_goals(spark, sf0001)).count() == 0
+
+
+def test_late_listing_agrees_with_a_real_stream_fed_week_by_week(spark, sf001, tmp_path):
+    # The stored topic is delivered one broker-time week per micro-batch; the
+    # weeks that hold messages are numbered 0, 1, 2, ... as the micro-batches are.
+    records = stored_topic(sf001, "match_messages").read(spark)
+    week = F.floor(F.unix_seconds("timestamp") / F.lit(7 * 86400))
+    weeks = sorted(r[0] for r in records.select(week).distinct().collect())
+    numbering = spark.createDataFrame(list(enumerate(weeks)), "batch long, week long")
+    batched = records.withColumn("week", week).join(F.broadcast(numbering), "week")
+    topic = Topic(folder=str(tmp_path / "topic"))
+    for number in range(len(weeks)):
+        batched.filter(F.col("batch") == number).drop("week", "batch").coalesce(1) \
+            .write.mode("append").parquet(topic.folder)
+    from matchflow.streaming.jobs import start_append, await_all
+    stream = team_goals_by_window(goal_events(msg.decode(topic.read_stream(spark, max_files_per_trigger=1))),
+                                  "10 minutes", "10 minutes")
+    query = start_append(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True)
+    await_all(query)
+    assert [p["numInputRows"] for p in query.recentProgress][:len(weeks)] == [
+        r[0] for r in batched.groupBy("batch").count().orderBy("batch").select("count").collect()]
+    appended = spark.read.parquet(str(tmp_path / "out"))
+
+    decoded = msg.decode(batched, keep=["partition", "offset", "timestamp", "batch"])
+    late = late_messages(decoded, batch=F.col("batch")).select("partition", "offset")
+    kept = decoded.join(late, ["partition", "offset"], "left_anti")
+    totals = team_goals_by_window(goal_events(kept))
+    watermark = decoded.agg(F.max("event_time")).first()[0]
+    closed = totals.filter(F.col("end") <= F.lit(watermark) - F.expr("INTERVAL 10 minutes"))
+    assert late.count() > 0
+    assert appended.exceptAll(closed).count() == 0 and closed.exceptAll(appended).count() == 0
