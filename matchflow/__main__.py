@@ -29,9 +29,11 @@ from matchflow.session import build_session
 
 
 def _topic(args):
-    from matchflow.sources.topic import Topic
+    from matchflow.sources.topic import Topic, stored_topic
     if args.servers:
         return Topic(name=args.topic, servers=args.servers)
+    if getattr(args, "table", None):
+        return stored_topic(args.folder, args.table, name=args.topic)
     return Topic(name=args.topic, folder=args.folder)
 
 
@@ -40,6 +42,8 @@ def _add_topic_arguments(parser):
     where.add_argument("--servers", help="Kafka bootstrap servers")
     where.add_argument("--folder", help="folder of stored topic records")
     parser.add_argument("--topic", default="match-results")
+    parser.add_argument("--table", default=None,
+                        help="with --folder: read only the stored table <table>.parquet in it")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -90,6 +94,10 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--delay", default="10 minutes")
     stream.add_argument("--sides", choices=["home", "both"], default="home")
     stream.add_argument("--interval", default=None, help="trigger interval, e.g. '30 seconds'")
+    stream.add_argument("--min-partitions", type=int, default=None,
+                        help="split topic partitions over at least this many tasks")
+    stream.add_argument("--max-offsets-per-trigger", type=int, default=None,
+                        help="bound the messages read by one micro-batch")
     stream.add_argument("--files-per-trigger", type=int, default=None,
                         help="merge each trigger's closed windows into at most this many files")
     stream.add_argument("--available-now", action="store_true",
@@ -157,10 +165,12 @@ def main(argv: list[str] | None = None) -> int:
         spark = build_session("matchflow-stream", master=args.master)
         spec = WindowSpec(args.window, args.delay, args.sides)
         topic = _topic(args)
-        append = start_append(team_goals_stream(spark, topic, spec), args.output,
+        limits = {"min_partitions": args.min_partitions,
+                  "max_offsets_per_trigger": args.max_offsets_per_trigger}
+        append = start_append(team_goals_stream(spark, topic, spec, **limits), args.output,
                               f"{args.checkpoint}/append", args.available_now, args.interval,
                               files_per_trigger=args.files_per_trigger)
-        complete = start_complete(team_goals_stream(spark, topic, spec, watermark=False),
+        complete = start_complete(team_goals_stream(spark, topic, spec, watermark=False, **limits),
                                   f"{args.checkpoint}/complete", args.complete_output,
                                   args.available_now, args.interval)
         await_all(append, complete)

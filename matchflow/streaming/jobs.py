@@ -29,9 +29,13 @@ class WindowSpec:
 
 
 def team_goals_stream(spark: SparkSession, topic: Topic, spec: WindowSpec = WindowSpec(),
-                      watermark: bool = True) -> DataFrame:
-    """The streaming aggregate: topic -> decoded messages -> windowed team goals."""
-    events = goal_events(decode(topic.read_stream(spark)), spec.sides)
+                      watermark: bool = True, **read_options) -> DataFrame:
+    """The streaming aggregate: topic -> decoded messages -> windowed team goals.
+
+    ``read_options`` go to :meth:`Topic.read_stream` (``min_partitions``,
+    ``max_offsets_per_trigger``, ``max_files_per_trigger``).
+    """
+    events = goal_events(decode(topic.read_stream(spark, **read_options)), spec.sides)
     return team_goals_by_window(events, spec.size, spec.delay if watermark else None)
 
 
