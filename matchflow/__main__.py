@@ -22,6 +22,7 @@ kept in ``--complete-output``) on every trigger.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from matchflow.jobs import JOBS
@@ -104,6 +105,13 @@ def main(argv: list[str] | None = None) -> int:
                         help="process what is available, then stop")
     stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    # Jobs report what they wrote and counted on the "matchflow" logger.
+    log = logging.getLogger("matchflow")
+    if not log.handlers:
+        handler = logging.StreamHandler(sys.stderr)
+        handler.setFormatter(logging.Formatter("%(asctime)s %(name)s %(message)s"))
+        log.addHandler(handler)
+        log.setLevel(logging.INFO)
     if args.command == "list":
         for name, fn in sorted(JOBS.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
