@@ -120,7 +120,7 @@ def accuracy_summary(predictions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.sum((F.col("prediction") == F.col("label")).cast("long")).alias("correct"))
     return per_label.agg(
-        F.sum("n").cast("long").alias("rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
         (F.sum("correct") / F.sum("n")).alias("accuracy"),
         (F.max("n") / F.sum("n")).alias("majority_share"))
 

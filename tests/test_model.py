@@ -112,3 +112,9 @@ def test_labels_come_from_result_else_scores_else_fail(spark):
     assert om.labelled(with_scores).first().label == 2.0
     with pytest.raises(ValueError):
         om.labelled(spark.createDataFrame([("a",)], "home_team string"))
+
+
+def test_accuracy_of_an_empty_holdout_has_zero_rows(spark):
+    empty = spark.createDataFrame([], "label double, prediction double")
+    row = om.accuracy_summary(empty).first()
+    assert row.rows == 0 and row.accuracy is None and row.majority_share is None
