@@ -17,6 +17,16 @@ def test_preparation_is_one_narrow_stage(spark, sf0001):
     assert "WholeStageCodegen" in plan or "*(" in plan
 
 
+def test_preparation_pushes_null_checks_to_the_scan(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = physical(history.prepared_history(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for column in ["date", "home_team", "away_team", "home_goals", "away_goals"]:
+        assert f"IsNotNull({column})" in plan
+
+
 def test_scan_reads_only_the_needed_columns(spark, sf0001):
     plan = physical(history.match_summary(spark, sf0001))
     assert "ReadSchema: struct<date:string,home_team:string,away_team:string,home_goals:string,away_goals:string>" in plan
