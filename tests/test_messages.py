@@ -29,6 +29,7 @@ def test_message_jobs_match_reference_sql(spark, request, which, job, sql):
 
 
 def test_publishing_coerces_bad_scores_to_zero(spark):
+    # Made-up raw rows with a junk, a missing, a fractional and a padded score.
     rows = spark.createDataFrame([("f", None, "2021-01-01", "A", None, "abc", None),
                                   ("f", "s", None, "B", "C", "2.7", " 3 ")], RAW_MATCH)
     out = msg.encode(rows).collect()
@@ -79,6 +80,7 @@ def test_encode_then_decode_returns_the_published_values(spark, rows):
 
 
 def test_folder_topic_publish_counts_and_reads_back(spark, tmp_path):
+    # Made-up match row, published three times.
     rows = spark.createDataFrame([("f", "s", "2021-01-01", "A", "B", "1", "2")] * 3, RAW_MATCH)
     topic = Topic(folder=str(tmp_path / "topic"))
     assert topic.publish(msg.encode(rows)) == 3

@@ -33,6 +33,7 @@ def test_index_table_is_the_fitted_indexers_order(spark, sf001):
 
 
 def test_indexer_order_ties_and_unseen_names(spark):
+    # Made-up names: "c" twice, a tie between "a" and "b", and a NULL.
     rows = spark.createDataFrame([("b", "x"), ("a", "x"), ("c", "x"), ("c", "x"), (None, "x")],
                                  "home_team string, away_team string")
     fitted = om.fit_team_indexes(rows)
@@ -106,6 +107,7 @@ def test_accuracy_beats_the_majority_class_on_a_large_holdout(spark):
 
 
 def test_labels_come_from_result_else_scores_else_fail(spark):
+    # Made-up one-row tables.
     with_result = spark.createDataFrame([("away_win",)], "result string")
     with_scores = spark.createDataFrame([(0, 2)], "home_goals int, away_goals int")
     assert om.labelled(with_result).first().label == 2.0

@@ -11,6 +11,9 @@ from matchflow.functions import (
 )
 
 
+# The values below are made up to cover each reading rule and its edge cases.
+
+
 def one_column(spark, values, fn, kind="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {kind}")
     return [r[0] for r in df.select(fn("v")).collect()]
