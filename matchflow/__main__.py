@@ -139,6 +139,8 @@ def main(argv: list[str] | None = None) -> int:
         from matchflow.sources.fixtures import fixtures
         spark = build_session("matchflow-predict", master=args.master)
         if args.fixtures:
+            if not args.output:
+                parser.error("--fixtures needs --output: a table's predictions are written, not printed")
             pairs = spark.read.parquet(args.fixtures)
         else:
             if not args.home or len(args.home) != len(args.away):
@@ -149,7 +151,8 @@ def main(argv: list[str] | None = None) -> int:
             predictions.write.mode("overwrite").parquet(args.output)
             print(f"predictions written to {args.output}")
         else:
-            for row in predictions.limit(1000).collect():
+            # Only match-ups named on the command line are printed.
+            for row in predictions.collect():
                 print(f"{row.home_team} vs {row.away_team}: {row.predicted_result}")
         return 0
     if args.command == "extract":
