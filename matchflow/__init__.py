@@ -15,4 +15,6 @@ Composable ``DataFrame -> DataFrame`` operators and Spark jobs that
 subpackages hold the reusable pieces.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
