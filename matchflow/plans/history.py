@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.operators import prepare as prep
-from matchflow.plans.reports import JobReport, observed
+from matchflow.plans.reports import JobReport, observed, timed
 from matchflow.session import new_work_folder
 from matchflow.sources import tables
 
@@ -30,17 +30,19 @@ def run_prepare(raw: DataFrame, output: str, keep: list[str] | None = None,
         obs,
         F.count(F.lit(1)).alias("rows_read"),
         F.sum(F.when(prep.raw_complete_condition(), 1).otherwise(0)).alias("rows_kept"))
-    prep.prepare(counted, keep=keep).write.mode("overwrite").parquet(output)
+    with timed() as elapsed:
+        prep.prepare(counted, keep=keep).write.mode("overwrite").parquet(output)
     counts = observed(obs)
     counts["rows_dropped"] = counts["rows_read"] - counts["rows_kept"]
-    return JobReport(job, output, counts).emit()
+    return JobReport(job, output, counts, elapsed[0]).emit()
 
 
 def run_quarantine(rows: DataFrame, output: str, job: str) -> JobReport:
     """Write rows to a quarantine table, counting them on the way."""
     obs = Observation(job)
-    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(output)
-    return JobReport(job, output, observed(obs)).emit()
+    with timed() as elapsed:
+        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(output)
+    return JobReport(job, output, observed(obs), elapsed[0]).emit()
 
 
 def prepared_history(spark: SparkSession, folder: str) -> DataFrame:

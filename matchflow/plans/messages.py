@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.operators import messages as msg
 from matchflow.plans.history import run_quarantine
-from matchflow.plans.reports import JobReport
+from matchflow.plans.reports import JobReport, timed
 from matchflow.session import new_work_folder
 from matchflow.sources import tables
 from matchflow.sources.topic import Topic, stored_topic
@@ -16,8 +16,9 @@ from matchflow.sources.topic import Topic, stored_topic
 
 def run_publish(messages: DataFrame, topic: Topic, job: str = "publish") -> JobReport:
     """Publish every message; the report carries the number sent."""
-    sent = topic.publish(messages)
-    return JobReport(job, topic.servers or topic.folder, {"messages": sent}).emit()
+    with timed() as elapsed:
+        sent = topic.publish(messages)
+    return JobReport(job, topic.servers or topic.folder, {"messages": sent}, elapsed[0]).emit()
 
 
 def publish_match_messages(spark: SparkSession, folder: str) -> DataFrame:

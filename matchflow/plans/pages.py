@@ -11,7 +11,7 @@ from matchflow.operators import extract as ex
 from matchflow.operators import messages as msg
 from matchflow.operators.prepare import enrich
 from matchflow.plans.messages import run_publish
-from matchflow.plans.reports import JobReport, observed
+from matchflow.plans.reports import JobReport, observed, timed
 from matchflow.plans.streams import StreamRun, TEN_MINUTES, run_windowed_job
 from matchflow.session import new_work_folder
 from matchflow.sources import tables
@@ -30,11 +30,11 @@ def run_extract(pages: DataFrame, table: str, csv_path: str | None = None,
     """
     obs = Observation("extract")
     matches = ex.extract(pages, rollover_month).observe(obs, F.count(F.lit(1)).alias("matches"))
-    matches.write.mode("overwrite").parquet(table)
-    counts = observed(obs)
-    if csv_path:
-        write_match_csv(matches.sparkSession.read.parquet(table), csv_path)
-    return JobReport("extract_page_matches", csv_path or table, counts).emit()
+    with timed() as elapsed:
+        matches.write.mode("overwrite").parquet(table)
+        if csv_path:
+            write_match_csv(matches.sparkSession.read.parquet(table), csv_path)
+    return JobReport("extract_page_matches", csv_path or table, observed(obs), elapsed[0]).emit()
 
 
 def page_block_fields(spark: SparkSession, folder: str) -> DataFrame:
