@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchflow.operators import model as om
 from matchflow.operators.prepare import split_by_date
 from matchflow.plans.history import HOLDOUT_FROM, prepared_history, run_prepare
-from matchflow.plans.reports import JobReport
+from matchflow.plans.reports import JobReport, timed
 from matchflow.session import new_work_folder, work_root
 from matchflow.sources import tables
 
@@ -42,13 +42,15 @@ def run_training(spark: SparkSession, prepared_path: str, model_path: str,
     """Learning job: fit on the prepared table, report holdout accuracy, save."""
     prepared = spark.read.parquet(prepared_path)
     training, holdout = split_by_date(prepared, HOLDOUT_FROM)
-    fitted = om.fit_outcome_model(training, settings)
-    summary = om.accuracy_summary(om.holdout_predictions(fitted, holdout)).first()
-    om.save(fitted, model_path, overwrite=overwrite)
+    with timed() as elapsed:
+        fitted = om.fit_outcome_model(training, settings)
+        summary = om.accuracy_summary(om.holdout_predictions(fitted, holdout)).first()
+        om.save(fitted, model_path, overwrite=overwrite)
     accuracy = float(summary["accuracy"] or 0.0)
     JobReport("train_outcome_model", model_path,
               {"holdout_rows": int(summary["rows"] or 0), "holdout_accuracy": round(accuracy, 4),
-               "majority_share": round(float(summary["majority_share"] or 0.0), 4)}).emit()
+               "majority_share": round(float(summary["majority_share"] or 0.0), 4)},
+              elapsed[0]).emit()
     return TrainedModel(prepared_path, model_path, accuracy)
 
 
