@@ -67,10 +67,13 @@ class WordIds:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.parts = Memo(lambda part: np.array(
-            tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes())
+        self.id_bytes = 2 if tokenizer.get_vocab_size() <= 2 ** 16 else 4
+        self.parts = Memo(lambda part: self.stored(tokenizer.encode(part, add_special_tokens=False).ids))
         self.words = Memo(self._word)
 
+    def stored(self, ids: list[int]) -> bytes:
+        return np.array(ids, f"<u{self.id_bytes}").tobytes()
+
     def _word(self, word: bytes) -> bytes:
         if b"<|" in word:  # perhaps a special token, which is found before case is dropped
             return self.parts[word.decode()]
@@ -93,18 +96,20 @@ def word_ids(tokenizer_file: str) -> WordIds:
 
 def encode_words(df: DataFrame, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """``(id, ids)``: the token ids of each text and ``end_id``, as little-endian
-    unsigned 32-bit integers.  For tokenizers that split at white space and drop
-    it.  NULL and empty texts hold only the end id."""
+    """``(id, ids, id_bytes)``: the token ids of each text and ``end_id``, as little-endian
+    unsigned integers of ``id_bytes`` bytes, which the vocabulary's size decides.  For
+    tokenizers that split at white space and drop it.  NULL and empty texts
+    hold only the end id."""
     def batch(rows: dict) -> dict:
-        words, end = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        words = word_ids(tokenizer_file)
+        end = words.stored([end_id])
         ids = [words.encode(text or "") + end for text in rows["text"]]
         words.trim()
-        return {"id": rows["id"], "ids": ids}
+        return {"id": rows["id"], "ids": ids, "id_bytes": [words.id_bytes] * len(ids)}
 
     id_type = df.schema[id_column].dataType.simpleString()
     slim = df.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return map_batches(slim, batch, f"id {id_type}, ids binary").withColumnRenamed("id", id_column)
+    return map_batches(slim, batch, f"id {id_type}, ids binary, id_bytes int").withColumnRenamed("id", id_column)
 
 
 def frequency_order(ids: DataFrame) -> np.ndarray:
@@ -113,14 +118,17 @@ def frequency_order(ids: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            seen = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+            if not batch.num_rows:
+                continue
+            kind = f"<u{batch.column(1)[0].as_py()}"
+            seen = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind))
             if len(seen) > len(total):
                 total = np.pad(total, (0, len(seen) - len(total)))
             total[:len(seen)] += seen
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token_id", "uses"])
 
-    counts = (ids.select("ids").mapInArrow(count, "token_id bigint, uses bigint")
+    counts = (ids.select("ids", "id_bytes").mapInArrow(count, "token_id bigint, uses bigint")
               .groupBy("token_id").agg(F.sum("uses").alias("uses")).toPandas())
     order = np.lexsort((counts["token_id"], -counts["uses"]))
     return counts["token_id"].to_numpy(np.int64)[order]
@@ -142,8 +150,8 @@ def write_id_files(ids: DataFrame, folder: str, id_column: str = "doc_id") -> No
         part, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = {"part": [], "start": [], "n_tokens": [], "control": [], "data": []}
-            for value in batch.column(1):
-                numbers = number[np.frombuffer(value.as_buffer(), "<u4")]
+            for value, size in zip(batch.column(1), batch.column(2).to_pylist()):
+                numbers = number[np.frombuffer(value.as_buffer(), f"<u{size}")]
                 for name, x in zip(rows, (part, offset, len(numbers), *pack(numbers))):
                     rows[name].append(x)
                 offset += len(numbers)
@@ -154,7 +162,7 @@ def write_id_files(ids: DataFrame, folder: str, id_column: str = "doc_id") -> No
 
     id_type = ids.schema[id_column].dataType.simpleString()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (ids.select(id_column, "ids").repartitionByRange(parts, id_column).sortWithinPartitions(id_column)
+    (ids.select(id_column, "ids", "id_bytes").repartitionByRange(parts, id_column).sortWithinPartitions(id_column)
      .mapInArrow(store, f"{id_column} {id_type}, part int, start bigint, n_tokens bigint, "
                         "control binary, data binary")
      .write.parquet(f"{folder}/texts"))
