@@ -31,7 +31,8 @@ from matchflow.llm.memo import Memo, map_batches
 
 DEPTH = 5
 CONTEXTS = 2 ** 20
-COMMON_WORDS = 2 ** 18
+# A word is common if it makes up one part in so many of the training tokens.
+COMMON_WORDS = 2 ** 21
 # Never part of UTF-8: stands before the first byte and ends the text.
 EDGE = b"\xff"
 END_WORD = b""
@@ -140,8 +141,10 @@ class ContextTree:
         below = None
         for depth in range(len(levels) - 1, -1, -1):
             grams, n = levels[depth]
-            both = [(node, n * (1 - bit), n * bit) for node, bit in _decisions(grams)]
-            keys, zeros, ones = _sums(*(np.concatenate(x) for x in zip(*both)))
+            # No two of the eight decisions share a node, so each is summed alone.
+            each = [_sums(node, n * (1 - bit), n * bit) for node, bit in _decisions(grams)]
+            keys, zeros, ones = _sums(*(np.concatenate(x) for x in zip(*each)))
+            del each
             stop = _log_kt(zeros, ones)
             total, weight = stop, np.ones(len(keys))
             if below is not None:
@@ -211,8 +214,8 @@ def learn_tree(grams: DataFrame) -> ContextTree:
             .agg(F.sum("n").alias("n"))
         kept = (level.groupBy(F.shiftright("key", 8)).agg(
             F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("next"))  # at most 256
-            .filter(F.col("total") * CONTEXTS >= total).select(F.inline("next")).toPandas())
-        levels.append((kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)))
+            .filter(F.col("total") * CONTEXTS >= total).select(F.inline("next")).toArrow())
+        levels.append((kept["key"].to_numpy(), kept["n"].to_numpy()))
     return ContextTree(levels)
 
 
@@ -230,15 +233,16 @@ def score(df: DataFrame, held_out: Column, id_column: str = "doc_id", text_colum
     counts = keep(count_corpus(rows.filter("not held_out")))
     words = counts.filter("word").select("key", "n")
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
+    common = words.filter(F.col("n") * COMMON_WORDS >= train_tokens).toArrow()
     shared = spark.sparkContext.broadcast((
         learn_tree(counts.filter("not word").select("key", "n")),
-        dict(zip(common["key"].tolist(), np.log10(common["n"].to_numpy() + 1.0).tolist()))))
+        common["key"].to_numpy(), np.log10(common["n"].to_numpy() + 1.0)))
     state: dict = {}
 
     def batch(rows: dict) -> dict:
         if not state:
-            tree, known = shared.value
+            tree, keys, logs = shared.value
+            known = dict(zip(keys.tolist(), logs.tolist()))
             state["grams"] = GramScores(tree)
             # The log count of a common word, or the key of another.
             state["words"] = Memo(lambda w: known.get(key := _word_key(w), key), limit=300_000)
