@@ -90,7 +90,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--output", required=True, help="Parquet folder for closed windows")
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder (one per job)")
     stream.add_argument("--complete-output", default=None,
-                        help="Parquet folder for the complete table (default: console)")
+                        help="Parquet folder for the complete table (default: beside the output)")
     stream.add_argument("--window", default="10 minutes")
     stream.add_argument("--delay", default="10 minutes")
     stream.add_argument("--sides", choices=["home", "both"], default="home")
@@ -182,7 +182,8 @@ def main(argv: list[str] | None = None) -> int:
                               f"{args.checkpoint}/append", args.available_now, args.interval,
                               files_per_trigger=args.files_per_trigger)
         complete = start_complete(team_goals_stream(spark, topic, spec, watermark=False, **limits),
-                                  f"{args.checkpoint}/complete", args.complete_output,
+                                  f"{args.checkpoint}/complete",
+                                  args.complete_output or f"{args.output.rstrip('/')}-complete",
                                   args.available_now, args.interval)
         await_all(append, complete)
         return 0

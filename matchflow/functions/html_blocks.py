@@ -41,29 +41,32 @@ class _Element:
 
     def __init__(self, tag: str):
         self.tag = tag
-        self.roles: list[str] = []
+        self.roles: list[tuple[_Block, str]] = []
         self.text: list[str] | None = None
 
 
 class _Block:
-    __slots__ = ("fields", "seen", "ht_open", "at_open", "element")
+    __slots__ = ("fields", "seen", "ht_open", "at_open")
 
-    def __init__(self, element: _Element):
+    def __init__(self):
         self.fields: dict[str, str | None] = dict.fromkeys(FIELDS)
         self.seen: set[str] = set()
         self.ht_open = False
         self.at_open = False
-        self.element = element
 
 
 class BlockParser(HTMLParser):
-    """Collects the five field texts of every match block, in document order."""
+    """Collects the five field texts of every match block, in document order.
+
+    Blocks count from their start tag and may stand inside each other, as they do
+    when a page leaves one open.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[dict[str, str | None]] = []
         self._stack: list[_Element] = []
-        self._block: _Block | None = None
+        self._open: list[_Block] = []
         self._capturing: list[_Element] = []
 
     # -- tags --------------------------------------------------------------
@@ -75,13 +78,14 @@ class BlockParser(HTMLParser):
         for key, value in attrs:
             if key == "class" and value:
                 classes.update(value.split())
-        block = self._block
-        if block is None:
-            if tag == BLOCK_TAG and BLOCK_CLASS in classes:
-                self._block = _Block(element)
-                element.roles.append("block")
+        if tag == BLOCK_TAG and BLOCK_CLASS in classes:
+            block = _Block()
+            self._open.append(block)
+            self.blocks.append(block.fields)
+            element.roles.append((block, "block"))
         elif tag == FIELD_TAG and classes:
-            self._claim(block, element, classes)
+            for block in self._open:
+                self._claim(block, element, classes)
         self._stack.append(element)
 
     def handle_startendtag(self, tag, attrs):
@@ -106,16 +110,17 @@ class BlockParser(HTMLParser):
         if HOME_CLASS in classes and "ht" not in block.seen:
             block.seen.add("ht")
             block.ht_open = True
-            element.roles.append("ht")
+            element.roles.append((block, "ht"))
         if AWAY_CLASS in classes and "at" not in block.seen:
             block.seen.add("at")
             block.at_open = True
-            element.roles.append("at")
+            element.roles.append((block, "at"))
         if wanted:
             block.seen.update(wanted)
-            element.roles.extend(wanted)
-            element.text = []
-            self._capturing.append(element)
+            element.roles.extend((block, field) for field in wanted)
+            if element.text is None:
+                element.text = []
+                self._capturing.append(element)
 
     def handle_endtag(self, tag):
         if tag in VOID_ELEMENTS:
@@ -127,25 +132,19 @@ class BlockParser(HTMLParser):
                 return
 
     def _close(self, element: _Element) -> None:
-        if not element.roles:
-            return
-        block = self._block
+        text = None
         if element.text is not None:
             self._capturing.remove(element)
-            if block is not None:
-                text = "".join(element.text).strip()
-                for role in element.roles:
-                    if role in block.fields:
-                        block.fields[role] = text
-        if block is None:
-            return
-        if "ht" in element.roles:
-            block.ht_open = False
-        if "at" in element.roles:
-            block.at_open = False
-        if element is block.element:
-            self.blocks.append(block.fields)
-            self._block = None
+            text = "".join(element.text).strip()
+        for block, role in element.roles:
+            if role == "block":
+                self._open.remove(block)
+            elif role == "ht":
+                block.ht_open = False
+            elif role == "at":
+                block.at_open = False
+            else:
+                block.fields[role] = text
 
     # -- text --------------------------------------------------------------
     def handle_data(self, data):

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # carriage return, form feed and vertical tab.
 WHITE_SPACE = " \t\n\r\f\u000b"
 
+# Pages also pad with no-break and other wide spaces.
+PAGE_SPACE = WHITE_SPACE + "\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
 # A decimal number: optional sign, digits with an optional fraction, or a bare
 # fraction such as ".5".
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -106,7 +109,7 @@ def day_month_date(status: Column | str, season_start: Column | str,
     calendar year, earlier months to the next one.  Other shapes
     (``Finished``, ``07.09.20``) and impossible days (``31.02``) give NULL.
     """
-    part = strip_space(F.substring_index(_col(status), ",", 1))
+    part = F.btrim(F.substring_index(_col(status), ",", 1), F.lit(PAGE_SPACE))
     day = F.substring_index(part, ".", 1).try_cast("int")
     month = F.substring_index(part, ".", -1).try_cast("int")
     start = _col(season_start).cast("int")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from matchflow.functions.readers import coerce_score, read_date, read_event_time
 from matchflow.operators.partitioning import spread
@@ -60,6 +61,18 @@ def encode_matches(matches: DataFrame, keep: list[str] | None = None) -> DataFra
     return out.select(*keep, payload().alias("value"), *MESSAGE_FIELDS)
 
 
+def _parsed() -> Column:
+    """An array with the one JSON object that ``value`` is, or with NULL.
+
+    Inside brackets, text after an object or a second object makes the list
+    unreadable or longer than one; alone, the parser would ignore it.
+    """
+    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
+    objects = F.from_json(text, ArrayType(MESSAGE), {"allowSingleQuotes": "false"})
+    # The lambda names the parsed list, so that it is parsed once.
+    return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+
+
 def decode(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Topic records to the six message fields and ``event_time``.
 
@@ -72,8 +85,7 @@ def decode(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     # filters on them stay above it: pushed below, each field test would
     # parse the payload again.  Parsing is the costly step, so a batch input
     # with fewer splits than cores is spread first.
-    parsed = spread(records).select(*keep, F.inline(F.array(
-        F.from_json(F.col("value").cast("string"), MESSAGE))))
+    parsed = spread(records).select(*keep, F.inline(_parsed()))
     return parsed.withColumn("event_time", read_event_time("date"))
 
 
@@ -82,8 +94,7 @@ def undecodable(records: DataFrame) -> DataFrame:
 
     Returns partition, offset, broker timestamp and the payload as text.
     """
-    event_time = read_event_time(
-        F.from_json(F.col("value").cast("string"), MESSAGE).getField("date"))
+    event_time = read_event_time(F.get(_parsed(), F.lit(0)).getField("date"))
     return spread(records).filter(event_time.isNull()).select(
         "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
 

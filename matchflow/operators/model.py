@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import label_decode, label_encode, match_result
-from matchflow.operators.partitioning import dense_index, spread
+from matchflow.operators.partitioning import dense_index
 
 TEAMS = ["home_team", "away_team"]
 INDEXES = ["home_team_index", "away_team_index"]
@@ -42,6 +42,9 @@ class ForestSettings:
     subsampling_rate: float = 1.0
     feature_subset: str = "auto"
     seed: int = 42
+    # The forest samples rows by partition, so their number is a setting of the
+    # model and not of the cluster.
+    partitions: int = 32
     # Execution only; they do not change the fitted trees.  Caching each
     # row's node id saves re-walking the trees on every level, and a larger
     # aggregation buffer lets one pass split more nodes.
@@ -82,7 +85,9 @@ def max_bins(indexes: StringIndexerModel, settings: ForestSettings) -> int:
 
 def fit_outcome_model(training: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
     """Fit indexers, assembler and forest as one pipeline model on labelled training rows."""
-    rows = spread(labelled(training).select(*TEAMS, "label"))
+    rows = (labelled(training).select(*TEAMS, "label")
+            .repartition(settings.partitions, *TEAMS, "label").sortWithinPartitions(*TEAMS, "label")
+            .persist())
     indexes = fit_team_indexes(rows)
     forest = RandomForestClassifier(
         labelCol="label", featuresCol=FEATURES, numTrees=settings.num_trees,
@@ -91,7 +96,10 @@ def fit_outcome_model(training: DataFrame, settings: ForestSettings = ForestSett
         featureSubsetStrategy=settings.feature_subset, seed=settings.seed,
         cacheNodeIds=settings.cache_node_ids, maxMemoryInMB=settings.max_memory_mb)
     assembler = VectorAssembler(inputCols=INDEXES, outputCol=FEATURES)
-    return Pipeline(stages=[indexes, assembler, forest]).fit(rows)
+    try:
+        return Pipeline(stages=[indexes, assembler, forest]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from matchflow.plans.reports import JobReport, observed, timed
 from matchflow.plans.streams import StreamRun, TEN_MINUTES, run_windowed_job
 from matchflow.session import new_work_folder
 from matchflow.sources import tables
-from matchflow.sources.csv import read_match_csv, write_match_csv
+from matchflow.sources.csv import write_match_csv
 from matchflow.sources.topic import Topic
 
 BLOCK_COLUMNS = ["page_id", "position", "status", "home_name", "home_goals", "away_name", "away_goals"]
@@ -82,16 +82,16 @@ def pages_to_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages_to_team_goals(spark: SparkSession, folder: str) -> DataFrame:
-    """End to end: pages -> CSV -> topic -> stream -> closed 10-minute windows.
+    """End to end: pages -> matches -> topic -> stream -> closed 10-minute windows.
 
-    The extracted CSV is what gets published, as a scraper and a separate
-    producer would hand it on; the stream reads every message at once and
+    The stored matches are published, since their names may hold line breaks; a
+    CSV copy is kept beside them.  The stream reads every message at once and
     appends the windows the final watermark closes.
     """
     base = new_work_folder(spark, "pages-windows")
     run_extract(tables.result_pages(spark, folder), f"{base}/matches", f"{base}/matches_csv")
     topic = Topic(folder=f"{base}/topic")
-    run_publish(msg.encode(read_match_csv(spark, f"{base}/matches_csv")), topic,
+    run_publish(msg.encode_matches(spark.read.parquet(f"{base}/matches")), topic,
                 job="pages_to_team_goals")
     run = StreamRun(f"{base}/windows", f"{base}/checkpoints/append")
     run_windowed_job(spark, topic, run, TEN_MINUTES)

@@ -82,6 +82,14 @@ class Topic:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(self.folder)
 
+    def _next_offset(self, spark: SparkSession) -> int:
+        """One past the highest offset that the folder holds, so none is given twice."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            return 0
+        highest = spark.read.schema(TOPIC_RECORD).parquet(self.folder).agg(F.max("offset")).first()[0]
+        return 0 if highest is None else highest + 1
+
     # -- publishing --------------------------------------------------------
     def publish(self, messages: DataFrame, value: str = "value") -> int:
         """Write each row's ``value`` as one keyless message; return how many were sent.
@@ -103,7 +111,7 @@ class Topic:
             (records.withColumns({
                 "topic": F.lit(self.name),
                 "partition": F.spark_partition_id(),
-                "offset": F.monotonically_increasing_id(),
+                "offset": F.monotonically_increasing_id() + self._next_offset(messages.sparkSession),
                 "timestamp": F.current_timestamp(),
                 "timestampType": F.lit(0),
             }).write.mode("append").parquet(self.folder))

@@ -53,12 +53,12 @@ def start_append(totals: DataFrame, output: str, checkpoint: str, available_now:
     """Append each window to Parquet once, when the watermark passes its end.
 
     Each trigger writes one file per state partition; ``files_per_trigger``
-    merges the closed windows into at most that many files (without a
-    shuffle), for jobs whose state needs many more partitions than their
-    output needs files.
+    deals the closed windows out over that many files, for jobs whose state
+    needs many more partitions than their output needs files.  Only closed
+    windows move; the state keeps its partitions.
     """
     if files_per_trigger:
-        totals = totals.coalesce(files_per_trigger)
+        totals = totals.repartition(files_per_trigger)
     writer = (totals.writeStream.outputMode("append").format("parquet")
               .option("path", output).option("checkpointLocation", checkpoint))
     if name:
