@@ -11,6 +11,7 @@ JOBS = {
     "history_load_counts": history.history_load_counts,
     "prepare_with_column_map": history.prepare_with_column_map,
     "match_summary": history.match_summary,
+    "league_table": history.league_table,
     "outcome_class_balance": history.outcome_class_balance,
     "publish_match_messages": messages.publish_match_messages,
     "message_roundtrip": messages.message_roundtrip,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.operators import prepare as prep
+from matchflow.operators.standings import standings
 from matchflow.plans.reports import JobReport, observed, timed
 from matchflow.session import new_work_folder
 from matchflow.sources import tables
@@ -101,3 +102,8 @@ def match_summary(spark: SparkSession, folder: str) -> DataFrame:
 def outcome_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Matches and share per result in the training and holdout splits."""
     return prep.class_balance(prepared_history(spark, folder), HOLDOUT_FROM)
+
+
+def league_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings of every season, to check results against published tables."""
+    return standings(prepared_history(spark, folder))
