@@ -40,7 +40,8 @@ class ByteBpe:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         # The pattern takes a whole pre-token, since the text is already split.
         merge = tiktoken.Encoding("ranks", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
-        self.pieces = Memo(lambda piece: np.array(merge.encode_ordinary(piece), np.int32).tobytes())
+        self.pieces = Memo(lambda piece: np.array(merge.encode_ordinary(piece), np.int32).tobytes(),
+                           limit=200_000)
         self.token = {rank: token for token, rank in ranks.items()}
 
     def encode(self, pre_tokens: list[str]) -> np.ndarray:
