@@ -60,7 +60,8 @@ class WordIds:
     ignores case and separates letters from signs."""
 
     # A word that ends in letters and then common signs, none of them an apostrophe.
-    SIGNS_AFTER = re.compile(r"(.*[^\W\d_])([!-&(-/:-@\[-`{-~]+)", re.S)
+    # A dotted capital I in lower case ends in a combining dot, which belongs to the signs.
+    SIGNS_AFTER = re.compile(r"(.*[^\W\d_\u0130])([!-&(-/:-@\[-`{-~]+)", re.S)
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

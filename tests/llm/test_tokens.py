@@ -23,7 +23,7 @@ def made_up_texts(count: int, longest: int) -> list[str]:
 
 @pytest.fixture(scope="module")
 def table(spark):
-    texts = [None, "", " ", "<|endoftext|> Word, word.", "x" * 40_000 + " end " * 9_000, *made_up_texts(60, 80)]
+    texts = [None, "", " ", "<|endoftext|> Word, word. TAR\u0130H\u0130!", "x" * 40_000 + " end " * 9_000, *made_up_texts(60, 80)]
     rows = [(k, t, "extra") for k, t in enumerate(texts)] + [(1, "", "a repeated row")]
     return spark.createDataFrame(rows, "doc_id bigint, text string, n_tokens string")
 
