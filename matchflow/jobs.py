@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from matchflow.plans import history, learning, messages, pages, streams
+from matchflow.plans import history, learning, merged, messages, pages, streams
 
 JOBS = {
     "prepare_history": history.prepare_history,
@@ -12,6 +12,7 @@ JOBS = {
     "prepare_with_column_map": history.prepare_with_column_map,
     "match_summary": history.match_summary,
     "league_table": history.league_table,
+    "form_before_match": history.form_before_match,
     "outcome_class_balance": history.outcome_class_balance,
     "publish_match_messages": messages.publish_match_messages,
     "message_roundtrip": messages.message_roundtrip,
@@ -31,12 +32,16 @@ JOBS = {
     "holdout_accuracy": learning.holdout_accuracy,
     "score_current_season": learning.score_current_season,
     "model_reload_predictions": learning.model_reload_predictions,
+    "monitor_outcome_model": learning.monitor_outcome_model,
     "predict_fixtures": learning.predict_fixtures,
     "page_block_fields": pages.page_block_fields,
     "block_match_dates": pages.block_match_dates,
     "extract_page_matches": pages.extract_page_matches,
+    "latest_page_matches": pages.latest_page_matches,
     "page_extract_counts": pages.page_extract_counts,
     "pages_to_prepared": pages.pages_to_prepared,
     "pages_to_messages": pages.pages_to_messages,
     "pages_to_team_goals": pages.pages_to_team_goals,
+    "build_match_store": merged.build_match_store,
+    "club_directory": merged.club_directory,
 }

@@ -93,3 +93,14 @@ def page_counts(paged: DataFrame, rollover_month: int = 8) -> DataFrame:
 def extract(pages: DataFrame, rollover_month: int = 8) -> DataFrame:
     """Stored pages to match records keyed by (page_id, position)."""
     return played_matches(explode_blocks(with_blocks(pages)), rollover_month)
+
+
+def current_pages(paged: DataFrame) -> DataFrame:
+    """The latest fetch of each ``url`` among those with match blocks.
+
+    Of fetches at the same time the greatest ``page_id`` counts.  Failed fetches and
+    pages without blocks never replace an earlier page.
+    """
+    usable = paged.filter(F.size("blocks") > 0)
+    latest = usable.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("latest"))
+    return usable.join(latest.select("latest.page_id"), "page_id", "left_semi")

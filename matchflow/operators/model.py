@@ -133,6 +133,17 @@ def accuracy_summary(predictions: DataFrame) -> DataFrame:
         (F.max("n") / F.sum("n")).alias("majority_share"))
 
 
+def daily_accuracy(model: PipelineModel, matches: DataFrame) -> DataFrame:
+    """Per date: the matches, those with a name unknown on its side, and those whose
+    predicted class was right.  Works on streams, as a complete-mode aggregate."""
+    home, away = (len(labels) for labels in model.stages[0].labelsArray)
+    unknown = (F.col(INDEXES[0]) == home) | (F.col(INDEXES[1]) == away)
+    days = score(model, labelled(matches)).groupBy("date").agg(
+        F.count(F.lit(1)).alias("matches"), F.count_if(unknown).alias("unknown"),
+        F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
+    return days.withColumn("accuracy", F.col("correct") / F.col("matches"))
+
+
 def predict(model: PipelineModel, fixtures: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Predicted result text for each fixture; names are used exactly as given."""
     keep = keep or []

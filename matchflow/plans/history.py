@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.operators import prepare as prep
-from matchflow.operators.standings import standings
+from matchflow.operators.standings import form_before, standings
 from matchflow.plans.reports import JobReport, observed, timed
 from matchflow.session import new_work_folder
 from matchflow.sources import tables
@@ -107,3 +107,8 @@ def outcome_class_balance(spark: SparkSession, folder: str) -> DataFrame:
 def league_table(spark: SparkSession, folder: str) -> DataFrame:
     """Standings of every season, to check results against published tables."""
     return standings(prepared_history(spark, folder))
+
+
+def form_before_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Model inputs beyond team names: both teams' form before every match, and its result."""
+    return form_before(prepared_history(spark, folder))

@@ -5,7 +5,8 @@ Training reads the prepared Parquet table written by the preparation job and
 splits it by date: matches before the current season train, the current
 season is the holdout.  One trained model per input folder is kept for the
 life of the session's working root, so the jobs that need it (evaluation,
-scoring, reloading, prediction) load the saved model instead of refitting.
+scoring, monitoring, prediction) load the saved model instead of refitting.
+Changed history files lead to a new fit.
 """
 
 from __future__ import annotations
@@ -13,33 +14,57 @@ from __future__ import annotations
 import threading
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchflow.operators import messages as msg
 from matchflow.operators import model as om
 from matchflow.operators.prepare import split_by_date
 from matchflow.plans.history import HOLDOUT_FROM, prepared_history, run_prepare
 from matchflow.plans.reports import JobReport, timed
 from matchflow.session import new_work_folder, work_root
 from matchflow.sources import tables
+from matchflow.sources.topic import stored_topic
+from matchflow.streaming.jobs import await_all, start_complete
 
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """Where a trained model and the prepared table it learned from are stored."""
+    """Where a trained model and the prepared table it learned from are stored, and
+    the model as it was before saving."""
 
     prepared: str
     model: str
     accuracy: float
+    fitted: PipelineModel
 
 
-_trained: dict[tuple[str, str], TrainedModel] = {}
+_trained: dict[tuple, TrainedModel] = {}
 _lock = threading.Lock()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def _version(table: DataFrame) -> tuple:
+    """Changes whenever a file of ``table`` is added, removed or written again."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return tuple(table.select(F.xxhash64(file).alias("file")).distinct()
+                 .agg(F.count(F.lit(1)), F.sum(F.col("file").cast("decimal(38,0)"))).first())
+
+
 def run_training(spark: SparkSession, prepared_path: str, model_path: str,
                  settings: om.ForestSettings = om.ForestSettings(),
                  overwrite: bool = False) -> TrainedModel:
-    """Learning job: fit on the prepared table, report holdout accuracy, save."""
+    """Learning job: fit on the prepared table, report holdout accuracy, save.
+
+    An existing ``model_path`` is an error before anything is fitted, unless ``overwrite``.
+    """
+    if not overwrite and _exists(spark, model_path):
+        raise FileExistsError(f"a model is already saved at {model_path}")
     prepared = spark.read.parquet(prepared_path)
     training, holdout = split_by_date(prepared, HOLDOUT_FROM)
     with timed() as elapsed:
@@ -51,12 +76,12 @@ def run_training(spark: SparkSession, prepared_path: str, model_path: str,
               {"holdout_rows": int(summary["rows"] or 0), "holdout_accuracy": round(accuracy, 4),
                "majority_share": round(float(summary["majority_share"] or 0.0), 4)},
               elapsed[0]).emit()
-    return TrainedModel(prepared_path, model_path, accuracy)
+    return TrainedModel(prepared_path, model_path, accuracy, fitted)
 
 
 def trained_model(spark: SparkSession, folder: str) -> TrainedModel:
     """The model trained on ``folder``'s history, training it on first use."""
-    key = (work_root(spark), folder.rstrip("/"))
+    key = (work_root(spark), folder.rstrip("/"), _version(tables.match_history(spark, folder)))
     with _lock:
         if key not in _trained:
             base = new_work_folder(spark, "outcome-model")
@@ -96,15 +121,25 @@ def score_current_season(spark: SparkSession, folder: str) -> DataFrame:
 def model_reload_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions before saving next to those of the model loaded in a new session."""
     trained = trained_model(spark, folder)
-    before = om.load(trained.model)
-    scored = om.holdout_predictions(before, holdout_rows(spark, trained)) \
-        .select(*om.TEAMS, "prediction")
-    copy = f"{new_work_folder(spark, 'model-copy')}/model"
-    om.save(before, copy)
-    reloaded = om.load(copy, session=spark.newSession())
-    again = om.score(reloaded, scored.withColumnRenamed("prediction", "before"))
-    return again.select(*om.TEAMS, again["before"].alias("prediction"),
-                        again["prediction"].alias("reloaded_prediction"))
+    before = om.holdout_predictions(trained.fitted, holdout_rows(spark, trained)) \
+        .select(*om.TEAMS, F.col("prediction").alias("before"))
+    reloaded = om.load(trained.model, session=spark.newSession())
+    return om.score(reloaded, before).select(
+        *om.TEAMS, F.col("before").alias("prediction"), F.col("prediction").alias("reloaded_prediction"))
+
+
+def monitor_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Monitoring job: score the topic's results as they arrive with the saved model.
+
+    Keeps one row per match day: how many results came, how many named a team that the
+    model does not know, and how often it was right.  No result is too late to count.
+    """
+    model = om.load(trained_model(spark, folder).model)
+    records = stored_topic(folder, tables.MATCH_MESSAGES).read_stream(spark)
+    days = om.daily_accuracy(model, msg.to_prepared(msg.decode(records)))
+    base = new_work_folder(spark, "model-monitor")
+    await_all(start_complete(days, f"{base}/checkpoint", f"{base}/days", available_now=True))
+    return spark.read.parquet(f"{base}/days")
 
 
 def predict_fixtures(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from matchflow.operators.prepare import enrich
 from matchflow.plans.messages import run_publish
 from matchflow.plans.reports import JobReport, observed, timed
 from matchflow.plans.streams import StreamRun, TEN_MINUTES, run_windowed_job
-from matchflow.session import new_work_folder
+from matchflow.session import new_work_folder, work_root
 from matchflow.sources import tables
 from matchflow.sources.csv import write_match_csv
 from matchflow.sources.topic import Topic
@@ -58,6 +58,24 @@ def extract_page_matches(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/matches")
 
 
+def latest_page_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh job: the played matches of only the latest usable fetch of each page.
+
+    Every run stores its matches in a new folder and then points the view
+    ``latest_page_matches`` at it, so readers go from the old results to the new at once.
+    """
+    work_root(spark)
+    page = ["url", "page_id", "season", "season_start"]
+    # Pages are parsed once: the choice of pages and their matches share the blocks.
+    paged = ex.with_blocks(tables.result_pages(spark, folder), keep=[*page, "fetched_at"]).checkpoint()
+    matches = ex.played_matches(ex.explode_blocks(ex.current_pages(paged), keep=page),
+                                keep=["url", "page_id", "position"])
+    out = new_work_folder(spark, "latest-page-matches")
+    matches.write.parquet(out)
+    spark.sql(f"CREATE OR REPLACE VIEW latest_page_matches AS SELECT * FROM parquet.`{out}`")
+    return spark.read.parquet(out)
+
+
 def page_extract_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Blocks found, matches extracted and blocks skipped for every stored page."""
     return ex.page_counts(ex.with_blocks(tables.result_pages(spark, folder),
