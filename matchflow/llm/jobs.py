@@ -79,7 +79,7 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Pack documents by their token counts into sequences of permitted lengths."""
-    counted = token_counts.count_tokens(docs, _vocabulary("piece_bpe_32k.model", tokenizers), TOKEN_BUDGET)
+    counted = token_counts.count_whole(docs, _vocabulary("piece_bpe_32k.model", tokenizers))
     return packing.pack_rows(counted, "n_tokens")
 
 

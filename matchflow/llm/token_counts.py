@@ -25,13 +25,18 @@ from pyspark.sql import functions as F
 from matchflow.llm.memo import Memo, map_batches
 
 
+@lru_cache(maxsize=2)
+def _library(model_file: str):
+    import sentencepiece
+
+    return sentencepiece.SentencePieceProcessor(model_file=model_file)
+
+
 class PrefixCounter:
     """Token counts of all prefixes under a SentencePiece BPE model file."""
 
     def __init__(self, model_file: str):
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        model = _library(model_file)
         kinds = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         # SentencePiece writes a space as U+2581; here it stays a space.
         self.rank = {model.id_to_piece(i).replace("▁", " "): -model.get_score(i)
@@ -153,3 +158,15 @@ def count_tokens(df: DataFrame, model_file: str, budget: int, id_column: str = "
     schema = (f"id {id_type}, n_bytes bigint, n_tokens bigint, over_limit boolean, "
               "fitting_chars bigint" + (", prefix_steps binary" if keep_steps else ""))
     return map_batches(slim, batch, schema).withColumnRenamed("id", id_column)
+
+
+def count_whole(df: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Per row the id and ``n_tokens`` alone, for uses that never cut a text by its
+    characters: encoding once costs less than the counts of all prefixes."""
+    def batch(rows: dict) -> dict:
+        encode = _library(model_file).encode
+        return {"id": rows["id"], "n_tokens": [len(encode(text or "")) for text in rows["text"]]}
+
+    id_type = df.schema[id_column].dataType.simpleString()
+    slim = df.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return map_batches(slim, batch, f"id {id_type}, n_tokens bigint").withColumnRenamed("id", id_column)

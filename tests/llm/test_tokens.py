@@ -45,6 +45,8 @@ def test_token_count_rows(table):
     rows = token_counts.count_tokens(table, PIECES, 10).collect()
     assert len(rows) == table.count()
     assert all(r.n_tokens == 0 and not r.over_limit for r in rows if r.doc_id in (0, 1))
+    whole = token_counts.count_whole(table, PIECES).collect()
+    assert sorted(map(tuple, whole)) == sorted((r.doc_id, r.n_tokens) for r in rows)
 
 
 def test_stitched_chunks_equal_one_pass():
