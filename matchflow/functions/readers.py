@@ -31,11 +31,11 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 ISO_DATE_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
                     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]{1,6})?)?)?$")
 # An event time: an ISO day, optionally followed by a space or "T" and
-# hh:mm or hh:mm:ss.
+# hh:mm:ss.
 EVENT_TIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                      r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?$")
+                      r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z")
 # A dotted day.month.year.
-DOTTED_DATE_PATTERN = r"^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$"
+DOTTED_DATE_PATTERN = r"^[0-9]{2}[.][0-9]{2}[.][0-9]{4}\z"
 
 # The part of a page's match status before the first comma: "day.month".
 DAY_MONTH_PATTERN = r"^[0-9]+[.][0-9]+$"
@@ -79,20 +79,22 @@ def read_date(c: Column | str) -> Column:
             .when(text.rlike(DOTTED_DATE_PATTERN), F.try_to_date(text, "dd.MM.yyyy")))
 
 
-def read_event_time(c: Column | str) -> Column:
+def read_event_time(c: Column | str, as_history: bool = False) -> Column:
     """Read an event time as a UTC timestamp.
 
-    ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-ddTHH:mm:ss`` (or ``HH:mm``) keep
-    their time of day; a bare ``yyyy-MM-dd`` or ``dd.MM.yyyy`` day means
-    midnight UTC.  The text is brought to one canonical form carrying an
-    explicit UTC offset, so the instant does not depend on the session time
-    zone.  Anything else, impossible days and times included, is NULL.
+    ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-ddTHH:mm:ss`` keep their time of day; a
+    bare ``yyyy-MM-dd`` or ``dd.MM.yyyy`` day means midnight UTC.  Anything else,
+    impossible days and times included, is NULL.  ``as_history`` also takes the
+    padding and the times of day that :func:`read_date` takes, to the second.
+
+    The text is brought to one canonical form carrying an explicit UTC offset, so
+    the instant does not depend on the session time zone.
     """
-    text = strip_space(c)
+    text, pattern = (strip_space(c), ISO_DATE_PATTERN) if as_history else (_col(c), EVENT_TIME_PATTERN)
     clock = F.substring(text, 12, 8)
     clock = F.when(clock == "", F.lit("00:00:00")).otherwise(F.rpad(clock, 8, ":00"))
     canonical = (
-        F.when(text.rlike(EVENT_TIME_PATTERN),
+        F.when(text.rlike(pattern),
                F.concat(F.substring(text, 1, 10), F.lit(" "), clock))
         .when(text.rlike(DOTTED_DATE_PATTERN),
               F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"),

@@ -73,12 +73,13 @@ def _parsed() -> Column:
     return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
 
 
-def decode(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode(records: DataFrame, keep: list[str] | None = None, history_dates: bool = False) -> DataFrame:
     """Topic records to the six message fields and ``event_time``.
 
     A payload that is not a JSON object gives six NULLs; a missing key, a JSON
     null, or a score that is not a JSON integer gives NULL for that field
-    only; other keys are ignored.  Keys match exactly.
+    only; other keys are ignored.  Keys match exactly.  ``history_dates`` reads
+    event times from dates as raw history files write them.
     """
     keep = keep or []
     # The fields come out of a generator over the one parsed struct, so that
@@ -86,7 +87,7 @@ def decode(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     # parse the payload again.  Parsing is the costly step, so a batch input
     # with fewer splits than cores is spread first.
     parsed = spread(records).select(*keep, F.inline(_parsed()))
-    return parsed.withColumn("event_time", read_event_time("date"))
+    return parsed.withColumn("event_time", read_event_time("date", history_dates))
 
 
 def undecodable(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ SELECT partition, "offset", date, season, home_team, away_team, home_goals, away
        END AS event_time
 FROM (
   SELECT partition, "offset", date, season, home_team, away_team, home_goals, away_goals,
-         regexp_replace(date, '^\s+|\s+$', '', 'g') AS d
+         date AS d
   FROM (
     SELECT partition, "offset",
            CASE WHEN obj AND json_type(j, '$.date') = 'VARCHAR' THEN json_extract_string(j, '$.date') END AS date,

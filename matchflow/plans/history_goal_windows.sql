@@ -6,8 +6,8 @@ SELECT time_bucket(INTERVAL '10 minutes', event_time) AS start,
 FROM (
   SELECT home_team, home_goals,
          CASE
-           WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
-             THEN try_strptime(substr(d, 1, 10) || ' ' || substr(d, 12), '%Y-%m-%d %H:%M:%S')
+           WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?')
+             THEN try_strptime(substr(d, 1, 10) || ' ' || rpad(substr(d, 12, 8), 8, ':00'), '%Y-%m-%d %H:%M:%S')
            WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(d, '%Y-%m-%d')
            WHEN regexp_full_match(d, '[0-9]{2}[.][0-9]{2}[.][0-9]{4}') THEN try_strptime(d, '%d.%m.%Y')
          END AS event_time

@@ -111,7 +111,7 @@ def history_to_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     topic = Topic(folder=f"{base}/topic")
     run_publish(msg.encode(tables.match_history(spark, folder)), topic,
                 job="history_to_window_totals")
-    run_complete_job(spark, topic, f"{base}/table", f"{base}/checkpoint")
+    run_complete_job(spark, topic, f"{base}/table", f"{base}/checkpoint", WindowSpec(history_dates=True))
     return spark.read.parquet(f"{base}/table")
 
 

@@ -21,11 +21,13 @@ from matchflow.sources.topic import Topic
 
 @dataclass(frozen=True)
 class WindowSpec:
-    """Window size, watermark delay and which sides of a match count."""
+    """Window size, watermark delay, which sides of a match count, and whether
+    messages carry dates as raw history files write them."""
 
     size: str = "10 minutes"
     delay: str = "10 minutes"
     sides: str = HOME
+    history_dates: bool = False
 
 
 def team_goals_stream(spark: SparkSession, topic: Topic, spec: WindowSpec = WindowSpec(),
@@ -35,7 +37,8 @@ def team_goals_stream(spark: SparkSession, topic: Topic, spec: WindowSpec = Wind
     ``read_options`` go to :meth:`Topic.read_stream` (``min_partitions``,
     ``max_offsets_per_trigger``, ``max_files_per_trigger``).
     """
-    events = goal_events(decode(topic.read_stream(spark, **read_options)), spec.sides)
+    decoded = decode(topic.read_stream(spark, **read_options), history_dates=spec.history_dates)
+    events = goal_events(decoded, spec.sides)
     return team_goals_by_window(events, spec.size, spec.delay if watermark else None)
 
 
