@@ -12,24 +12,20 @@ some earlier message has an event time at or after ``end + delay``.  So for
 every window end we need only the *first arrival* among the messages that
 close it, and a message is late when that first arrival came before it.
 
-The plan never sorts the messages: one aggregate (first arrival per closing
-window index, combined map-side), a running minimum over the window indexes
-that occur (range-partitioned, so no single task holds them all), and a join
-of the messages to that table, broadcast after its size is checked.  A hot
-team, hour or window costs nothing extra.
+The plan never sorts the messages.  One hash aggregate gives the first arrival
+per window and partition of the topic.  Everything after it works on that
+small table, up to the join of the messages with the windows' first closers.  A
+hot team, hour or window costs nothing extra.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.operators.partitioning import running_min
 from matchflow.session import work_root
 
-# Window tables up to this many rows are broadcast to the join.
-BROADCAST_ROWS = 2_000_000
-
 
 def _micros(duration: str) -> int:
     amount, unit = duration.split()
@@ -37,61 +33,54 @@ def _micros(duration: str) -> int:
     return int(float(amount) * scale * 1_000_000)
 
 
+def with_windows(decoded: DataFrame, size: str, delay: str) -> DataFrame:
+    """Messages with an event time, the index of their window and of the last window they close."""
+    size_us, delay_us = _micros(size), _micros(delay)
+    micros = F.unix_micros("event_time")
+    return decoded.filter(F.col("event_time").isNotNull()).select(
+        "partition", "offset", "timestamp", "event_time", "home_team", "home_goals",
+        (F.floor(micros / F.lit(size_us)) + 1).alias("window_index"),
+        F.floor((micros - F.lit(delay_us)) / F.lit(size_us)).alias("closes"))
+
+
+def first_arrivals(timed: DataFrame) -> DataFrame:
+    """The first message of each window and closing index in each partition of the topic.
+
+    Offsets rise with broker time within a partition, so the least of each belong
+    to the same message and need no comparison of whole arrivals.
+    """
+    return timed.groupBy("window_index", "closes", "partition").agg(
+        F.min("timestamp").alias("timestamp"), F.min("offset").alias("offset"))
+
+
 def first_closers(timed: DataFrame) -> DataFrame:
-    """For each window index ``k`` that occurs, the first arrival among messages
-    whose event time closes it (``closes >= k``), or NULL if none does.
+    """For each ``window_index`` that occurs, the first arrival among messages whose
+    event time closes it (``closes >= window_index``), or NULL if none does.
 
-    The first arrival per closing index is one aggregate; walking the indexes
-    from the top, a running minimum over them gives, at each needed index,
-    the first arrival among all higher closing indexes.
+    Walking the indexes from the top, a running minimum gives at each window the
+    first arrival among all higher closing indexes.
     """
-    closers = timed.groupBy(F.col("closes").alias("key")).agg(F.min("arrival").alias("first"))
-    needed = timed.select(F.col("window_index").alias("key")).distinct()
-    keys = (closers.withColumn("kind", F.lit(0))
-            .unionByName(needed.withColumns({"first": F.lit(None).cast(closers.schema["first"].dataType),
-                                             "kind": F.lit(1)})))
-    walked = running_min(keys, [F.col("key").desc(), F.col("kind").asc()], "first", "closed_by")
+    work_root(timed.sparkSession)
+    seen = first_arrivals(timed).checkpoint()
+    closers = seen.groupBy(F.col("closes").alias("key")).agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first")).withColumn("kind", F.lit(0))
+    needed = seen.select(F.col("window_index").alias("key"), F.lit(1).alias("kind")).distinct()
+    walked = running_min(closers.unionByName(needed, allowMissingColumns=True),
+                         [F.col("key").desc(), F.col("kind").asc()], "first", "closed_by")
     return walked.filter(F.col("kind") == 1).select(F.col("key").alias("window_index"), "closed_by")
 
 
-def late_messages(decoded: DataFrame, size: str = "10 minutes", delay: str = "10 minutes",
-                  broadcast_rows: int = BROADCAST_ROWS, batch: Column | None = None) -> DataFrame:
+def late_messages(decoded: DataFrame, size: str = "10 minutes", delay: str = "10 minutes") -> DataFrame:
     """Messages dropped as late, with the first earlier message that closed their window.
 
     ``decoded`` needs partition, offset, timestamp (broker time), event_time,
     home_team and home_goals.  Messages without an event time never reach a
     window and are not listed here.
-
-    Without ``batch``, every message is its own micro-batch and the job
-    evicts the windows it closes before the next message arrives (a live
-    feed the job keeps up with): a message is late when an earlier message
-    closed its window.
-
-    ``batch`` instead numbers consecutive micro-batches (0, 1, 2, ...) that
-    all carry data.  Spark evicts a window in the first batch whose
-    watermark (from the batches before it) passes the window's end, and
-    rows of that batch still count; a row is dropped only when its window
-    was evicted in an earlier batch, that is, closed by a message at least
-    two batches back.
     """
-    size_us, delay_us = _micros(size), _micros(delay)
-    micros = F.unix_micros("event_time")
-    batch_no = F.lit(0).cast("long") if batch is None else batch.cast("long")
-    timed = decoded.filter(F.col("event_time").isNotNull()).select(
-        "partition", "offset", "timestamp", "event_time", "home_team", "home_goals",
-        F.struct(batch_no.alias("batch"), F.col("timestamp"), F.col("partition"),
-                 F.col("offset")).alias("arrival"),
-        (F.floor(micros / F.lit(size_us)) + 1).alias("window_index"),
-        F.floor((micros - F.lit(delay_us)) / F.lit(size_us)).alias("closes"))
-
-    work_root(timed.sparkSession)
-    firsts = first_closers(timed).checkpoint()
-    if firsts.count() <= broadcast_rows:
-        firsts = F.broadcast(firsts)
-    joined = timed.join(firsts, "window_index", "left")
-    earlier = (F.col("closed_by") < F.col("arrival")) if batch is None \
-        else (F.col("closed_by.batch") < F.col("arrival.batch") - 1)
-    late = joined.filter(F.col("closed_by").isNotNull() & earlier)
+    timed = with_windows(decoded, size, delay)
+    late = timed.join(first_closers(timed), "window_index").filter(
+        F.col("closed_by") < F.struct("timestamp", "partition", "offset"))
+    size_us = _micros(size)
     return late.select(
         "partition", "offset", "timestamp", "event_time", "home_team", "home_goals",
         F.timestamp_micros((F.col("window_index") - 1) * F.lit(size_us)).alias("window_start"),

@@ -179,24 +179,21 @@ def team_index_table(training: DataFrame) -> DataFrame:
         .select("side", "team", "matches", "team_index")
 
 
-def index_features(rows: DataFrame, index_table: DataFrame, keep: list[str] | None = None,
-                   broadcast_rows: int = 2_000_000) -> DataFrame:
+def index_features(rows: DataFrame, index_table: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Both team indexes of each row, looked up in an index table by exact name.
 
-    An unseen or NULL name gets the number of names known on its side.  The
-    table is broadcast when its size, checked first, allows; otherwise the
-    lookups are shuffle joins, where adaptive execution splits a hot club's
-    partition.
+    An unseen or NULL name gets the number of names known on its side.  Spark
+    broadcasts the lookups if they are small; otherwise adaptive execution splits
+    a hot club's partition.
     """
     keep = keep or []
     known = {r["side"]: r["n"] for r in index_table.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = index_table.count() <= broadcast_rows
     out = rows
     for side, team_col, index_col in (("home", "home_team", "home_team_index"),
                                       ("away", "away_team", "away_team_index")):
         lookup = index_table.filter(F.col("side") == side).select(
             F.col("team").alias(team_col), F.col("team_index").alias(index_col))
-        out = out.join(F.broadcast(lookup) if small else lookup, team_col, "left") \
+        out = out.join(lookup, team_col, "left") \
             .withColumn(index_col, F.coalesce(F.col(index_col), F.lit(float(known.get(side, 0)))))
     return out.select(*keep, *TEAMS, *INDEXES)
 

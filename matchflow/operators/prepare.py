@@ -70,12 +70,14 @@ def prepare(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     The output has the prepared columns, preceded by any ``keep`` columns.
     """
-    keep = keep or []
     # A NULL raw value can never be read into a value, so these tests change
     # nothing; they reach the scan as pushed filters, where they can skip data.
-    present = raw.filter(complete_condition())
-    out = enrich(clean(typed(present)))
-    return out.select(*keep, *MATCH_COLUMNS, *ENRICHED_COLUMNS)
+    return finish(typed(raw.filter(complete_condition())), keep)
+
+
+def finish(typed_rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed rows to prepared matches: ``clean``, then ``enrich``."""
+    return enrich(clean(typed_rows)).select(*(keep or []), *MATCH_COLUMNS, *ENRICHED_COLUMNS)
 
 
 def rejects(raw: DataFrame) -> DataFrame:

@@ -23,16 +23,16 @@ def run_prepare(raw: DataFrame, output: str, keep: list[str] | None = None,
                 job: str = "prepare") -> JobReport:
     """Prepare raw rows and replace the Parquet table at ``output``.
 
-    The table is unpartitioned.  Rows read and dropped are observed during
-    the write itself.
+    The table is unpartitioned.  Rows read and dropped are observed on the typed
+    rows during the write itself, so that every value is read once.
     """
     obs = Observation(job)
-    counted = raw.observe(
+    counted = prep.typed(raw).observe(
         obs,
         F.count(F.lit(1)).alias("rows_read"),
-        F.sum(F.when(prep.raw_complete_condition(), 1).otherwise(0)).alias("rows_kept"))
+        F.count_if(prep.complete_condition()).alias("rows_kept"))
     with timed() as elapsed:
-        prep.prepare(counted, keep=keep).write.mode("overwrite").parquet(output)
+        prep.finish(counted, keep).write.mode("overwrite").parquet(output)
     counts = observed(obs)
     counts["rows_dropped"] = counts["rows_read"] - counts["rows_kept"]
     return JobReport(job, output, counts, elapsed[0]).emit()

@@ -21,9 +21,12 @@ _NO_NULL_TEXT = "\u0000"
 
 
 def read_match_csv(spark: SparkSession, paths: str | Iterable[str],
-                   base: str | None = None) -> DataFrame:
+                   base: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read match CSV files by header, all columns as text.
 
+    ``multi_line`` keeps line breaks inside quoted fields.  Each file is then read
+    by one task, so leave it off for large files without such fields.
+
     ``source_file`` records the file each row came from, relative to
     ``base`` when the file lies under it (``history/<league>/results_2003.csv``),
     so that rules keyed on file names, such as repairing files written with
@@ -41,7 +44,7 @@ def read_match_csv(spark: SparkSession, paths: str | Iterable[str],
     reader = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false") \
         .option("nullValue", _NO_NULL_TEXT).option("emptyValue", "") \
         .option("recursiveFileLookup", "true") \
-        .option("multiLine", "false").option("mode", "PERMISSIVE")
+        .option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE")
     frames = [reader.csv(p).withColumn("source_file", _relative(F.col("_metadata.file_path"), base))
               for p in paths]
     out = frames[0]
@@ -58,6 +61,8 @@ def _relative(path, base: str | None):
     """``path`` with everything up to and including ``base/`` removed, if present."""
     if not base:
         return path
+    # Spark gives file paths as URLs, where only the plus sign stands for itself.
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     marker = base.rstrip("/") + "/"
     at = F.instr(path, marker)
     return F.when(at > 0, F.substr(path, at + F.lit(len(marker)))).otherwise(path)

@@ -154,6 +154,15 @@ def test_csv_source_files_relative_to_a_base_drive_the_repair(spark, tmp_path):
     assert got == [("history/a.csv", "A", "B", 2, 1), ("sample/b.csv", "C", "D", 1, 0)]
 
 
+def test_csv_source_keeps_line_breaks_and_finds_a_base_with_spaces(spark, tmp_path):
+    base = tmp_path / "my files+100%"
+    base.mkdir()
+    (base / "a.csv").write_text(  # a made-up club name with a line break
+        'date,home_team,away_team,home_goals,away_goals\n2021-03-09,"Real\n City",B,3,1\n', encoding="utf-8")
+    row, = read_match_csv(spark, str(base), base=str(base), multi_line=True).collect()
+    assert (row.source_file, row.home_team, row.home_goals) == ("a.csv", "Real\n City", "3")
+
+
 def test_huge_scores_never_fail_the_job(spark):
     # Made-up row whose scores sum past the 32-bit range.
     raw = spark.createDataFrame([("f", "s", "2021-03-09", "A", "B", "2147483647", "1")], RAW_MATCH)

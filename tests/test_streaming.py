@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchflow.operators import messages as msg
-from matchflow.operators.lateness import late_messages
+from matchflow.operators.lateness import first_arrivals, late_messages, with_windows
 from matchflow.operators.windows import goal_events, team_goals_by_window
 from matchflow.plans import streams
 from matchflow.plans.oracle import reference_sql
@@ -94,6 +94,15 @@ def test_late_listing_matches_a_running_maximum(spark, sf001):
     assert len(ours) > 0
 
 
+def test_late_listing_parses_twice_and_never_sorts_messages(spark, sf0001):
+    decoded = msg.decode(stored_topic(sf0001, "match_messages").read(spark),
+                         keep=["partition", "offset", "timestamp"])
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in
+             (first_arrivals(with_windows(decoded, "10 minutes", "10 minutes")), late_messages(decoded))]
+    assert [plan.count("from_json(") for plan in plans] == [1, 1]
+    assert "Sort" not in plans[0]
+
+
 def test_late_listing_on_a_trace(spark):
     # Made-up arrivals: (offset, event time); window 10 minutes, delay 10 minutes.
     rows = [(0, "00:35"), (1, "00:24"), (2, "00:25"), (3, "00:50"), (4, "00:05"), (5, "00:39")]
@@ -132,7 +141,7 @@ def test_fewer_output_files_same_windows(spark, sf0001, tmp_path):
     assert merged.exceptAll(streams.stream_team_goals(spark, sf0001)).count() == 0
 
 
-def test_late_listing_agrees_with_a_real_stream_fed_week_by_week(spark, sf001, tmp_path):
+def test_a_stream_fed_week_by_week_drops_exactly_the_late_messages(spark, sf001, tmp_path):
     # The stored topic is delivered one broker-time week per micro-batch; the
     # weeks that hold messages are numbered 0, 1, 2, ... as the micro-batches are.
     records = stored_topic(sf001, "match_messages").read(spark)
@@ -154,7 +163,16 @@ def test_late_listing_agrees_with_a_real_stream_fed_week_by_week(spark, sf001, t
     appended = spark.read.parquet(str(tmp_path / "out"))
 
     decoded = msg.decode(batched, keep=["partition", "offset", "timestamp", "batch"])
-    late = late_messages(decoded, batch=F.col("batch")).select("partition", "offset")
+    # Spark drops a row if the batches up to two before its own closed its window: the
+    # batch in which a window is evicted still counts.
+    latest = decoded.groupBy("batch").agg(F.max("event_time").alias("t")).toPandas().sort_values("batch")
+    latest["watermark"] = latest.t.cummax().shift(2) - pd.Timedelta(minutes=10)
+    marks = spark.createDataFrame(
+        [(int(b), None if pd.isna(w) else w.to_pydatetime()) for b, w in zip(latest.batch, latest.watermark)],
+        "batch long, watermark timestamp")
+    late = decoded.join(F.broadcast(marks), "batch") \
+        .filter(F.window("event_time", "10 minutes").getField("end") <= F.col("watermark")) \
+        .select("partition", "offset")
     kept = decoded.join(late, ["partition", "offset"], "left_anti")
     totals = team_goals_by_window(goal_events(kept))
     watermark = decoded.agg(F.max("event_time")).first()[0]
