@@ -138,7 +138,11 @@ def near_duplicates(df: DataFrame, shingle_words: int = 3, max_distance: int = M
 
 def drop_near_duplicates(df: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Keep the row with the smallest id of each group of near duplicates."""
+    """Keep the row with the smallest id of each group of near duplicates.
+
+    Rows without an id stay, since nothing tells them apart.  Rows that share an id
+    are one document, which stays or goes as a whole.
+    """
     found = near_duplicates(df, shingle_words, max_distance, id_column, text_column)
-    first = found.filter(F.col(id_column) == F.col("component_id")).select(id_column)
-    return df.join(first, id_column, "left_semi")
+    copies = found.filter(F.col(id_column) != F.col("component_id")).select(id_column)
+    return df.join(copies, id_column, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns])
