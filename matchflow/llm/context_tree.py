@@ -4,12 +4,13 @@ Each byte is eight binary decisions, and each decision is predicted from the
 bytes before it, zero to five of them.  In every context a Krichevsky-Trofimov
 estimator counts the zeros and ones, and the tree mixes "stop at this context"
 with "look one byte further back" in proportion to how well either would have
-coded the training texts.  Counts add up over tasks, so Spark learns the whole
-corpus with one aggregation and the weights follow from the totals.
+coded the training texts.
 
-A context gets a node of its own if it holds at least one part in ``CONTEXTS`` of
-the training bytes.  That bounds the model at every depth however large the
-corpus is, so it can be sent to all workers.
+Every context of the training texts has its nodes, however rare it is.  The contexts
+that end in the same three bytes form a branch, and Spark deals the branches out over
+its tasks.  Only the nodes of at most two bytes of context, whose number the alphabet
+bounds, are mixed in one place.  The scores of the commonest grams are sent to
+all workers; the other grams meet theirs in a join.
 
 Beside the model stands a plain word model with add-one smoothing.  The counts of
 the commonest words are sent along; all other words meet theirs in a join.
@@ -30,7 +31,11 @@ from matchflow.llm.components import keep
 from matchflow.llm.memo import Memo, map_batches
 
 DEPTH = 5
-CONTEXTS = 2 ** 20
+# Contexts of so many bytes and fewer are mixed in one place, longer ones in branches.
+TRUNK = 2
+GRAMS_A_TASK = 2 ** 18
+# The scores of at most about so many grams are sent along.
+COMMON_GRAMS = 2 ** 21
 # A word is common if it makes up one part in so many of the training tokens.
 COMMON_WORDS = 2 ** 21
 # Never part of UTF-8: stands before the first byte and ends the text.
@@ -83,33 +88,42 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def count_corpus(texts: DataFrame) -> DataFrame:
-    """``(word, key, n)`` over all ``text`` values: uses of each word and byte gram."""
-    def rows(word: bool, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """``(word, key, n, uses)`` over all rows of ``text`` and ``held_out``: each word of the
+    training texts and each byte gram of all texts, its uses in training, and all its uses."""
+    def rows(word: bool, keys: np.ndarray, n: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), word)), pa.array(keys, pa.int64()), pa.array(n, pa.int64())],
-            ["word", "key", "n"])
+            [pa.array(np.full(len(keys), word)), *(pa.array(x, pa.int64()) for x in (keys, n, uses))],
+            ["word", "key", "n", "uses"])
+
+    def word_rows(words: Counter) -> pa.RecordBatch:
+        n = np.array(list(words.values()), np.int64)
+        return rows(True, np.array([_word_key(w) for w in words], np.int64), n, n)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
-        grams, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        none = np.zeros(0, np.int64)
+        grams = none, none, none
         for batch in batches:
-            for part in _parts((t or "").encode().lower() for t in batch.column(0).to_pylist()):
-                for text in part:
-                    words.update(text.split())
-                words[END_WORD] += len(part)
-                new, uses = np.unique(_grams(part)[0], return_counts=True)
-                grams, n = _sums(np.concatenate([grams, new]), np.concatenate([n, uses]))
-                if len(words) > 500_000:
-                    yield rows(True, np.array([_word_key(w) for w in words]), np.array(list(words.values())))
-                    words.clear()
-                if len(grams) > 2_000_000:
-                    yield rows(False, grams, n)
-                    grams, n = grams[:0], n[:0]
-        yield rows(True, np.array([_word_key(w) for w in words], np.int64), np.array(list(words.values()), np.int64))
-        yield rows(False, grams, n)
-
-    return (texts.select("text").mapInArrow(count, "word boolean, key bigint, n bigint")
-            .groupBy("word", "key").agg(F.sum("n").alias("n")))
+            found = list(zip(*(c.to_pylist() for c in batch.columns)))
+            for held_out in (False, True):
+                for part in _parts((t or "").encode().lower() for t, h in found if h == held_out):
+                    if not held_out:
+                        for text in part:
+                            words.update(text.split())
+                        words[END_WORD] += len(part)
+                    new, uses = np.unique(_grams(part)[0], return_counts=True)
+                    grams = _sums(*map(np.concatenate, zip(grams, (new, uses * (not held_out), uses))))
+                    if len(words) > 500_000:
+                        yield word_rows(words)
+                        words.clear()
+                    if len(grams[0]) > 2_000_000:
+                        yield rows(False, *grams)
+                        grams = none, none, none
+        yield word_rows(words)
+        yield rows(False, *grams)
+
+    return (texts.select("text", "held_out").mapInArrow(count, "word boolean, key bigint, n bigint, uses bigint")
+            .groupBy("word", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -133,35 +147,36 @@ def _decisions(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield grams >> 8 << 8 | 1 << k | byte >> 8 - k, byte >> 7 - k & 1
 
 
+def longest_contexts(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``(nodes, deeper, zeros, ones)`` of the contexts of ``DEPTH`` bytes, from distinct
+    grams and their uses: ``deeper`` is the log probability without stopping here."""
+    grams, n = grams[n > 0], n[n > 0]
+    # No two of the eight decisions share a node, so each is summed alone.
+    each = [_sums(node, n * (1 - bit), n * bit) for node, bit in _decisions(grams)]
+    nodes, zeros, ones = _sums(*map(np.concatenate, zip(*each)))
+    return nodes, _log_kt(zeros, ones), zeros, ones
+
+
+def mix(level: tuple[np.ndarray, ...], depths: range) -> tuple[list[tuple[np.ndarray, ...]], tuple[np.ndarray, ...]]:
+    """The nodes of all ``depths``, which fall from that of ``level``, shortest contexts
+    first, and the level above them."""
+    found = []
+    for depth in depths:
+        nodes, deeper, zeros, ones = level
+        stop = _log_kt(zeros, ones)
+        total = np.logaddexp(stop, deeper) - np.log(2)
+        found.insert(0, (nodes, np.exp(stop - np.log(2) - total).astype(np.float32),
+                         ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)))
+        # Without its oldest byte a context is its parent's.
+        level = _sums(nodes & (1 << 8 * depth) - 1, total, zeros, ones)
+    return found, level
+
+
 class ContextTree:
-    """``levels[d]`` holds the gram counts of the kept contexts of ``d`` bytes."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.nodes = []
-        below = None
-        for depth in range(len(levels) - 1, -1, -1):
-            grams, n = levels[depth]
-            # No two of the eight decisions share a node, so each is summed alone.
-            each = [_sums(node, n * (1 - bit), n * bit) for node, bit in _decisions(grams)]
-            keys, zeros, ones = _sums(*(np.concatenate(x) for x in zip(*each)))
-            del each
-            stop = _log_kt(zeros, ones)
-            total, weight = stop, np.ones(len(keys))
-            if below is not None:
-                # Rare longer contexts have no nodes of their own and count as one.
-                parent, logs, z, o = below
-                at = np.searchsorted(keys, parent)
-                deeper, left, right = np.zeros(len(keys)), zeros.copy(), ones.copy()
-                deeper[at] = logs
-                left[at] -= z
-                right[at] -= o
-                deeper += _log_kt(left, right)
-                total = np.logaddexp(stop, deeper) - np.log(2)
-                weight = np.exp(stop - np.log(2) - total)
-            self.nodes.insert(0, (keys, weight.astype(np.float32), ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)))
-            if depth:
-                # Without its oldest byte a context is its parent's.
-                below = _sums(keys & (1 << 8 * depth) - 1, total, zeros, ones)
+    """``nodes[d]`` holds the nodes of the contexts of ``d`` bytes."""
+
+    def __init__(self, nodes: list[tuple[np.ndarray, ...]]):
+        self.nodes = nodes
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """Log probability of each gram's last byte after the bytes before it."""
@@ -184,19 +199,27 @@ class ContextTree:
 
 class GramScores:
     """Looks grams up in a table with one place for each hash, so that only the
-    grams that are new or were pushed out go through the tree."""
-
-    def __init__(self, tree: ContextTree, bits: int = 21):
-        self.tree, self.shift = tree, np.uint64(64 - bits)
+    grams that are new or were pushed out are searched for among all common ones.
+    Grams that are not common have no number as their score."""
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray, bits: int = 21):
+        order = np.argsort(grams)
+        # No gram is as large as the last entry, so every search ends inside.
+        self.grams, self.scores = np.append(grams[order], 2 ** 62), np.append(scores[order], np.float32(np.nan))
+        self.shift = np.uint64(64 - bits)
         self.keys, self.values = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.float32)
 
+    def search(self, grams: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.grams, grams)
+        return np.where(self.grams[at] == grams, self.scores[at], np.float32(np.nan))
+
     def __call__(self, grams: np.ndarray) -> np.ndarray:
         place = (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
         out = self.values[place]
         missing = np.flatnonzero(self.keys[place] != grams)
         if len(missing):
             new, where = np.unique(grams[missing], return_inverse=True)
-            scores = self.tree.log10(new)
+            scores = self.search(new)
             out[missing] = scores[where]
             self.keys[place[missing]] = grams[missing]
             # Two new grams may share a place: the one that stayed gives the value.
@@ -205,18 +228,43 @@ class GramScores:
         return out
 
 
-def learn_tree(grams: DataFrame) -> ContextTree:
-    """The tree from the ``key`` and ``n`` of all grams of the training texts."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for depth in range(DEPTH + 1):
-        level = grams.groupBy(F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("key")) \
-            .agg(F.sum("n").alias("n"))
-        kept = (level.groupBy(F.shiftright("key", 8)).agg(
-            F.sum("n").alias("total"), F.collect_list(F.struct("key", "n")).alias("next"))  # at most 256
-            .filter(F.col("total") * CONTEXTS >= total).select(F.inline("next")).toArrow())
-        levels.append((kept["key"].to_numpy(), kept["n"].to_numpy()))
-    return ContextTree(levels)
+def score_grams(grams: DataFrame) -> DataFrame:
+    """``(key, uses, score)`` of all grams, from their ``key``, ``n`` and ``uses``."""
+    tasks = -(-grams.count() // GRAMS_A_TASK) or 1
+    branches = grams.repartition(tasks, F.shiftright("key", 8).bitwiseAND((1 << 8 * (TRUNK + 1)) - 1))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+        parts = [[c.to_numpy() for c in b.columns] for b in batches]
+        return [np.concatenate(c) for c in zip(*parts)] or [np.zeros(0, np.int64)] * 3
+
+    def grow(keys: np.ndarray, n: np.ndarray) -> tuple:
+        return mix(longest_contexts(keys, n), range(DEPTH, TRUNK, -1))
+
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n, _ = read(batches)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in grow(keys, n)[1]], ["node", "deeper", "zeros", "ones"])
+
+    level = (branches.mapInArrow(sums, "node bigint, deeper double, zeros bigint, ones bigint")
+             .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("deeper", "zeros", "ones")]).toArrow())
+    trunk = grams.sparkSession.sparkContext.broadcast(
+        mix(_sums(*(c.to_numpy() for c in level.columns)), range(TRUNK, -1, -1))[0])
+
+    def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n, uses = read(batches)
+        found = ContextTree(trunk.value + grow(keys, n)[0]).log10(keys)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(uses), pa.array(found.astype(np.float32))],
+                                         ["key", "uses", "score"])
+
+    return branches.mapInArrow(scores, "key bigint, uses bigint, score float")
+
+
+def common_grams(scores: DataFrame) -> pa.Table:
+    """The ``key`` and ``score`` of the most used grams, about ``COMMON_GRAMS`` at most."""
+    distinct = scores.count()
+    if distinct > COMMON_GRAMS:
+        least = scores.agg(F.percentile_approx("uses", 1 - COMMON_GRAMS / distinct)).first()[0]
+        scores = scores.filter(F.col("uses") > least)
+    return scores.select("key", "score").toArrow()
 
 
 def score(df: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -230,27 +278,33 @@ def score(df: DataFrame, held_out: Column, id_column: str = "doc_id", text_colum
     spark = df.sparkSession
     rows = df.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                      F.col(text_column).alias("text"))
-    counts = keep(count_corpus(rows.filter("not held_out")))
+    counts = keep(count_corpus(rows))
     words = counts.filter("word").select("key", "n")
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     common = words.filter(F.col("n") * COMMON_WORDS >= train_tokens).toArrow()
+    gram_scores = keep(score_grams(counts.filter("not word").select("key", "n", "uses")))
+    sent = common_grams(gram_scores)
     shared = spark.sparkContext.broadcast((
-        learn_tree(counts.filter("not word").select("key", "n")),
+        sent["key"].to_numpy(), sent["score"].to_numpy(),
         common["key"].to_numpy(), np.log10(common["n"].to_numpy() + 1.0)))
     state: dict = {}
 
     def batch(rows: dict) -> dict:
         if not state:
-            tree, keys, logs = shared.value
+            common_keys, common_scores, keys, logs = shared.value
             known = dict(zip(keys.tolist(), logs.tolist()))
-            state["grams"] = GramScores(tree)
+            state["grams"] = GramScores(common_keys, common_scores)
             # The log count of a common word, or the key of another.
             state["words"] = Memo(lambda w: known.get(key := _word_key(w), key), limit=300_000)
         grams, word = state["grams"], state["words"]
-        out = {k: [] for k in ("n_bytes", "n_tokens", "n_known", "logs", "score", "rare")}
+        out = {k: [] for k in ("n_bytes", "n_tokens", "n_known", "logs", "score", "rare", "rare_grams")}
         for part in _parts((t or "").encode().lower() for t in rows["text"]):
             found, starts = _grams(part)
-            out["score"] += np.add.reduceat(grams(found), starts, dtype=np.float64).tolist()
+            scores = grams(found)
+            rare_at = np.flatnonzero(np.isnan(scores))
+            scores[rare_at] = 0
+            out["score"] += np.add.reduceat(scores, starts, dtype=np.float64).tolist()
+            out["rare_grams"] += np.split(found[rare_at], np.searchsorted(rare_at, starts[1:]))
             for text in part:
                 values = [*map(word.__getitem__, text.split()), word[END_WORD]]
                 rare = [v for v in values if type(v) is int]
@@ -264,15 +318,20 @@ def score(df: DataFrame, held_out: Column, id_column: str = "doc_id", text_colum
 
     id_type = df.schema[id_column].dataType.simpleString()
     scored = keep(map_batches(rows, batch, f"id {id_type}, held_out boolean, n_bytes bigint, n_tokens bigint, "
-                                           "n_known bigint, logs double, score double, rare array<bigint>")
+                                           "n_known bigint, logs double, score double, rare array<bigint>, "
+                                           "rare_grams array<bigint>")
                   .withColumn("row", F.monotonically_increasing_id()))
     rest = (scored.select("row", F.explode("rare").alias("key")).join(words, "key")
             .groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs")))
+    rest_grams = (scored.select("row", F.explode("rare_grams").alias("key"))
+                  .join(gram_scores.select("key", F.col("score").cast("double").alias("gram_score")), "key")
+                  .groupBy("row").agg(F.sum("gram_score").alias("more_score")))
     every = float(np.log10(train_tokens + distinct + 1.0))
     zero = F.lit(0)
-    return scored.join(rest, "row", "left").select(
+    total = F.col("score") + F.coalesce("more_score", zero)
+    return scored.join(rest, "row", "left").join(rest_grams, "row", "left").select(
         F.col("id").alias(id_column), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("more", zero)).alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", zero) - F.col("n_tokens") * every).alias("base_score"), "score",
-        (-F.col("score") * float(np.log2(10)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
+        (F.col("logs") + F.coalesce("more_logs", zero) - F.col("n_tokens") * every).alias("base_score"), total.alias("score"),
+        (-total * float(np.log2(10)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
