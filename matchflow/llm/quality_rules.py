@@ -13,8 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A menu: three or more separators in one line.
+# A menu: three or more separators in one line, close together.
 MENU = r"(?:[|»›·•][^|»›·•]*){3}"
+SEPARATOR = r"[|»›·•]"
+# Quotations, whose marks separate nothing.
+QUOTED = r"«[^«»]*»|»[^«»]*«|‹[^‹›]*›|›[^‹›]*‹"
 # Runs of signs where a text would have punctuation.
 SIGN_RUN = r"[#*$%&<>!]{2,}"
 SENTENCE_MARK = r"[.!?…。！？]"
@@ -35,6 +38,7 @@ class QualityLimits:
     least_words: int = 50
     most_repeated_percent: int = 50    # of the words, in three-word windows seen before or again
     most_lost_percent: int = 50        # of the characters, in removed lines
+    chars_per_separator: int = 40      # more separators than one in so many characters make a menu
     chars_per_sign_run: int = 20       # more sign runs than one in so many characters fail a line
     longest_without_mark: int = 300    # characters of a line without any sentence mark
     longest_notice: int = 200          # a longer line that holds a notice's words is kept
@@ -42,7 +46,8 @@ class QualityLimits:
 
 def _line_fails(line: Column, limits: QualityLimits) -> Column:
     size = F.length(line)
-    return (line.rlike(MENU)
+    separators = F.regexp_count(line, F.lit(SEPARATOR)) - F.regexp_count(line, F.lit(QUOTED))
+    return ((line.rlike(MENU) & (separators >= 3) & (separators * limits.chars_per_separator > size))
             | (F.regexp_count(line, F.lit(SIGN_RUN)) * limits.chars_per_sign_run > size)
             | ((size > limits.longest_without_mark) & ~line.rlike(SENTENCE_MARK))
             | ((size <= limits.longest_notice) & line.rlike(NOTICE)))
