@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import byte_bpe, context_tree, hash_forest, id_files, line_spread, packing, \
-    page_wrappers, quality_rules, simhash, token_counts
+from matchflow.llm import byte_bpe, collocations, context_tree, hash_forest, id_files, line_spread, packing, \
+    page_wrappers, quality_rules, repeated_passages, simhash, token_alignment, token_counts
 from matchflow.session import new_work_folder
 from matchflow.sources.tables import read_table
 
@@ -103,3 +103,25 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every stored web page."""
     return page_wrappers.extract_text(read_table(spark, folder, "pages")) \
         .withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, those in passages of 20 words that stand earlier, and a
+    digest of the text that stays."""
+    return repeated_passages.drop_repeated_passages(read_table(spark, folder, "documents")) \
+        .withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document."""
+    pieces = _vocabulary("piece_bpe_32k.model", tokenizers)
+    aligned = token_alignment.align(read_table(spark, folder, "documents"),
+                                    _vocabulary("byte_bpe_50k.json", tokenizers), pieces)
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return token_alignment.link_scores(aligned.withColumn("groups_sha256", digest).drop("groups"),
+                                       token_alignment.vocabulary_size(pieces))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchflow.llm import byte_bpe, context_tree, hash_forest, id_files, line_spread, packing, page_wrappers, \
-    quality_rules, simhash, token_counts
+    quality_rules, repeated_passages, simhash, token_alignment, token_counts
 from matchflow.session import new_work_folder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-PIECES, RANKS, WORDS = (os.path.join(FOLDER, name) for name in (
-    "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"))
+PIECES, RANKS, WORDS, BYTES = (os.path.join(FOLDER, name) for name in (
+    "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "byte_bpe_50k.json"))
 # Names that the operators use themselves.
 CLASHING = ["id", "row", "line", "site", "words", "kept", "print", "key", "n_tokens", "part", "removed_lines"]
 
@@ -33,6 +33,8 @@ ONE_ROW_EACH = {
     "scores": lambda df: context_tree.score(df, F.col("doc_id") % 2 == 0),
     "near duplicates": simhash.near_duplicates,
     "line spread": line_spread.drop_spread_lines,
+    "repeated passages": repeated_passages.drop_repeated_passages,
+    "token alignment": lambda df: token_alignment.link_scores(token_alignment.align(df, BYTES, PIECES), 32_000),
 }
 
 
