@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,30 +152,69 @@ def count_anchors(texts: DataFrame, size: int, sketch: Sketch) -> np.ndarray:
     return again
 
 
+def _first_of_each(keys: tuple[np.ndarray, ...]) -> np.ndarray:
+    """True where a row of ``keys`` stands for the first time."""
+    order = np.lexsort((np.arange(len(keys[0])), *keys))
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([k[order[1:]] != k[order[:-1]] for k in keys])
+    first = np.zeros(len(order), bool)
+    first[order[new]] = True
+    return first
+
+
 def likely_repeats(texts: DataFrame, size: int, sketch: Sketch, again: np.ndarray) -> DataFrame:
     """``(anchor, id, of, start, keys)``: neighbouring windows with one anchor that the
-    sketch has seen twice, as the place of the first and the fingerprints of all."""
+    sketch has seen twice, as the place of the first and the fingerprints of all.
+
+    Texts are taken in batches, and of equal windows in a batch only the first goes on to be
+    compared with other batches.  The others are known to be repeats: they come as rows
+    without an anchor, with their places in ``starts``.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(again)
+    kinds = pa.int64(), None, pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32())
+
+    def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        order = pc.sort_indices(batch, [("id", "ascending"), ("of", "ascending")], null_placement="at_start")
+        sorted_rows = [batch.column(k).take(order) for k in range(3)]
+        number = sorted_rows[0].dictionary_encode(null_encoding="encode").indices.to_numpy(), sorted_rows[1].to_numpy()
+        once = pa.array(_first_of_each(number))  # equal rows are one text, not a repeated one
+        ids, of, text = (column.filter(once) for column in sorted_rows)
+        found = windows(text, size)
+        likely = np.flatnonzero(sketch.repeated(shared.value, found.anchor))
+        key, anchor, start, text = (x[likely] for x in (found.key, found.anchor, found.start, found.text))
+        new = _first_of_each((key, anchor))
+        late, late_text = start[~new], text[~new]
+        key, anchor, start, text = key[new], anchor[new], start[new], text[new]
+
+        def runs(*changes: np.ndarray) -> np.ndarray:
+            """Where a row differs from the one before, and the end."""
+            return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce(changes), [True]]))
+
+        def lists(values: np.ndarray, edges: np.ndarray, kind: pa.DataType) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values, kind))
+
+        if len(key):
+            edges = runs(anchor[1:] != anchor[:-1], text[1:] != text[:-1], start[1:] != start[:-1] + 1)
+            at = edges[:-1]
+            yield anchor[at].view(np.int64), ids.take(pa.array(text[at])), of.take(pa.array(text[at])), start[at], \
+                lists(key.view(np.int64), edges, pa.int64()), None
+        if len(late):
+            edges = runs(late_text[1:] != late_text[:-1])
+            owner = pa.array(late_text[edges[:-1]])
+            yield None, ids.take(owner), of.take(owner), None, None, lists(late, edges, pa.int32())
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
-                found = windows(batch.column(2), size)
-                likely = np.flatnonzero(sketch.repeated(shared.value, found.anchor))
-                anchor, start, text = found.anchor[likely], found.start[likely], found.text[likely]
-                first = np.ones(len(likely), bool)
-                first[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
-                first = np.flatnonzero(first)
-                owner = pa.array(text[first])
-                keys = pa.ListArray.from_arrays(pa.array(np.append(first, len(likely)), pa.int32()),
-                                                pa.array(found.key[likely].view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[first].view(np.int64)), batch.column(0).take(owner), batch.column(1).take(owner),
-                     pa.array(start[first], pa.int32()), keys], ["anchor", "id", "of", "start", "keys"])
+                for row in rows(whole.slice(at, ROWS_AT_ONCE)):
+                    count = len(row[1])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.nulls(count, kind) if x is None else x if isinstance(x, pa.Array) else pa.array(x, kind)
+                         for x, kind in zip(row, kinds)], ["anchor", "id", "of", "start", "keys", "starts"])
 
     return texts.select("id", "of", "text").mapInArrow(
-        find, f"anchor bigint, id {texts.schema['id'].dataType.simpleString()}, of bigint, start int, keys array<bigint>")
+        find, f"anchor bigint, id {texts.schema['id'].dataType.simpleString()}, of bigint, start int, "
+              "keys array<bigint>, starts array<int>")
 
 
 def _not_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,8 +241,10 @@ def _not_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(starts, pa.list_(pa.int32()))], ["id", "of", "starts"])
 
 
-def later_windows(likely: DataFrame) -> DataFrame:
-    """``(id, of, starts)``: the windows of ``likely`` (a stored table) that also stand earlier."""
+def later_windows(stored: DataFrame) -> DataFrame:
+    """``(id, of, starts)``: the windows of ``stored`` (see ``likely_repeats``) that also stand earlier."""
+    settled = stored.filter(F.col("anchor").isNull()).select("id", "of", "starts")
+    likely = stored.filter(F.col("anchor").isNotNull()).drop("starts")
     id_type = likely.schema["id"].dataType.simpleString()
     counts = likely.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses"))
     limit = frequent_from(likely.count())
@@ -211,13 +253,13 @@ def later_windows(likely: DataFrame) -> DataFrame:
         .sortWithinPartitions("anchor", "id", "of", "start") \
         .mapInArrow(_not_first, f"id {id_type}, of bigint, starts array<int>")
 
-    single = likely.join(often, "anchor").select(
+    single = likely.join(often, "anchor", "left_semi").select(
         "anchor", "id", "of", "start", F.posexplode("keys").alias("offset", "key")).select(
         "anchor", "key", F.struct("id", "of", (F.col("start") + F.col("offset")).alias("start")).alias("place"))
     first = single.groupBy("anchor", "key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("uses"))
     late = join_by_use(single, first.filter("uses > 1"), ["anchor", "key"], "uses", limit) \
         .filter("place > first").select("place.id", "place.of", F.array("place.start").alias("starts"))
-    return rare.unionByName(late)
+    return settled.unionByName(rare).unionByName(late)
 
 
 def drop_repeated_passages(df: DataFrame, size: int = 20, id_column: str = "doc_id", text_column: str = "text",

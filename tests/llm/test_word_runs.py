@@ -50,6 +50,8 @@ def test_only_passages_that_stand_earlier_go(spark, texts, monkeypatch, frequent
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
     found = repeated_passages.drop_repeated_passages(df).orderBy("doc_id").collect()
     assert [tuple(row)[1:] for row in found] == without_repeats(texts, 20)
+    twice = repeated_passages.drop_repeated_passages(df.unionByName(df)).distinct().orderBy("doc_id")
+    assert twice.collect() == found
 
 
 def best_phrases(rows, least, top):
