@@ -3,17 +3,17 @@
 Both token sequences cover the same bytes.  Wherever tokens of both end at the same
 byte, a group closes; within a group, tokens are linked if their bytes overlap.
 
-No token of either vocabulary reaches across a single space between two other
-characters, so a text falls into units there, which repeat and are aligned once per
-worker.  Any stretch of a text is a ``Fragment``: an open head, the groups of its whole
+No token of either vocabulary reaches across some places in a text: before white space that
+follows another character, and mostly between a word and the sign behind it.  There a
+text falls into units, which repeat and are aligned once per worker.  Any stretch of a text is a ``Fragment``: an open head, the groups of its whole
 units, and an open tail.  Joining two fragments is associative, so chunks of a very long
 text are aligned by separate tasks and joined pair by pair, in a tree.
 """
 
 from __future__ import annotations
 
-import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
@@ -24,14 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.memo import Memo, map_batches
+from matchflow.llm.byte_bpe import SPLIT
+from matchflow.llm.memo import map_batches
 from matchflow.session import new_work_folder
 
-UNIT_END = re.compile(r"(?<=\S) (?=\S)")
+SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^`{|}~"
+# Every character that Unicode counts as white space.
+SPACE = "\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 COLUMNS = "n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, slots=True)
 class Groups:
     """Closed groups: as text (``a1,a2|b1;a3|b2``), their links as little-endian 64-bit
     pair numbers, and how many tokens they hold.  ``same`` is false if the tokens of
@@ -52,55 +55,89 @@ def joined(parts: list[Groups]) -> Groups:
 class Aligner:
     """Aligns a byte-level vocabulary file (a) with a SentencePiece model file (b)."""
 
-    def __init__(self, byte_file: str, piece_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, byte_file: str, piece_file: str, limit: int = 300_000):
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        # A byte-level entry writes each byte as one character: itself if it can be
+        # printed, else the next one from U+0100 on.
+        printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        byte = {chr(b): b for b in printed}
+        byte |= {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in set(printed))}
+        entries = Tokenizer.from_file(byte_file).get_vocab(with_added_tokens=False)
+        ranks = {bytes(byte[c] for c in token): i for token, i in entries.items() if all(c in byte for c in token)}
+        ranks = {token: i for token, i in ranks.items() if token != b"<|endoftext|>"}
+        self.encode_a = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.a_size = {i: len(token) for token, i in ranks.items()}
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-        # A byte-level entry writes each byte as one character.
-        self.a_size = [len(self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
-        pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(pieces)]
-        self.units = Memo(self._unit, limit=300_000)
-
-    def pair(self, a: int, b: int) -> int:
-        return a * len(self.b_bytes) + b
-
-    def _unit(self, unit: str) -> Groups:
-        """The groups of one unit, which stands behind a space."""
-        text = " " + unit
-        a = self.a.encode(text, add_special_tokens=False).ids
-        b = self.b.encode(unit)
-        if b"".join([self.b_bytes[i] for i in b]) != text.encode() or sum([self.a_size[i] for i in a]) != len(text.encode()):
+        self.b_size = list(map(len, self.b_bytes))
+        # A line break is a token of its own, so what follows it is encoded as it stands.
+        self.after_break = len(self.b.encode("\n"))
+        self.split = re.compile(self._unit_pattern(pieces)).findall
+        self.units: dict[str, Groups] = {}
+        self.limit = limit
+
+    def _unit_pattern(self, pieces: list[str]) -> str:
+        """A word or a run of other characters, with the white space before it."""
+        pairs = {(a, b) for i, piece in enumerate(pieces) if not self.b.is_byte(i) and not self.b.is_control(i)
+                 for a, b in zip(piece, piece[1:])}
+        # Letters and digits that pieces join to a sign, such as a raised digit, are no word.
+        mixed = "".join(sorted({a for a, b in pairs if a.isalnum() and b in SIGNS}))
+        # Nor is there an end before white space that pieces join to the character before.
+        stuck = "".join(sorted({b for a, b in pairs if re.match(f"[^{SPACE}▁]", a) and re.match(f"[{SPACE}]", b)}))
+        more = f"(?:[{stuck}][{SPACE}]*[^{SPACE}]*)*" if stuck else ""
+        return (rf"[{SPACE}]*(?:[^\W_{mixed}]+(?=[ \n{re.escape(SIGNS)}]|\Z)|[^{SPACE}]+{more})|[{SPACE}]+")
+
+    def learn(self, units: set[str]) -> None:
+        """Align the units that are not known yet."""
+        new = [unit for unit in units if unit not in self.units]
+        # The second vocabulary puts a space before every text that is not empty.
+        own = [unit[0] == " " and len(unit) > 1 for unit in new]
+        texts = [unit[1:] if spaced else "\n" + unit for unit, spaced in zip(new, own)]
+        for unit, spaced, b in zip(new, own, self.b.encode(texts, num_threads=1) if texts else []):
+            self.units[unit] = self._align(unit, self.encode_a(unit), b if spaced else b[self.after_break:])
+
+    def trim(self) -> None:
+        """Forget the units when there are too many to keep."""
+        if len(self.units) > self.limit:
+            self.units.clear()
+
+    def _align(self, unit: str, a: list[int], b: list[int]) -> Groups:
+        if b"".join([self.b_bytes[i] for i in b]) != unit.encode():
             return Groups(same=False)
-        groups, links = [], []
+        size_a, size_b, width = self.a_size, self.b_size, len(self.b_size)
+        text, links = "", []
         i = j = first_a = first_b = 0
-        end_a, end_b = self.a_size[a[0]], len(self.b_bytes[b[0]])
+        ahead = size_a[a[0]] - size_b[b[0]]  # bytes by which the current token of a ends later
         while True:
-            links.append(self.pair(a[i], b[j]))
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            if step_a:
+            links.append(a[i] * width + b[j])
+            if ahead == 0:
+                i, j = i + 1, j + 1
+                text += f";{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}"
+                if i == len(a):
+                    return Groups(text[1:], array("q", links).tobytes(), len(a), len(b))
+                first_a, first_b = i, j
+                ahead = size_a[a[i]] - size_b[b[j]]
+            elif ahead < 0:
                 i += 1
-            if step_b:
+                ahead += size_a[a[i]]
+            else:
                 j += 1
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-                if i == len(a):
-                    break
-            if step_a:
-                end_a += self.a_size[a[i]]
-            if step_b:
-                end_b += len(self.b_bytes[b[j]])
-        return Groups(";".join(groups), np.array(links, "<i8").tobytes(), len(a), len(b))
+                ahead -= size_b[b[j]]
+
+    def stretches(self, texts: list[str]) -> list[list[Groups]]:
+        """The groups of every unit of each text."""
+        split = [self.split(text) for text in texts]
+        self.learn(set().union(*split))
+        return [[self.units[unit] for unit in units] for units in split]
 
     def groups(self, text: str) -> Groups:
-        """The groups of a text that begins and ends where units do."""
-        return joined([self.units[unit] for unit in UNIT_END.split(text)])
+        """The groups of a stretch that begins and ends where units do."""
+        return joined(self.stretches([text])[0])
 
 
 @dataclass(frozen=True)
@@ -114,10 +151,10 @@ class Fragment:
 
     @classmethod
     def of(cls, text: str, aligner: Aligner) -> Fragment:
-        head, *units = UNIT_END.split(text)
+        head, *units = aligner.split(text) or [""]
         if not units:
             return cls(head)
-        return cls(head, joined([aligner.units[unit] for unit in units[:-1]]), units[-1])
+        return cls(head, joined(aligner.stretches(["".join(units[:-1])])[0]), units[-1])
 
     def then(self, other: Fragment, aligner: Aligner) -> Fragment:
         """This stretch and the one right after it as one."""
@@ -129,8 +166,8 @@ class Fragment:
         return Fragment(self.head, joined([self.closed, middle, other.closed]), other.tail)
 
     def whole(self, aligner: Aligner) -> Groups:
-        """The groups of a stretch that is a whole text."""
-        ends = [aligner.groups(self.head)]
+        """The groups of a stretch that is a whole text, with the space before it."""
+        ends = [aligner.groups(" " + self.head)]
         return joined(ends if self.closed is None else [*ends, self.closed, aligner.groups(self.tail)])
 
 
@@ -168,14 +205,14 @@ def align(df: DataFrame, byte_file: str, piece_file: str, id_column: str = "doc_
     """
     def short(rows: dict) -> dict:
         aligner = aligner_of(byte_file, piece_file)
-        found = [aligner.groups(text) if text else Groups() for text in rows["text"]]
-        aligner.units.trim()
+        found = [joined(parts) for parts in aligner.stretches([" " + text if text else "" for text in rows["text"]])]
+        aligner.trim()
         return {"id": rows["id"], **_columns(found)}
 
     def chunk(rows: dict) -> dict:
         aligner = aligner_of(byte_file, piece_file)
         found = [Fragment.of(text, aligner) for text in rows["chunk"]]
-        aligner.units.trim()
+        aligner.trim()
         closed = [f.closed or Groups() for f in found]
         return {k: rows[k] for k in ("id", "of", "part")} | {
             "head": [f.head for f in found], "split": [f.closed is not None for f in found],

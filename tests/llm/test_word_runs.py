@@ -9,6 +9,7 @@ from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from matchflow.llm import collocations, repeated_passages, token_alignment
 
@@ -87,11 +88,11 @@ def test_phrases_equal_a_plain_count_even_if_fingerprints_collide(spark, texts,
     assert collocations.collocations(df.limit(0)).count() == 0
 
 
-def plain_alignment(aligner, text):
+def plain_alignment(aligner, vocabulary, text):
     """Token ids, groups and linked pairs, from both encodings of the whole text."""
     if not text:
         return [], [], "", []
-    a, b = aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)
+    a, b = vocabulary.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)
     if b"".join(aligner.b_bytes[i] for i in b) != (" " + text).encode():
         return [], [], "", []
     ends_a, ends_b = list(accumulate(aligner.a_size[i] for i in a)), list(accumulate(len(aligner.b_bytes[i]) for i in b))
@@ -107,10 +108,13 @@ def plain_alignment(aligner, text):
 
 @pytest.mark.parametrize("chunk_chars,held_pairs", [(65_536, 1_000_000), (40, 5)])
 def test_alignment_equals_whole_encodings(spark, texts, chunk_chars, held_pairs):
-    rows = [*texts, " two  spaces <|endoftext|> \x00é́", "a mark that stands for a space: ▁", "木" * 90, texts[9]]
+    rows = [*texts, " two  spaces <|endoftext|> \x00é́", "a mark that stands for a space: ▁", "木" * 90, texts[9],
+            "x²._a;\r\r  (b)\r c\x1c d\x1d\x1e \u00a0 e \u2003f\u3000 g\n\n  h  \t", "it's 'tis we'll  'S"]
     df = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
     aligner = token_alignment.aligner_of(BYTES, PIECES)
-    plain = [plain_alignment(aligner, text) for text in rows]
+    vocabulary = Tokenizer.from_file(BYTES)
+    vocabulary.encode_special_tokens = True
+    plain = [plain_alignment(aligner, vocabulary, text) for text in rows]
     docs = Counter(pair for *_, links in plain for pair in set(links))
     best = Counter()
     for (first, _), count in docs.items():
@@ -133,4 +137,4 @@ def test_joining_fragments_is_associative():
                        (text[:first], text[first:second], text[second:]))
             left, right = a.then(b, aligner).then(c, aligner), a.then(b.then(c, aligner), aligner)
             assert left == right
-            assert left.whole(aligner) == aligner.groups(text)
+            assert left.whole(aligner) == aligner.groups(" " + text)
