@@ -27,7 +27,8 @@ from matchflow.operators.partitioning import running_min
 from matchflow.session import work_root
 
 
-def _micros(duration: str) -> int:
+def duration_micros(duration: str) -> int:
+    """Microseconds in a duration such as ``10 minutes``."""
     amount, unit = duration.split()
     scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
     return int(float(amount) * scale * 1_000_000)
@@ -35,7 +36,7 @@ def _micros(duration: str) -> int:
 
 def with_windows(decoded: DataFrame, size: str, delay: str) -> DataFrame:
     """Messages with an event time, the index of their window and of the last window they close."""
-    size_us, delay_us = _micros(size), _micros(delay)
+    size_us, delay_us = duration_micros(size), duration_micros(delay)
     micros = F.unix_micros("event_time")
     return decoded.filter(F.col("event_time").isNotNull()).select(
         "partition", "offset", "timestamp", "event_time", "home_team", "home_goals",
@@ -80,7 +81,7 @@ def late_messages(decoded: DataFrame, size: str = "10 minutes", delay: str = "10
     timed = with_windows(decoded, size, delay)
     late = timed.join(first_closers(timed), "window_index").filter(
         F.col("closed_by") < F.struct("timestamp", "partition", "offset"))
-    size_us = _micros(size)
+    size_us = duration_micros(size)
     return late.select(
         "partition", "offset", "timestamp", "event_time", "home_team", "home_goals",
         F.timestamp_micros((F.col("window_index") - 1) * F.lit(size_us)).alias("window_start"),

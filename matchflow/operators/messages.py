@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from matchflow.functions.readers import coerce_score, read_date, read_event_time
 from matchflow.operators.partitioning import spread
@@ -61,25 +61,34 @@ def encode_matches(matches: DataFrame, keep: list[str] | None = None) -> DataFra
     return out.select(*keep, payload().alias("value"), *MESSAGE_FIELDS)
 
 
+# Follows every payload in the list it is parsed in, and marks the objects found.
+_END = StructField("~end", IntegerType())
+
+
 def _parsed() -> Column:
     """An array with the one JSON object that ``value`` is, or with NULL.
 
-    Inside brackets, text after an object or a second object makes the list
-    unreadable or longer than one; alone, the parser would ignore it.
+    The parser ignores text behind a complete value.  So the payload is parsed as the first
+    element of a list whose second is an end mark: whatever else the text holds, closing
+    brackets included, keeps the mark from being the second and last element.
     """
-    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]"))
-    objects = F.from_json(text, ArrayType(MESSAGE), {"allowSingleQuotes": "false"})
+    text = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(',{"~end":1}]'))
+    objects = F.from_json(text, ArrayType(StructType([*MESSAGE.fields, _END])), {"allowSingleQuotes": "false"})
     # The lambda names the parsed list, so that it is parsed once.
-    return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.transform(F.array(objects), lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, F.lit(1)).getField(_END.name) == 1),
+        F.get(found, F.lit(0)).withField(f"`{_END.name}`", F.lit(1))))
 
 
-def decode(records: DataFrame, keep: list[str] | None = None, history_dates: bool = False) -> DataFrame:
+def decode(records: DataFrame, keep: list[str] | None = None, history_dates: bool = False,
+           readable: bool = False) -> DataFrame:
     """Topic records to the six message fields and ``event_time``.
 
     A payload that is not a JSON object gives six NULLs; a missing key, a JSON
     null, or a score that is not a JSON integer gives NULL for that field
     only; other keys are ignored.  Keys match exactly.  ``history_dates`` reads
-    event times from dates as raw history files write them.
+    event times from dates as raw history files write them; ``readable`` adds a column of
+    this name that tells whether the payload is a JSON object.
     """
     keep = keep or []
     # The fields come out of a generator over the one parsed struct, so that
@@ -87,6 +96,9 @@ def decode(records: DataFrame, keep: list[str] | None = None, history_dates: boo
     # parse the payload again.  Parsing is the costly step, so a batch input
     # with fewer splits than cores is spread first.
     parsed = spread(records).select(*keep, F.inline(_parsed()))
+    if readable:
+        parsed = parsed.withColumn("readable", F.col(f"`{_END.name}`").isNotNull())
+    parsed = parsed.drop(_END.name)
     return parsed.withColumn("event_time", read_event_time("date", history_dates))
 
 

@@ -42,9 +42,10 @@ class ForestSettings:
     subsampling_rate: float = 1.0
     feature_subset: str = "auto"
     seed: int = 42
-    # The forest samples rows by partition, so their number is a setting of the
-    # model and not of the cluster.
-    partitions: int = 32
+    # The forest samples rows by partition, so their number follows from the rows and
+    # not from the cluster.
+    rows_per_partition: int = 25_000
+    least_partitions: int = 8
     # Execution only; they do not change the fitted trees.  Caching each
     # row's node id saves re-walking the trees on every level, and a larger
     # aggregation buffer lets one pass split more nodes.
@@ -84,10 +85,19 @@ def max_bins(indexes: StringIndexerModel, settings: ForestSettings) -> int:
 
 
 def fit_outcome_model(training: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
-    """Fit indexers, assembler and forest as one pipeline model on labelled training rows."""
-    rows = (labelled(training).select(*TEAMS, "label")
-            .repartition(settings.partitions, *TEAMS, "label").sortWithinPartitions(*TEAMS, "label")
-            .persist())
+    """Fit indexers, assembler and forest as one pipeline model on labelled training rows.
+
+    Rows are dealt out by all their values, so that a frequent pairing is spread over all
+    partitions and the same rows give the same model on any cluster.
+    """
+    count = training.count()
+    if not count:
+        raise ValueError("there are no matches to learn from")
+    partitions = max(settings.least_partitions, -(-count // settings.rows_per_partition))
+    deal = F.xxhash64(*[F.col(f"`{c}`") for c in training.columns])
+    rows = (labelled(training).select(*TEAMS, "label", deal.alias("deal"))
+            .repartition(partitions, "deal").sortWithinPartitions("deal", *TEAMS, "label")
+            .select(*TEAMS, "label").persist())
     indexes = fit_team_indexes(rows)
     forest = RandomForestClassifier(
         labelCol="label", featuresCol=FEATURES, numTrees=settings.num_trees,

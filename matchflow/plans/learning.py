@@ -24,9 +24,9 @@ from matchflow.operators.prepare import split_by_date
 from matchflow.plans.history import HOLDOUT_FROM, prepared_history, run_prepare
 from matchflow.plans.reports import JobReport, timed
 from matchflow.session import new_work_folder, work_root
-from matchflow.sources import tables
+from matchflow.sources import storage, tables
 from matchflow.sources.topic import stored_topic
-from matchflow.streaming.jobs import await_all, start_complete
+from matchflow.streaming.jobs import await_all, read_snapshot, start_complete
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,6 @@ _trained: dict[tuple, TrainedModel] = {}
 _lock = threading.Lock()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
-
-
 def _version(table: DataFrame) -> tuple:
     """Changes whenever a file of ``table`` is added, removed or written again."""
     file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
@@ -63,7 +58,7 @@ def run_training(spark: SparkSession, prepared_path: str, model_path: str,
 
     An existing ``model_path`` is an error before anything is fitted, unless ``overwrite``.
     """
-    if not overwrite and _exists(spark, model_path):
+    if not overwrite and storage.exists(spark, model_path):
         raise FileExistsError(f"a model is already saved at {model_path}")
     prepared = spark.read.parquet(prepared_path)
     training, holdout = split_by_date(prepared, HOLDOUT_FROM)
@@ -139,7 +134,7 @@ def monitor_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     days = om.daily_accuracy(model, msg.to_prepared(msg.decode(records)))
     base = new_work_folder(spark, "model-monitor")
     await_all(start_complete(days, f"{base}/checkpoint", f"{base}/days", available_now=True))
-    return spark.read.parquet(f"{base}/days")
+    return read_snapshot(spark, f"{base}/days", days.schema)
 
 
 def predict_fixtures(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from matchflow.operators import messages as msg
 from matchflow.operators.prepare import enrich
 from matchflow.plans.messages import run_publish
 from matchflow.plans.reports import JobReport, observed, timed
-from matchflow.plans.streams import StreamRun, TEN_MINUTES, run_windowed_job
+from matchflow.plans.streams import StreamRun, TEN_MINUTES, appended_windows, run_windowed_job
 from matchflow.session import new_work_folder, work_root
 from matchflow.sources import tables
 from matchflow.sources.csv import write_match_csv
@@ -113,5 +113,4 @@ def pages_to_team_goals(spark: SparkSession, folder: str) -> DataFrame:
                 job="pages_to_team_goals")
     run = StreamRun(f"{base}/windows", f"{base}/checkpoints/append")
     run_windowed_job(spark, topic, run, TEN_MINUTES)
-    return spark.read.schema("start timestamp, `end` timestamp, team string, total_goals bigint") \
-        .parquet(run.appended)
+    return appended_windows(spark, run)

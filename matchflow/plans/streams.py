@@ -18,14 +18,16 @@ from matchflow.operators import messages as msg
 from matchflow.operators.lateness import late_messages
 from matchflow.operators.windows import BOTH, HOME
 from matchflow.plans.messages import run_publish
+from matchflow.schemas import WINDOW_TOTALS
 from matchflow.session import new_work_folder
 from matchflow.sources import tables
 from matchflow.sources.topic import Topic, stored_topic
 from matchflow.streaming.jobs import (
-    WindowSpec, await_all, start_append, start_complete, team_goals_stream,
+    WindowSpec, await_all, open_windows, read_snapshot, start_append, start_complete, team_goals_stream,
 )
 
 TEN_MINUTES = WindowSpec("10 minutes", "10 minutes", HOME)
+MATCHDAYS = WindowSpec("1 day", "1 day", HOME)
 
 
 @dataclass
@@ -69,12 +71,22 @@ def run_complete_job(spark: SparkSession, topic: Topic, output: str, checkpoint:
     await_all(query)
 
 
-def _appended_windows(spark: SparkSession, folder: str, spec: WindowSpec,
-                      name: str, complete: bool) -> DataFrame:
+def appended_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The closed windows that a run has appended so far."""
+    return spark.read.schema(WINDOW_TOTALS).parquet(run.appended)
+
+
+def _run_on_stored_topic(spark: SparkSession, folder: str, spec: WindowSpec,
+                         name: str, complete: bool = False) -> StreamRun:
     run = new_stream_run(spark, name, complete=complete)
     run_windowed_job(spark, stored_topic(folder, tables.MATCH_MESSAGES), run, spec)
-    return spark.read.schema("start timestamp, `end` timestamp, team string, total_goals bigint") \
-        .parquet(run.appended)
+    return run
+
+
+def _appended_windows(spark: SparkSession, folder: str, spec: WindowSpec,
+                      name: str, complete: bool) -> DataFrame:
+    run = _run_on_stored_topic(spark, folder, spec, name, complete)
+    return appended_windows(spark, run)
 
 
 def stream_team_goals(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,8 +105,14 @@ def stream_team_goals_both_sides(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_matchday_goals(spark: SparkSession, folder: str) -> DataFrame:
     """Home goals per home team per UTC match day, one-day watermark delay."""
-    return _appended_windows(spark, folder, WindowSpec("1 day", "1 day", HOME),
-                             "matchday-goals", complete=False)
+    return _appended_windows(spark, folder, MATCHDAYS, "matchday-goals", complete=False)
+
+
+def open_matchday_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What the stopped match-day job holds back: the days still open in its checkpoint,
+    with the goals so far.  The job can go on from there as if nobody had looked."""
+    run = _run_on_stored_topic(spark, folder, MATCHDAYS, "open-matchdays")
+    return open_windows(spark, run.append_checkpoint)
 
 
 def stream_team_goals_complete(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +120,7 @@ def stream_team_goals_complete(spark: SparkSession, folder: str) -> DataFrame:
     base = new_work_folder(spark, "team-goals-complete")
     run_complete_job(spark, stored_topic(folder, tables.MATCH_MESSAGES),
                      f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return read_snapshot(spark, f"{base}/table", WINDOW_TOTALS)
 
 
 def history_to_window_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +130,7 @@ def history_to_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     run_publish(msg.encode(tables.match_history(spark, folder)), topic,
                 job="history_to_window_totals")
     run_complete_job(spark, topic, f"{base}/table", f"{base}/checkpoint", WindowSpec(history_dates=True))
-    return spark.read.parquet(f"{base}/table")
+    return read_snapshot(spark, f"{base}/table", WINDOW_TOTALS)
 
 
 def stream_late_drops(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from matchflow.schemas import TOPIC_RECORD
+from matchflow.sources import storage
 
 MATCH_RESULTS = "match-results"
 
@@ -27,19 +28,30 @@ class Topic:
 
     ``servers``: Kafka bootstrap servers, or None for a folder-backed topic.
     ``folder``: the folder of stored records of a folder-backed topic.
-    ``file_glob``: only files whose name matches are part of the topic (lets a
-    topic be one stored table inside a folder of other tables).
+    ``table``: the topic is the stored table of this name inside ``folder``, kept as one
+    file or as a folder of part files.
     """
 
     name: str = MATCH_RESULTS
     servers: str | None = None
     folder: str | None = None
-    file_glob: str | None = None
+    table: str | None = None
 
     def __post_init__(self):
         if (self.servers is None) == (self.folder is None):
             raise ValueError("a topic needs exactly one of servers or folder")
 
+    def _stored_files(self, spark: SparkSession, reader):
+        """``reader`` (batch or streaming) on the files that hold the topic's records."""
+        reader, path = reader.schema(TOPIC_RECORD), self.folder
+        if self.table:
+            file = f"{self.table}.parquet"
+            if storage.is_folder(spark, f"{self.folder}/{file}"):
+                path = f"{self.folder}/{file}"
+            else:  # a stream reads folders only
+                reader = reader.option("pathGlobFilter", file)
+        return reader.parquet(path)
+
     # -- batch -------------------------------------------------------------
     def read(self, spark: SparkSession) -> DataFrame:
         """Every record of the topic, from the earliest offset."""
@@ -47,10 +59,7 @@ class Topic:
             return (spark.read.format("kafka").option("kafka.bootstrap.servers", self.servers)
                     .option("subscribe", self.name).option("startingOffsets", "earliest")
                     .option("endingOffsets", "latest").load())
-        reader = spark.read.schema(TOPIC_RECORD)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
-        return reader.parquet(self.folder)
+        return self._stored_files(spark, spark.read)
 
     # -- streaming ---------------------------------------------------------
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None,
@@ -75,17 +84,13 @@ class Topic:
             if min_partitions:
                 reader = reader.option("minPartitions", str(min_partitions))
             return reader.load()
-        reader = reader.schema(TOPIC_RECORD)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(self.folder)
+        return self._stored_files(spark, reader)
 
     def _next_offset(self, spark: SparkSession) -> int:
         """One past the highest offset that the folder holds, so none is given twice."""
-        path = spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        if not storage.exists(spark, self.folder):
             return 0
         highest = spark.read.schema(TOPIC_RECORD).parquet(self.folder).agg(F.max("offset")).first()[0]
         return 0 if highest is None else highest + 1
@@ -120,4 +125,4 @@ class Topic:
 
 def stored_topic(folder: str, table: str | None = None, name: str = MATCH_RESULTS) -> Topic:
     """A folder-backed topic; ``table`` limits it to the stored table ``<table>.parquet``."""
-    return Topic(name=name, folder=folder, file_glob=f"{table}.parquet" if table else None)
+    return Topic(name=name, folder=folder.rstrip("/"), table=table)

@@ -3,21 +3,26 @@
 The append query writes each closed window once to a Parquet folder; its
 checkpoint keeps source offsets, the watermark and the aggregation state, so
 a restarted query resumes without losing or repeating a window.  The
-complete query rewrites the whole aggregate table on every trigger, to the
-console or to a Parquet folder.
+complete query writes the whole aggregate table on every trigger, to the console or
+as a new snapshot; readers take the latest whole one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from matchflow.operators.messages import decode
 from matchflow.operators.windows import HOME, goal_events, team_goals_by_window
+from matchflow.sources import storage
 from matchflow.sources.topic import Topic
 
+SNAPSHOT = "batch-"
+
 
 @dataclass(frozen=True)
 class WindowSpec:
@@ -31,13 +36,19 @@ class WindowSpec:
 
 
 def team_goals_stream(spark: SparkSession, topic: Topic, spec: WindowSpec = WindowSpec(),
-                      watermark: bool = True, **read_options) -> DataFrame:
+                      watermark: bool = True, watch: dict[str, Column] | None = None,
+                      **read_options) -> DataFrame:
     """The streaming aggregate: topic -> decoded messages -> windowed team goals.
 
     ``read_options`` go to :meth:`Topic.read_stream` (``min_partitions``,
-    ``max_offsets_per_trigger``, ``max_files_per_trigger``).
+    ``max_offsets_per_trigger``, ``max_files_per_trigger``).  ``watch`` names counts over the
+    decoded messages, ``readable`` included, that each micro-batch reports in its progress
+    as ``messages``.
     """
-    decoded = decode(topic.read_stream(spark, **read_options), history_dates=spec.history_dates)
+    decoded = decode(topic.read_stream(spark, **read_options), history_dates=spec.history_dates,
+                     readable=bool(watch))
+    if watch:
+        decoded = decoded.observe("messages", *[count.alias(name) for name, count in watch.items()])
     events = goal_events(decoded, spec.sides)
     return team_goals_by_window(events, spec.size, spec.delay if watermark else None)
 
@@ -79,17 +90,24 @@ def start_complete(totals: DataFrame, checkpoint: str, output: str | None = None
                    state_store: str | None = ROCKSDB) -> StreamingQuery:
     """Keep the whole aggregate table, open windows included, on every trigger.
 
-    With ``output`` the table replaces the Parquet folder at ``output`` each
-    trigger (written by the executors); without it the table is shown on the
-    console.  Complete mode never evicts state, so by default its state lives
+    With ``output`` each trigger writes a snapshot of the table into that folder (see
+    ``read_snapshot``); without it the table is shown on the console.  Complete mode never evicts state, so by default its state lives
     in RocksDB (off the JVM heap, checkpointed incrementally) rather than in
     the session's default store; a query keeps the store it first started with.
     """
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if output:
-        def replace(batch: DataFrame, _epoch: int) -> None:
-            batch.write.mode("overwrite").parquet(output)
-        writer = writer.foreachBatch(replace)
+        written: list[str] = []
+
+        def store(batch: DataFrame, number: int) -> None:
+            path = f"{output}/{SNAPSHOT}{number:012d}"
+            batch.write.mode("overwrite").parquet(path)
+            if path not in written:
+                written.append(path)
+            # A reader may still be on the snapshot before this one.
+            while len(written) > 2:
+                storage.delete(batch.sparkSession, written.pop(0))
+        writer = writer.foreachBatch(store)
     else:
         writer = writer.format("console").option("numRows", str(rows_shown)).option("truncate", "false")
     if name:
@@ -97,6 +115,31 @@ def start_complete(totals: DataFrame, checkpoint: str, output: str | None = None
     return _start_with_store(_trigger(writer, available_now, interval), totals, state_store)
 
 
+def read_snapshot(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
+    """The latest whole snapshot in ``output``; no rows if no trigger has finished yet.
+
+    A snapshot counts once its write has been committed, so neither a running
+    trigger nor one that broke off is ever seen.
+    """
+    whole = [name for name in storage.names(spark, output)
+             if name.startswith(SNAPSHOT) and storage.exists(spark, f"{output}/{name}/_SUCCESS")]
+    if not whole:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{output}/{whole[-1]}")
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows and totals in the state of a stopped append query: those it has not written yet.
+
+    Spark's state reader only reads, so the checkpoint stays as it is.
+    """
+    state = spark.read.format("statestore").option("path", checkpoint).load()
+    window, team = (F.col(f"key.`{name}`") for name in state.schema["key"].dataType.names)
+    total = F.col(f"value.`{state.schema['value'].dataType.names[0]}`")
+    return state.select(window["start"].alias("start"), window["end"].alias("end"), team.alias("team"),
+                        total.alias("total_goals"))
+
+
 def _start_with_store(writer, totals: DataFrame, state_store: str | None) -> StreamingQuery:
     """Start a query with its own state store; the session's setting is restored."""
     if not state_store:

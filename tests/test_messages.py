@@ -48,6 +48,8 @@ def test_decoding_tolerates_broken_payloads(spark):
         '{"date": "2025-08-01", "home_team": "A", "away_team": "B", "away_goals": 1}',
         '{"Date": "2025-08-01", "home_team": "A"}',
         '{"date": "2025-', "null", "[]", "", "OK", "{}",
+        '{"home_team": "A"}]', '{"home_team": "A"}] tail', '{"home_team": "A"} tail', '{"home_team": "A"}, {}',
+        '[{"home_team": "A"}]', '{"home_team": "A"}}',
     ]
     records = spark.createDataFrame([(i, bytearray(p.encode())) for i, p in enumerate(payloads)],
                                     "offset long, value binary")
@@ -57,11 +59,11 @@ def test_decoding_tolerates_broken_payloads(spark):
     for i in (1, 2, 3):
         assert got[i].home_goals is None and got[i].away_goals == 1 and got[i].home_team == "A"
     assert got[4].date is None and got[4].home_team == "A"
-    for i in range(5, 11):
+    for i in range(5, len(payloads)):
         assert all(got[i][f] is None for f in msg.MESSAGE_FIELDS)
     quarantined = {r.offset for r in msg.undecodable(records.withColumns({
         "partition": F.lit(0), "timestamp": F.current_timestamp()})).collect()}
-    assert quarantined == {4, 5, 6, 7, 8, 9, 10}
+    assert quarantined == set(range(4, len(payloads)))
 
 
 texts = st.one_of(st.none(), st.text(max_size=30))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from matchflow.operators import messages as msg
 from matchflow.operators.lateness import first_arrivals, late_messages, with_windows
 from matchflow.operators.windows import goal_events, team_goals_by_window
-from matchflow.plans import streams
+from matchflow.plans import deliveries, streams
 from matchflow.plans.oracle import reference_sql
 from matchflow.plans.streams import StreamRun, TEN_MINUTES, run_windowed_job
+from matchflow.schemas import WINDOW_TOTALS
 from matchflow.sources.topic import Topic, stored_topic
+from matchflow.streaming.jobs import open_windows, read_snapshot
 from tests.conftest import assert_same
 
 CASES = [
@@ -23,6 +25,9 @@ CASES = [
     (streams.stream_matchday_goals, "closed_matchday_windows"),
     (streams.history_to_window_totals, "history_goal_windows"),
     (streams.stream_late_drops, "late_messages"),
+    (streams.open_matchday_windows, "open_matchdays"),
+    (deliveries.stream_restart_resume, "restarted_goal_windows"),
+    (deliveries.stream_batch_report, "monthly_batches"),
 ]
 
 
@@ -76,7 +81,7 @@ def test_late_rows_follow_the_watermark_across_deliveries(spark, tmp_path):
         run_windowed_job(spark, topic, run, TEN_MINUTES)
         assert _appended(spark, run) == want
     complete = {(r.start.strftime("%H:%M"), r.team, r.total_goals)
-                for r in spark.read.parquet(run.complete).collect()}
+                for r in read_snapshot(spark, run.complete, WINDOW_TOTALS).collect()}
     assert complete == {("00:00", "A", 13), ("00:00", None, 3), ("00:10", "A", 4), ("00:20", "C", 5),
                         ("00:30", "B", 1), ("00:50", "Z", 0)}
 
@@ -179,3 +184,36 @@ def test_a_stream_fed_week_by_week_drops_exactly_the_late_messages(spark, sf001,
     closed = totals.filter(F.col("end") <= F.lit(watermark) - F.expr("INTERVAL 10 minutes"))
     assert late.count() > 0
     assert appended.exceptAll(closed).count() == 0 and closed.exceptAll(appended).count() == 0
+
+
+def test_a_topic_table_is_read_whether_it_is_a_file_or_a_folder(spark, sf0001, tmp_path):
+    file = stored_topic(sf0001, "match_messages")
+    file.read(spark).repartition(3).write.parquet(str(tmp_path / "match_messages.parquet"))
+    folder = stored_topic(str(tmp_path), "match_messages")
+    rows = file.read(spark)
+    assert rows.count() == folder.read(spark).count() > 0
+    assert rows.exceptAll(folder.read(spark)).isEmpty()
+    windows = [streams.stream_team_goals(spark, where) for where in (sf0001, str(tmp_path))]
+    assert windows[0].count() == windows[1].count() and windows[0].exceptAll(windows[1]).isEmpty()
+
+
+def test_readers_of_the_complete_table_see_whole_snapshots_only(spark, tmp_path):
+    output, schema = tmp_path / "complete", "team string"
+    assert read_snapshot(spark, str(output), schema).count() == 0
+    for number, teams in enumerate((["A"], ["A", "B"])):
+        spark.createDataFrame([(t,) for t in teams], schema).write.parquet(str(output / f"batch-{number:012d}"))
+    (output / "batch-000000000002").mkdir()  # a trigger that is still writing
+    assert read_snapshot(spark, str(output), schema).count() == 2
+
+
+def test_looking_at_open_windows_changes_nothing(spark, tmp_path):
+    topic = Topic(folder=str(tmp_path / "topic"))
+    run = StreamRun(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    topic.publish(_messages(spark, [("A", "00:01", 1), ("B", "00:35", 2), ("B", "00:36", 3)]))
+    run_windowed_job(spark, topic, run, TEN_MINUTES)
+    before = sorted(p for p in (tmp_path / "ckpt").rglob("*"))
+    assert [(r.team, r.total_goals) for r in open_windows(spark, run.append_checkpoint).collect()] == [("B", 5)]
+    assert sorted(p for p in (tmp_path / "ckpt").rglob("*")) == before
+    topic.publish(_messages(spark, [("Z", "01:30", 0)]))
+    run_windowed_job(spark, topic, run, TEN_MINUTES)
+    assert _appended(spark, run) == {("00:00", "A", 1), ("00:30", "B", 5)}
