@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from matchflow.plans import history, learning, merged, messages, pages, streams
+from matchflow.plans import deliveries, history, learning, merged, messages, pages, streams
 
 JOBS = {
     "prepare_history": history.prepare_history,
@@ -25,6 +25,9 @@ JOBS = {
     "stream_matchday_goals": streams.stream_matchday_goals,
     "history_to_window_totals": streams.history_to_window_totals,
     "stream_late_drops": streams.stream_late_drops,
+    "stream_restart_resume": deliveries.stream_restart_resume,
+    "stream_batch_report": deliveries.stream_batch_report,
+    "open_matchday_windows": streams.open_matchday_windows,
     "team_index": learning.team_index,
     "training_features": learning.training_features,
     "fixture_features": learning.fixture_features,

@@ -4,14 +4,18 @@ and the outcome class balance."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.operators import prepare as prep
 from matchflow.operators.standings import form_before, standings
 from matchflow.plans.reports import JobReport, observed, timed
+from matchflow.schemas import MATCH_COLUMNS
 from matchflow.session import new_work_folder
 from matchflow.sources import tables
+from matchflow.sources.csv import read_csv_records
 
 # First day of the current season; matches from this day on form the holdout.
 HOLDOUT_FROM = "2025-08-01"
@@ -46,6 +50,27 @@ def run_quarantine(rows: DataFrame, output: str, job: str) -> JobReport:
     return JobReport(job, output, observed(obs), elapsed[0]).emit()
 
 
+def run_load(spark: SparkSession, paths: list[str], output: str, quarantine: str,
+             job: str = "load") -> JobReport:
+    """Load job: store the records of match CSV files, and damaged ones as raw text apart.
+
+    Each path holds files of one layout; columns are matched by name.  A damaged record
+    keeps its ``source_file`` in ``output``, where ``damaged`` is true and all else NULL.
+    The files are read once.
+    """
+    obs, columns = Observation(job), ["source_file", *MATCH_COLUMNS]
+    records = reduce(DataFrame.unionByName, [read_csv_records(spark, path).select(*columns, "damaged_record")
+                                             for path in paths])
+    broken = F.col("damaged_record").isNotNull()
+    with timed() as elapsed:
+        records.observe(obs, F.count(F.lit(1)).alias("records"), F.count_if(broken).alias("damaged")).select(
+            "source_file", *[F.when(~broken, F.col(c)).alias(c) for c in MATCH_COLUMNS],
+            broken.alias("damaged"), "damaged_record").write.mode("overwrite").parquet(output)
+        stored = spark.read.parquet(output)
+        stored.filter("damaged").select("source_file", "damaged_record").write.mode("overwrite").parquet(quarantine)
+    return JobReport(job, output, observed(obs), elapsed[0]).emit()
+
+
 def prepared_history(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared history as a lazy DataFrame (nothing written)."""
     return prep.prepare(tables.match_history(spark, folder))

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from matchflow.schemas import MATCH_COLUMNS
 
@@ -57,6 +58,22 @@ def read_match_csv(spark: SparkSession, paths: str | Iterable[str],
                                                        if c not in MATCH_COLUMNS and c != "source_file"])
 
 
+def read_csv_records(spark: SparkSession, path: str, record: str = "damaged_record") -> DataFrame:
+    """Every record below ``path`` by its header, all columns as text.
+
+    A record with more or fewer fields than its header has its raw text in ``record``, which is
+    NULL for intact ones.  NULL, empty text, spaces and line breaks inside quotes are kept.
+    All files below ``path`` must have the same header; another one is an error, as is a
+    missing path.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", _NO_NULL_TEXT).option("emptyValue", "") \
+        .option("recursiveFileLookup", "true").option("multiLine", "true")
+    names = reader.csv(path).columns
+    schema = StructType([StructField(name, StringType()) for name in [*names, record]])
+    return reader.schema(schema).option("mode", "PERMISSIVE").option("enforceSchema", "false") \
+        .option("columnNameOfCorruptRecord", record).csv(path)
+
+
 def _relative(path, base: str | None):
     """``path`` with everything up to and including ``base/`` removed, if present."""
     if not base:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchflow.operators import prepare as prep
 from matchflow.plans import history
+from matchflow.plans.history import run_load
 from matchflow.plans.oracle import reference_sql
 from matchflow.schemas import RAW_MATCH
 from matchflow.sources.csv import read_match_csv, write_match_csv
@@ -169,3 +170,28 @@ def test_huge_scores_never_fail_the_job(spark):
     row = prep.prepare(raw).first()
     assert (row.home_goals, row.away_goals, row.total_goals, row.goal_difference, row.result) == (
         2147483647, 1, None, 2147483646, "home_win")
+
+
+def test_loading_keeps_intact_records_and_sets_damaged_ones_apart(spark, tmp_path):
+    # Made-up CSV files in two layouts, with quoted breaks and records of the wrong length.
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "x.csv").write_text(
+        'source_file,season,date,home_team,away_team,home_goals,away_goals\n'
+        'f1,,2020-01-01,"A, ""B""",  C ,1,""\n'
+        'f2,s,2020-01-02,"two\nlines",D,1,2\n'
+        'f3,s,,E,F,1\n'
+        'f4,s,2020-01-03,E,F,1,2,3\n', encoding="utf-8")
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b" / "y.csv").write_text(
+        'source_file,date,home_team,home_goals,away_team,away_goals,season\nf5,d,H,1,G,2,s\n', encoding="utf-8")
+    report = run_load(spark, [str(tmp_path / "a"), str(tmp_path / "b")], str(tmp_path / "out"), str(tmp_path / "bad"))
+    assert report.counts == {"records": 5, "damaged": 2}
+    rows = {r.source_file: tuple(r)[1:8] for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    nothing = (None,) * 6 + (True,)
+    assert rows == {"f1": (None, "2020-01-01", 'A, "B"', "  C ", "1", "", False),
+                    "f2": ("s", "2020-01-02", "two\nlines", "D", "1", "2", False), "f3": nothing, "f4": nothing,
+                    "f5": ("s", "d", "H", "G", "1", "2", False)}
+    damaged = {r.source_file: r.damaged_record.strip() for r in spark.read.parquet(str(tmp_path / "bad")).collect()}
+    assert damaged == {"f3": "f3,s,,E,F,1", "f4": "f4,s,2020-01-03,E,F,1,2,3"}
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run_load(spark, [str(tmp_path / "absent")], str(tmp_path / "o"), str(tmp_path / "q"))

@@ -120,3 +120,16 @@ def test_accuracy_of_an_empty_holdout_has_zero_rows(spark):
     empty = spark.createDataFrame([], "label double, prediction double")
     row = om.accuracy_summary(empty).first()
     assert row.rows == 0 and row.accuracy is None and row.majority_share is None
+
+
+def test_learning_needs_matches_and_deals_a_frequent_pairing_out(spark):
+    from matchflow.operators.model import ForestSettings, fit_outcome_model
+
+    rows = spark.range(4000).selectExpr("'A' as home_team", "'B' as away_team", "cast(id % 3 as int) as home_goals",
+                                        "1 as away_goals", "id as day")
+    with pytest.raises(ValueError, match="no matches to learn from"):
+        fit_outcome_model(rows.limit(0))
+    settings = ForestSettings(num_trees=3, rows_per_partition=100)
+    trees = {fit_outcome_model(rows.repartition(n), settings).stages[-1].toDebugString.split("\n", 1)[1]
+             for n in (1, 7)}
+    assert len(trees) == 1
