@@ -23,13 +23,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchflow.llm.memo import Memo, map_batches
+from matchflow.llm.fingerprints import split_words
+from matchflow.llm.memo import map_batches
 
 # For each control byte the lengths of its four numbers, lowest bits first.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 # For each length the bits that belong to the number.
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
+# The byte that each character of a byte-level vocabulary stands for: itself if it can be
+# printed, else the next one from U+0100 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF = {chr(b): b for b in _PRINTED} | {
+    chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """``(control, data)`` of an array of numbers below 2**32."""
@@ -57,37 +64,92 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 class WordIds:
     """Ids of words between white space, for a vocabulary that drops white space,
-    ignores case and separates letters from signs."""
+    ignores case and separates letters from signs.
+
+    Tokens that end a word carry a mark in this vocabulary.  Written as a closing zero byte,
+    it makes the vocabulary a plain table of byte ranks, by which all new words of
+    letters are merged in one call.  Other words go through the tokenizer itself.
+    """
 
-    # A word that ends in letters and then common signs, none of them an apostrophe.
-    # A dotted capital I in lower case ends in a combining dot, which belongs to the signs.
-    SIGNS_AFTER = re.compile(r"(.*[^\W\d_\u0130])([!-&(-/:-@\[-`{-~]+)", re.S)
+    SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"
+    # Letters that stay one letter in lower case and normal form.
+    PLAIN_LETTER = re.compile(r"[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]")
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.id_bytes = 2 if tokenizer.get_vocab_size() <= 2 ** 16 else 4
-        self.parts = Memo(lambda part: self.stored(tokenizer.encode(part, add_special_tokens=False).ids))
-        self.words = Memo(self._word)
-
-    def stored(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.id_bytes}").tobytes()
-
-    def _word(self, word: bytes) -> bytes:
-        if b"<|" in word:  # perhaps a special token, which is found before case is dropped
-            return self.parts[word.decode()]
-        text = word.lower().decode()
-        cut = self.SIGNS_AFTER.fullmatch(text)
-        return self.parts[cut[1]] + self.parts[cut[2]] if cut else self.parts[text]
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.encode().split()))
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 2 ** 16 else 4
+        self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>")
+                                   for i in range(self.tokenizer.get_vocab_size())])
+        ranks = {}
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            whole = token.removesuffix("</w>")
+            if all(c in BYTE_OF for c in whole):
+                ranks[bytes(BYTE_OF[c] for c in whole) + b"\0" * (whole != token)] = i
+        self.merge = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks,
+                                       special_tokens={}).encode_ordinary
+        self.limit = limit
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def stored(self, ids: list[int] | np.ndarray) -> bytes:
+        return np.asarray(ids, f"<u{self.id_bytes}").tobytes()
+
+    def _cut(self, word: str) -> tuple[str, ...]:
+        """``word`` in parts that are encoded alike wherever they stand."""
+        if "<|" in word:  # perhaps a special token, which is found before case is dropped
+            return word,
+        # Only ASCII is put in lower case here: other letters may first join with the marks
+        # behind them.
+        text = word.lower() if word.isascii() else word
+        stem = text.rstrip(self.SIGNS)
+        if stem and len(stem) < len(text) and self.PLAIN_LETTER.match(stem[-1]):
+            return stem, text[len(stem):]
+        return text,
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        words = [part for part in parts if part.isalpha()]
+        plain = [part for part in words if not part.isascii()]
+        normal = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")
+        # Normal form can end in a mark, which the tokenizer splits off.
+        other = {a: b for a, b in zip(plain, normal) if b.isalpha()} if len(plain) == len(normal) else {}
+        words = [part for part in words if part.isascii() or part in other]
+        ids = np.array(self.merge("".join([other.get(word, word) + "\0" for word in words])), np.int64)
+        data, ends = self.stored(ids), ((np.flatnonzero(self.ends_word[ids]) + 1) * self.id_bytes).tolist()
+        self.parts.update(zip(words, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        for part in parts:
+            if part not in self.parts:
+                self.parts[part] = self.stored(self.tokenizer.encode(part, add_special_tokens=False).ids)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of every text.  Each different word is looked up once."""
+        words, counts = split_words(pa.array(texts, pa.string()))
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = {word: self._cut(word) for word in distinct if word not in self.words}
+        self._learn_parts([part for part in {part for parts in new.values() for part in parts}
+                           if part not in self.parts])
+        for word, parts in new.items():
+            self.words[word] = self.parts[parts[0]] if len(parts) == 1 else self.parts[parts[0]] + self.parts[parts[1]]
+        found = [self.words[word] for word in distinct]
+        size = np.array(list(map(len, found)), np.int64) // self.id_bytes
+        ids = np.frombuffer(b"".join(found), f"<u{self.id_bytes}")
+        # Lay each word's ids out where the word stands.
+        word = coded.indices.to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(size[word])])
+        shift = (np.cumsum(size) - size)[word] - ends[:-1]
+        data = ids[np.arange(ends[-1]) + np.repeat(shift, size[word])].tobytes()
+        edges = (ends[np.concatenate([[0], np.cumsum(counts)])] * self.id_bytes).tolist()
+        return [data[a:b] for a, b in zip(edges, edges[1:])]
 
     def trim(self) -> None:
-        self.words.trim()
-        self.parts.trim()
+        """Forget what there is too much of to keep."""
+        for known in (self.words, self.parts):
+            if len(known) > self.limit:
+                known.clear()
 
 
 @lru_cache(maxsize=2)
@@ -104,7 +166,7 @@ def encode_words(df: DataFrame, tokenizer_file: str, end_id: int, id_column: str
     def batch(rows: dict) -> dict:
         words = word_ids(tokenizer_file)
         end = words.stored([end_id])
-        ids = [words.encode(text or "") + end for text in rows["text"]]
+        ids = [found + end for found in words.encode(rows["text"])]
         words.trim()
         return {"id": rows["id"], "ids": ids, "id_bytes": [words.id_bytes] * len(ids)}
 

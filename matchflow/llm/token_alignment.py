@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.byte_bpe import SPLIT
+from matchflow.llm.id_files import BYTE_OF
 from matchflow.llm.memo import map_batches
 from matchflow.session import new_work_folder
 
@@ -60,13 +61,8 @@ class Aligner:
         import tiktoken
         from tokenizers import Tokenizer
 
-        # A byte-level entry writes each byte as one character: itself if it can be
-        # printed, else the next one from U+0100 on.
-        printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        byte = {chr(b): b for b in printed}
-        byte |= {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in set(printed))}
         entries = Tokenizer.from_file(byte_file).get_vocab(with_added_tokens=False)
-        ranks = {bytes(byte[c] for c in token): i for token, i in entries.items() if all(c in byte for c in token)}
+        ranks = {bytes(BYTE_OF[c] for c in token): i for token, i in entries.items() if all(c in BYTE_OF for c in token)}
         ranks = {token: i for token, i in ranks.items() if token != b"<|endoftext|>"}
         self.encode_a = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.a_size = {i: len(token) for token, i in ranks.items()}

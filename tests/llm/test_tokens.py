@@ -6,6 +6,8 @@ import random
 import numpy as np
 import pytest
 
+from tokenizers import Tokenizer
+
 from matchflow.llm import byte_bpe, id_files, token_counts
 from matchflow.session import new_work_folder
 
@@ -103,3 +105,12 @@ def test_empty_tables(table):
     none = table.limit(0)
     assert token_counts.count_tokens(none, PIECES, 10).count() == 0
     assert byte_bpe.encode(none, RANKS).count() == 0
+
+
+def test_word_ids_equal_the_tokenizer_for_letters_that_change_shape():
+    texts = ["H\u0331. x", "T\u0308 W\u030a! Y\u030a J\u030c", "\u0130. \u0130\u0307!", "\u0958. \u0958", "\u03a3. \u039f\u03a3!",
+             "it's 'S <|endoftext|> <|ENDOFTEXT|>. a<|startoftext|>b", "x\u0338= \u2260", "a\x1cb\x85c 12.5, 3rd", "", None]
+    tokenizer = Tokenizer.from_file(WORDS)
+    found = id_files.WordIds(WORDS).encode(texts)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == [
+        tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
