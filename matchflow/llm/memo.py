@@ -28,11 +28,11 @@ class Memo(dict):
             self.clear()
 
 
-def map_batches(df: DataFrame, fn: Callable[[dict[str, list]], dict], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, fn: Callable[[dict[str, list]], dict], schema: str, rows: int = 2000) -> DataFrame:
     """``mapInArrow`` with each batch as a dict of Python columns.
 
     ``fn`` returns the output columns in the order of ``schema``.  Batches are
-    cut to at most 2,000 rows so that long texts do not pile up.
+    cut to at most ``rows`` rows so that long texts do not pile up.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
@@ -41,8 +41,8 @@ def map_batches(df: DataFrame, fn: Callable[[dict[str, list]], dict], schema: st
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                part = whole.slice(start, 2000)
+            for start in range(0, whole.num_rows, rows):
+                part = whole.slice(start, rows)
                 out = fn(part.to_pydict())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(out[f.name], type=f.type) for f in arrow], schema=arrow)

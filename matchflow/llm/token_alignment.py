@@ -56,7 +56,7 @@ def joined(parts: list[Groups]) -> Groups:
 class Aligner:
     """Aligns a byte-level vocabulary file (a) with a SentencePiece model file (b)."""
 
-    def __init__(self, byte_file: str, piece_file: str, limit: int = 300_000):
+    def __init__(self, byte_file: str, piece_file: str, limit: int = 200_000):
         import sentencepiece
         import tiktoken
         from tokenizers import Tokenizer
@@ -238,7 +238,7 @@ def align(df: DataFrame, byte_file: str, piece_file: str, id_column: str = "doc_
     kind = df.schema[id_column].dataType.simpleString()
     texts = df.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     size = F.coalesce(F.length("text"), F.lit(0))
-    whole = map_batches(texts.filter(size <= chunk_chars), short, f"id {kind}, {COLUMNS}")
+    whole = map_batches(texts.filter(size <= chunk_chars), short, f"id {kind}, {COLUMNS}", rows=500)
 
     long = texts.filter(size > chunk_chars).select("id", F.xxhash64("text").alias("of"), "text")
     starts = F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk_chars))
@@ -247,7 +247,7 @@ def align(df: DataFrame, byte_file: str, piece_file: str, id_column: str = "doc_
               .dropDuplicates(["id", "of", "part"]))
     schema = (f"id {kind}, of bigint, part int, head string, split boolean, groups string, links binary, "
               "n_a bigint, n_b bigint, same boolean, tail string")
-    fragments = map_batches(chunks, chunk, schema)
+    fragments = map_batches(chunks, chunk, schema, rows=100)
     parts = -(-(texts.agg(F.max(size)).first()[0] or 0) // chunk_chars)
     while parts > 1:
         fragments = fragments.groupBy("id", "of", F.floor(F.col("part") / fan_in)).applyInPandas(join, schema)
