@@ -20,11 +20,24 @@ SEPARATOR = r"[|»›·•]"
 QUOTED = r"«[^«»]*»|»[^«»]*«|‹[^‹›]*›|›[^‹›]*‹"
 # Runs of signs where a text would have punctuation.
 SIGN_RUN = r"[#*$%&<>!]{2,}"
-SENTENCE_MARK = r"[.!?…。！？]"
-# Notices that say nothing about their page.
-NOTICE = (r"(?i)all rights reserved|licen[sc]ed under|released under the|terms (?:of use|and conditions)"
-          r"|privacy policy|(?:accept|use[sd]?) cookies|enable javascript|click here|subscribe to our"
-          r"|sign up for|share (?:this|on)|lorem ipsum")
+# Marks that end a sentence: Latin, Greek, Armenian, Hebrew, Arabic, Indic, Tibetan, Burmese,
+# Ethiopic, Khmer, Chinese and Japanese.
+SENTENCE_MARK = r"[.!?…;։׃؟۔।॥།။።፧។៕。．｡！？]"
+# Thai, Lao and Javanese are written without such marks.
+UNMARKED_SCRIPT = r"[\p{IsThai}\p{IsLao}\p{IsJavanese}]"
+# Notices that say nothing about their page: rights and licences, consent, and invitations to act,
+# in English, German, French and Spanish.
+NOTICES = (
+    r"^\W*(?:©|copyright\b|\(c\) *\d{4})", r"all rights reserved", r"alle rechte vorbehalten", r"tous droits réservés",
+    r"todos los derechos reservados", r"licen[sc]ed under", r"released under the", r"lizenziert unter", r"sous licence",
+    r"bajo (?:la )?licencia",
+    r"terms (?:of use|and conditions)", r"privacy policy", r"datenschutzerklärung", r"politique de confidentialité",
+    r"política de privacidad", r"(?:we|site|page|website) uses? cookies", r"accept (?:all |our )?cookies",
+    r"(?:verwende[nt]|nutz(?:t|en)) cookies", r"utilis(?:e|ons) des cookies", r"(?:usa|utiliza)(?:mos)? cookies",
+    r"enable javascript", r"javascript aktivieren", r"activer javascript", r"active javascript",
+    r"click here", r"hier klicken", r"cliquez ici", r"haga clic aquí",
+    r"subscribe to our", r"sign up for (?:our|free|the newsletter)", r"newsletter abonnieren", r"abonnez-vous",
+    r"suscr[ií]bete", r"share (?:this (?:page|post|article|story)|on \w+ *$)", r"lorem ipsum")
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -42,6 +55,7 @@ class QualityLimits:
     chars_per_sign_run: int = 20       # more sign runs than one in so many characters fail a line
     longest_without_mark: int = 300    # characters of a line without any sentence mark
     longest_notice: int = 200          # a longer line that holds a notice's words is kept
+    notices: tuple[str, ...] = NOTICES  # patterns of their words, in any case
 
 
 def _line_fails(line: Column, limits: QualityLimits) -> Column:
@@ -49,8 +63,9 @@ def _line_fails(line: Column, limits: QualityLimits) -> Column:
     separators = F.regexp_count(line, F.lit(SEPARATOR)) - F.regexp_count(line, F.lit(QUOTED))
     return ((line.rlike(MENU) & (separators >= 3) & (separators * limits.chars_per_separator > size))
             | (F.regexp_count(line, F.lit(SIGN_RUN)) * limits.chars_per_sign_run > size)
-            | ((size > limits.longest_without_mark) & ~line.rlike(SENTENCE_MARK))
-            | ((size <= limits.longest_notice) & line.rlike(NOTICE)))
+            | ((size > limits.longest_without_mark) & ~line.rlike(SENTENCE_MARK)
+               & ~line.rlike(UNMARKED_SCRIPT))
+            | ((size <= limits.longest_notice) & line.rlike("(?iu)" + "|".join(limits.notices))))
 
 
 def _covered(starts: Column) -> Column:
