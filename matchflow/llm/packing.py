@@ -2,15 +2,16 @@
 
 Texts longer than the longest permitted length are cut into pieces of it.  The
 pieces, longest first, each go into the open bin they fill best.  If none has
-room, a bin of the size with the least cost per token opens, where cost grows
-with the square of the length (attention) beside a fixed part for every bin.  At
-the end each bin shrinks to the smallest permitted length that holds its
-contents.
+room, a new bin opens.  Its length is the one that the pieces still to be packed can fill at
+the least cost per token, where cost grows with the square of the length
+(attention) beside a fixed part for every bin.  At the end each bin shrinks to the
+smallest permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Sequence
 
 import pandas as pd
@@ -27,20 +28,39 @@ def bin_cost(length: int, fixed: float = 256.0, quadratic: float = 1 / 16_384) -
     return fixed + length + quadratic * length * length
 
 
+def _filled(length: int, size: int, left: Counter, sizes: list[int]) -> int:
+    """Tokens in a bin of ``length`` that holds a piece of ``size`` and then, again and again, the
+    largest piece that fits among those ``left``; ``sizes`` are their different sizes, sorted."""
+    free, end = length - size, len(sizes)
+    while free and (end := bisect_right(sizes, free, 0, end)):
+        largest = sizes[end - 1]
+        free -= largest * min(left[largest], free // largest)
+        end -= 1
+    return length - free
+
+
 def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[int], list[int]]:
     """``(bin of each size, length of each bin)``; ``sizes`` lie between 1 and the longest length."""
     lengths = sorted(lengths)
     where, room, used = [0] * len(sizes), [], []  # room: sorted (free tokens, bin)
-    opened = []
+    left = Counter(sizes)
+    different = sorted(left)
+
+    def cost_per_token(length: int, size: int) -> float:
+        filled = _filled(length, size, left, different)
+        return bin_cost(lengths[bisect_left(lengths, filled)]) / filled
+
     for k in sorted(range(len(sizes)), key=lambda k: (-sizes[k], k)):
         size = sizes[k]
+        left[size] -= 1
+        if not left[size]:
+            different.pop()  # the largest one
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, target = room.pop(at)
         else:
-            free = min((n for n in lengths if n >= size), key=lambda n: (bin_cost(n) / n, n))
-            target = len(opened)
-            opened.append(free)
+            free = min((n for n in lengths if n >= size), key=lambda n: (cost_per_token(n, size), n))
+            target = len(used)
             used.append(0)
         where[k] = target
         used[target] += size
