@@ -13,24 +13,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.components import keep
+from matchflow.llm.skew import frequent_from, join_by_use
 
 # Sketches of 2**12 registers err by about 1.6 %; three times that is too close to call.
 SKETCH_BITS = 12
 MARGIN = 0.05
 
 
-def spread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
-    """The ``line`` values of ``lines`` (columns ``line`` and ``site``) that stand on
-    at least ``least_sites`` different sites."""
+def spread_lines(lines: DataFrame, least_sites: int, frequent: int) -> DataFrame:
+    """``(line, uses)`` for the ``line`` values of ``lines`` (columns ``line`` and ``site``) that
+    stand on at least ``least_sites`` different sites; ``uses`` counts their rows.  Lines
+    with ``frequent`` rows or more are not gathered in one task."""
     close = max(1.0, MARGIN * least_sites)
-    spread = (lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"))
-              .select("line", F.hll_sketch_estimate("sites").alias("sites"))
+    spread = (lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"),
+                                        F.count("*").alias("uses"))
+              .select("line", "uses", F.hll_sketch_estimate("sites").alias("sites"))
               .filter(F.col("sites") >= least_sites - close))
     near = spread.filter(F.col("sites") <= least_sites + close)
-    exact = (lines.join(near.select("line"), "line", "left_semi")
-             .groupBy("line").agg(F.count_distinct("site").alias("sites"))
+    exact = (join_by_use(lines, near.select("line", "uses"), ["line"], "uses", frequent)
+             .groupBy("line", "uses").agg(F.count_distinct("site").alias("sites"))
              .filter(F.col("sites") >= least_sites))
-    return spread.filter(F.col("sites") > least_sites + close).unionByName(exact).select("line")
+    return spread.filter(F.col("sites") > least_sites + close).unionByName(exact).select("line", "uses")
 
 
 def drop_spread_lines(df: DataFrame, least_sites: int = 5, id_column: str = "doc_id",
@@ -49,8 +52,9 @@ def drop_spread_lines(df: DataFrame, least_sites: int = 5, id_column: str = "doc
     lines = (df.select(F.col(id_column).alias("id"), F.col(site_column).cast("string").alias("site"),
                        F.explode(F.array_distinct(split)).alias("text_line"))
              .filter(F.trim("text_line") != "").select("id", "site", line.alias("line")))
-    shared = spread_lines(lines.select("line", "site"), least_sites)
-    marked = keep(lines.join(shared, "line").groupBy("id")
+    frequent = frequent_from(lines.count())
+    shared = keep(spread_lines(lines.select("line", "site"), least_sites, frequent))
+    marked = keep(join_by_use(lines.select("id", "line"), shared, ["line"], "uses", frequent).groupBy("id")
                   .agg(F.collect_set("line").alias("shared_lines")))
 
     def without(text: Column, lines: str) -> Column:
