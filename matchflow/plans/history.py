@@ -13,9 +13,9 @@ from matchflow.operators import prepare as prep
 from matchflow.operators.standings import form_before, standings
 from matchflow.plans.reports import JobReport, observed, timed
 from matchflow.schemas import MATCH_COLUMNS
-from matchflow.session import new_work_folder
 from matchflow.sources import tables
 from matchflow.sources.csv import read_csv_records
+from matchflow.sources.results import next_version
 
 # First day of the current season; matches from this day on form the holdout.
 HOLDOUT_FROM = "2025-08-01"
@@ -83,7 +83,7 @@ def prepare_history(spark: SparkSession, folder: str) -> DataFrame:
     or dotted days; rows without a date, team or score are dropped.  Returns
     the stored table.
     """
-    out = new_work_folder(spark, "prepared")
+    out = next_version(spark, "prepare_history", folder)
     run_prepare(tables.match_history(spark, folder), out, job="prepare_history")
     return spark.read.parquet(out)
 
@@ -97,7 +97,7 @@ def typed_history(spark: SparkSession, folder: str) -> DataFrame:
 def history_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine table of the raw rows preparation drops, unchanged."""
     raw = tables.match_history(spark, folder)
-    out = new_work_folder(spark, "history-rejects")
+    out = next_version(spark, "history_rejects", folder)
     run_quarantine(prep.rejects(raw).select(*raw.columns), out, job="history_rejects")
     return spark.read.parquet(out)
 

@@ -8,8 +8,8 @@ from matchflow.operators import extract as ex
 from matchflow.operators import messages as msg
 from matchflow.operators.merge import club_names, main_spellings, merge_results
 from matchflow.plans.history import prepared_history
-from matchflow.session import new_work_folder
 from matchflow.sources import tables
+from matchflow.sources.results import next_version
 from matchflow.sources.topic import stored_topic
 
 
@@ -25,7 +25,7 @@ def build_match_store(spark: SparkSession, folder: str) -> DataFrame:
     store = merge_results(history=prepared_history(spark, folder),
                           page=ex.extract(tables.result_pages(spark, folder)),
                           message=msg.to_prepared(_decoded(spark, folder)))
-    out = new_work_folder(spark, "match-store")
+    out = next_version(spark, "build_match_store", folder)
     store.write.parquet(out)
     return spark.read.parquet(out)
 

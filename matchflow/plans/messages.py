@@ -11,6 +11,7 @@ from matchflow.plans.history import run_quarantine
 from matchflow.plans.reports import JobReport, timed
 from matchflow.session import new_work_folder
 from matchflow.sources import tables
+from matchflow.sources.results import next_version
 from matchflow.sources.topic import Topic, stored_topic
 
 
@@ -48,7 +49,7 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
 def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine table of messages without a readable event time."""
     records = stored_topic(folder, tables.MATCH_MESSAGES).read(spark)
-    out = new_work_folder(spark, "undecodable")
+    out = next_version(spark, "undecodable_messages", folder)
     run_quarantine(msg.undecodable(records), out, job="undecodable_messages")
     return spark.read.parquet(out)
 
@@ -58,7 +59,7 @@ def messages_to_prepared(spark: SparkSession, folder: str) -> DataFrame:
     records = stored_topic(folder, tables.MATCH_MESSAGES).read(spark)
     prepared = msg.to_prepared(msg.decode(records, keep=["partition", "offset"]),
                                keep=["partition", "offset"])
-    out = new_work_folder(spark, "prepared-messages")
+    out = next_version(spark, "messages_to_prepared", folder)
     prepared.select("partition", "offset", "season", "date", "home_team", "away_team",
                     "home_goals", "away_goals", "total_goals", "goal_difference", "result",
                     "match_year").write.mode("overwrite").parquet(out)

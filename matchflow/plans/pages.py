@@ -16,6 +16,7 @@ from matchflow.plans.streams import StreamRun, TEN_MINUTES, appended_windows, ru
 from matchflow.session import new_work_folder, work_root
 from matchflow.sources import tables
 from matchflow.sources.csv import write_match_csv
+from matchflow.sources.results import next_version
 from matchflow.sources.topic import Topic
 
 BLOCK_COLUMNS = ["page_id", "position", "status", "home_name", "home_goals", "away_name", "away_goals"]
@@ -53,16 +54,15 @@ def block_match_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_page_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Extraction job: played matches of the stored pages, also written as CSV."""
-    base = new_work_folder(spark, "extracted")
-    run_extract(tables.result_pages(spark, folder), f"{base}/matches", f"{base}/matches_csv")
-    return spark.read.parquet(f"{base}/matches")
+    table = next_version(spark, "extract_page_matches", folder)
+    run_extract(tables.result_pages(spark, folder), table, next_version(spark, "extract_page_matches_csv", folder))
+    return spark.read.parquet(table)
 
 
 def latest_page_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh job: the played matches of only the latest usable fetch of each page.
 
-    Every run stores its matches in a new folder and then points the view
-    ``latest_page_matches`` at it, so readers go from the old results to the new at once.
+    Each run replaces the result of the one before for every reader of ``current_result``.
     """
     work_root(spark)
     page = ["url", "page_id", "season", "season_start"]
@@ -70,9 +70,8 @@ def latest_page_matches(spark: SparkSession, folder: str) -> DataFrame:
     paged = ex.with_blocks(tables.result_pages(spark, folder), keep=[*page, "fetched_at"]).checkpoint()
     matches = ex.played_matches(ex.explode_blocks(ex.current_pages(paged), keep=page),
                                 keep=["url", "page_id", "position"])
-    out = new_work_folder(spark, "latest-page-matches")
+    out = next_version(spark, "latest_page_matches", folder)
     matches.write.parquet(out)
-    spark.sql(f"CREATE OR REPLACE VIEW latest_page_matches AS SELECT * FROM parquet.`{out}`")
     return spark.read.parquet(out)
 
 
@@ -85,7 +84,7 @@ def page_extract_counts(spark: SparkSession, folder: str) -> DataFrame:
 def pages_to_prepared(spark: SparkSession, folder: str) -> DataFrame:
     """Extracted matches prepared like the history and stored as Parquet."""
     prepared = enrich(ex.extract(tables.result_pages(spark, folder)))
-    out = new_work_folder(spark, "pages-prepared")
+    out = next_version(spark, "pages_to_prepared", folder)
     prepared.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

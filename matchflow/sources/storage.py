@@ -26,6 +26,15 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(found)) if files.exists(found) else []
 
 
+def latest_whole(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The last by name of the tables in ``folder`` whose names begin with ``prefix`` and whose
+    write has been committed."""
+    for name in reversed(names(spark, folder)):
+        if name.startswith(prefix) and exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
 def delete(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the calling job has written itself."""
     files, found = _open(spark, folder)

@@ -121,11 +121,8 @@ def read_snapshot(spark: SparkSession, output: str, schema: StructType | str) ->
     A snapshot counts once its write has been committed, so neither a running
     trigger nor one that broke off is ever seen.
     """
-    whole = [name for name in storage.names(spark, output)
-             if name.startswith(SNAPSHOT) and storage.exists(spark, f"{output}/{name}/_SUCCESS")]
-    if not whole:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{output}/{whole[-1]}")
+    latest = storage.latest_whole(spark, output, SNAPSHOT)
+    return spark.read.schema(schema).parquet(latest) if latest else spark.createDataFrame([], schema)
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:

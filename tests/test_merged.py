@@ -8,6 +8,7 @@ from matchflow.plans.merged import build_match_store, club_directory
 from matchflow.plans.messages import messages_to_prepared
 from matchflow.plans.oracle import reference_sql
 from matchflow.plans.pages import extract_page_matches, latest_page_matches
+from matchflow.sources.results import current_result
 from tests.conftest import assert_same
 
 
@@ -63,4 +64,4 @@ def test_latest_pages_replace_earlier_fetches(spark, sf0001):
     columns = [c for c in latest.columns if c != "url"]
     want = [tuple(r) for r in every.select(*columns).collect() if r.page_id in pages]
     assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in latest.select(*columns).collect())
-    assert spark.table("latest_page_matches").count() == len(want)
+    assert current_result(spark, "latest_page_matches", sf0001).count() == len(want)
