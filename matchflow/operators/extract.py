@@ -1,7 +1,7 @@
 """Played matches from stored results pages.
 
 The only Python in the job is the HTML pass (``parse_blocks``): an
-Arrow-batched pandas UDF that turns each page into an array of its blocks'
+Arrow UDF that turns each page into an array of its blocks'
 five raw field texts.  Everything after it is native: the array keeps one
 row per page, so per-page counts are a projection with no shuffle, and the
 date and score checks are Column expressions shared by the row-level
@@ -29,7 +29,7 @@ DIGITS = r"^[0-9]+$"
 
 
 # Each page's match blocks, in document order (an empty array for no page).
-parse_blocks = F.pandas_udf(html_blocks.parse_page_series, ArrayType(BLOCK))
+parse_blocks = F.arrow_udf(html_blocks.parse_pages, ArrayType(BLOCK))
 
 
 def with_blocks(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -2,12 +2,14 @@
 render-and-extract round trip, and consistency of the page jobs."""
 
 import html
+import tracemalloc
 from datetime import date
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from matchflow.functions.html_blocks import page_blocks
+from matchflow.functions.html_blocks import page_blocks, parse_pages
 from matchflow.operators import extract as ex
 from matchflow.plans import pages
 from matchflow.schemas import RESULT_PAGE
@@ -133,3 +135,18 @@ def test_pages_to_team_goals_matches_a_direct_aggregate(spark, sf001):
     assert len(got) == len(expected)
     assert sorted(zip(got.start.dt.tz_localize(None) if got.start.dt.tz else got.start, got.team, got.total_goals)) == \
         sorted(zip(expected.start, expected.home_team, expected.home_goals))
+
+
+def test_parsing_memory_does_not_grow_with_the_batch():
+    # Made-up pages of 20 blocks each, with a missing page among them.
+    one = '<a class="game_link"><div class="status">1.9, 15:00</div><div class="ht"><div class="name">A</div></div></a>'
+    peaks = []
+    for pages in (100, 1500):
+        batch = pa.array([None, *[one * 20] * pages])
+        tracemalloc.start()
+        found = parse_pages(batch)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert found[0].as_py() == [] and found[pages].as_py() == page_blocks(one * 20)
+        assert len(found) == pages + 1
+    assert peaks[1] < 2 * peaks[0]
