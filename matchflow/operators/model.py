@@ -3,9 +3,8 @@
 Home and away names are indexed separately (most frequent first, ties by
 name; unseen or NULL names share the extra index ``n``), packed into a
 two-feature vector whose features are both categorical, and fed to a
-three-class random forest.  Everything is MLlib: fitting runs as Spark jobs,
-scoring is a native projection with the fitted indexes and trees shipped to
-the executors inside the plan.
+three-class random forest, all as one MLlib pipeline.  The forest is
+:class:`matchflow.operators.forest.CategoryForest`, since names grow with the history.
 """
 
 from __future__ import annotations
@@ -13,13 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.outcomes import label_decode, label_encode, match_result
+from matchflow.operators.forest import CategoryForest
 from matchflow.operators.partitioning import dense_index
 
 TEAMS = ["home_team", "away_team"]
@@ -29,7 +27,8 @@ FEATURES = "features"
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Settings of the outcome forest.
+    """Settings of the outcome forest, which splits by Gini impurity and draws a bootstrap
+    sample as large as the training rows for each tree.
 
     ``min_bins`` is raised to one more than the number of known names of the
     larger side, so every name (and the shared unseen index) gets its own bin.
@@ -38,19 +37,11 @@ class ForestSettings:
     num_trees: int = 100
     max_depth: int = 5
     min_bins: int = 50
-    impurity: str = "gini"
-    subsampling_rate: float = 1.0
-    feature_subset: str = "auto"
     seed: int = 42
     # The forest samples rows by partition, so their number follows from the rows and
     # not from the cluster.
     rows_per_partition: int = 25_000
     least_partitions: int = 8
-    # Execution only; they do not change the fitted trees.  Caching each
-    # row's node id saves re-walking the trees on every level, and a larger
-    # aggregation buffer lets one pass split more nodes.
-    cache_node_ids: bool = True
-    max_memory_mb: int = 512
 
 
 def labelled(matches: DataFrame) -> DataFrame:
@@ -99,12 +90,8 @@ def fit_outcome_model(training: DataFrame, settings: ForestSettings = ForestSett
             .repartition(partitions, "deal").sortWithinPartitions("deal", *TEAMS, "label")
             .select(*TEAMS, "label").persist())
     indexes = fit_team_indexes(rows)
-    forest = RandomForestClassifier(
-        labelCol="label", featuresCol=FEATURES, numTrees=settings.num_trees,
-        maxDepth=settings.max_depth, maxBins=max_bins(indexes, settings),
-        impurity=settings.impurity, bootstrap=True, subsamplingRate=settings.subsampling_rate,
-        featureSubsetStrategy=settings.feature_subset, seed=settings.seed,
-        cacheNodeIds=settings.cache_node_ids, maxMemoryInMB=settings.max_memory_mb)
+    forest = CategoryForest(featuresCol=FEATURES, labelCol="label", numTrees=settings.num_trees,
+                            maxDepth=settings.max_depth, maxBins=max_bins(indexes, settings), seed=settings.seed)
     assembler = VectorAssembler(inputCols=INDEXES, outputCol=FEATURES)
     try:
         return Pipeline(stages=[indexes, assembler, forest]).fit(rows)
@@ -113,7 +100,7 @@ def fit_outcome_model(training: DataFrame, settings: ForestSettings = ForestSett
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``rawPrediction``, ``probability`` and ``prediction`` (plus the features)."""
+    """Add ``probability`` and ``prediction`` (plus the features)."""
     return model.transform(rows)
 
 
@@ -125,7 +112,7 @@ def holdout_predictions(model: PipelineModel, holdout: DataFrame) -> DataFrame:
 def class_probabilities(model: PipelineModel, holdout: DataFrame) -> DataFrame:
     """Holdout rows with the probabilities of classes 0, 1, 2 and the predicted class."""
     return score(model, labelled(holdout)).select(
-        *TEAMS, "label", vector_to_array("probability").alias("probability"), "prediction")
+        *TEAMS, "label", "probability", "prediction")
 
 
 def accuracy_summary(predictions: DataFrame) -> DataFrame:
