@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(html_blocks)
 
 BLOCK = StructType([StructField(name, StringType()) for name in FIELDS])
 DIGITS = r"^[0-9]+$"
+# Pages are far larger than common rows, and an Arrow batch can hold all pages of a task.
+PAGES_A_TASK = 500
 
 
 # Each page's match blocks, in document order (an empty array for no page).
@@ -35,7 +37,10 @@ parse_blocks = F.arrow_udf(html_blocks.parse_pages, ArrayType(BLOCK))
 def with_blocks(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per page: ``keep`` columns plus ``blocks``, the parsed block array."""
     keep = keep or ["page_id", "season", "season_start"]
-    return spread(pages.select(*keep, "html")).select(*keep, parse_blocks("html").alias("blocks"))
+    tasks = None
+    if not pages.isStreaming:
+        tasks = max(pages.sparkSession.sparkContext.defaultParallelism, -(-pages.count() // PAGES_A_TASK))
+    return spread(pages.select(*keep, "html"), tasks).select(*keep, parse_blocks("html").alias("blocks"))
 
 
 def explode_blocks(paged: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -150,3 +150,10 @@ def test_parsing_memory_does_not_grow_with_the_batch():
         assert found[0].as_py() == [] and found[pages].as_py() == page_blocks(one * 20)
         assert len(found) == pages + 1
     assert peaks[1] < 2 * peaks[0]
+
+
+def test_no_task_parses_very_many_pages(spark):
+    # Made-up pages, all in one partition.
+    stored = spark.range(0, 40_000, 1, 1).select(F.col("id").alias("page_id"), F.lit(page(block())).alias("html"))
+    tasks = ex.with_blocks(stored, keep=["page_id"]).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert tasks.sum() == 40_000 and tasks.max() <= 2 * ex.PAGES_A_TASK
