@@ -14,18 +14,21 @@ import numpy as np
 import pyarrow as pa
 
 SPLITS = "tree int, node int, side int, go_right binary, low array<double>, high array<double>"
-COUNTS = "tree int, node int, side int, first int, counts binary"
-# Poisson draws with mean 1 for every 16-bit number.
-_CHANCES = np.cumsum(np.exp(-1.0) / np.cumprod([1.0, *range(1, 9)]))
-POISSON = np.searchsorted(_CHANCES, (np.arange(65_536) + 0.5) / 65_536).astype(np.uint8)
+COUNTS = "tree int, node int, side int, first int, width int, counts binary"
+# At most so many equal rows are drawn together.
+MOST_ALIKE = 8
+# Poisson draws for every 16-bit number, with each mean from 0 to MOST_ALIKE.
+_CHANCES = [np.cumsum(np.exp(-float(mean)) * np.cumprod([1.0, *(mean / np.arange(1, 40))])) for mean in range(MOST_ALIKE + 1)]
+POISSON = np.array([np.searchsorted(chances, (np.arange(65_536) + 0.5) / 65_536) for chances in _CHANCES], np.uint8)
 
 
-def bootstrap(picks: np.ndarray, tree: int) -> np.ndarray:
-    """How often each row stands in the tree's bootstrap sample; ``picks`` holds a hash of each row."""
+def bootstrap(picks: np.ndarray, tree: int, alike: np.ndarray | int = 1) -> np.ndarray:
+    """How often each row stands in the tree's bootstrap sample; ``picks`` holds a hash of each
+    row, ``alike`` how many equal rows it stands for."""
     mixed = (picks ^ np.uint64((tree + 1) * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0x94D049BB133111EB)
-    return POISSON[mixed >> np.uint64(48)]
+    return POISSON[alike, mixed >> np.uint64(48)]
 
 
 def reached(directions: np.ndarray, depth: int) -> np.ndarray:
@@ -40,22 +43,24 @@ def node_counts(rows: pa.Table, known: np.ndarray, depth: int, classes: int) ->
     """Bootstrap rows of every node at ``depth`` by category and label, in batches of one tree.
 
     ``rows`` has ``side`` (the feature counted), ``own`` and ``other`` (the categories of
-    this feature and the other one), ``label`` and ``pick``.
+    this feature and the other one), ``label``, ``pick`` and ``alike``.
     """
     sides = rows["side"].to_numpy()
     for side in np.unique(sides).tolist():
         at = sides == side
-        own, other, label, picks = (rows[c].to_numpy()[at] for c in ("own", "other", "label", "pick"))
+        own, other, label, picks, alike = (rows[c].to_numpy()[at] for c in ("own", "other", "label", "pick", "alike"))
         first, picks = int(own.min()), picks.view(np.uint64)
         width, nodes = int(own.max()) - first + 1, 2 ** depth
         cell = (own.astype(np.int64) - first) * classes + label
         for tree in range(known.shape[1]):
             node = reached(known[side, tree][own] | known[1 - side, tree][other], depth) - nodes
-            counts = np.bincount(node * (width * classes) + cell, bootstrap(picks, tree), nodes * width * classes)
-            counts = counts.astype("<i4").reshape(nodes, -1)
+            counts = np.bincount(node * (width * classes) + cell, bootstrap(picks, tree, alike), nodes * width * classes)
+            # Most clubs have few rows in a node, so one byte a count is often enough.
+            size = next(size for size in (1, 2, 4) if counts.max() < 256 ** size)
+            counts = counts.astype(f"<u{size}").reshape(nodes, -1)
             some = np.flatnonzero(counts.any(axis=1))
             columns = {"tree": np.full(len(some), tree), "node": some + nodes, "side": np.full(len(some), side),
-                       "first": np.full(len(some), first)}
+                       "first": np.full(len(some), first), "width": np.full(len(some), width)}
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c, pa.int32()) for c in columns.values()), pa.array([counts[k].tobytes() for k in some], pa.binary())],
                 [*columns, "counts"])
@@ -88,11 +93,11 @@ def split_nodes(batches: Iterable[pa.RecordBatch], bins: int, classes: int) -> p
     helps, all categories go left."""
     nodes: dict[tuple[int, int], np.ndarray] = {}
     for batch in batches:
-        for tree, node, side, first, counts in zip(*(column.to_pylist() for column in batch.columns)):
+        for tree, node, side, first, width, counts in zip(*(column.to_pylist() for column in batch.columns)):
             if (tree, node) not in nodes:
                 nodes[tree, node] = np.zeros((2, bins, classes))
-            part = np.frombuffer(counts, "<i4").reshape(-1, classes)
-            nodes[tree, node][side, first:first + len(part)] += part
+            part = np.frombuffer(counts, f"<u{len(counts) // (width * classes)}").reshape(width, classes)
+            nodes[tree, node][side, first:first + width] += part
     rows = []
     for (tree, node), sides in nodes.items():
         side, (purity, go_right, low, high) = max(enumerate(map(best_split, sides)), key=lambda split: split[1][0])

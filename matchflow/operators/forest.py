@@ -25,7 +25,9 @@ from matchflow.functions import trees
 # The tree functions travel with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(trees)
 
-ROWS_A_TASK = 100_000
+ROWS_A_TASK = 50_000
+# Label counts by node and category that a task holds to split its nodes.
+COUNTS_A_TASK = 2 ** 22
 BINS_A_ROW = 4096
 
 
@@ -44,10 +46,21 @@ class _ForestParams(Params):
                          numClasses=3, seed=42)
 
 
+def alike(rows: DataFrame, seed: int) -> DataFrame:
+    """Equal rows of ``a``, ``b`` and ``label`` as one with their number ``alike`` and a hash
+    ``pick``.  More than ``trees.MOST_ALIKE`` become several, so that a frequent pairing can be
+    spread over tasks."""
+    most, pairing = trees.MOST_ALIKE, ("a", "b", "label")
+    return (rows.repartition(rows.rdd.getNumPartitions(), *pairing).groupBy(*pairing).agg(F.count(F.lit(1)).alias("n"))
+            .select(*pairing, "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(most))).alias("start"))
+            .select(*pairing, F.least(F.col("n") - F.col("start"), F.lit(most)).cast("int").alias("alike"),
+                    F.xxhash64(*pairing, "start", F.lit(seed)).alias("pick")))
+
+
 class CategoryForest(Estimator, _ForestParams):
     """Random forest with Gini impurity, bootstrap samples as large as the input, and both
-    features tried at every node.  The fitted trees depend on the order of the rows within
-    their partitions, but not on the number of tasks."""
+    features tried at every node.  Equal rows are counted and drawn together, since clubs meet season
+    after season.  The fitted trees depend neither on the order of the rows nor on the number of tasks."""
 
     @keyword_only
     def __init__(self, *, featuresCol: str = "features", labelCol: str = "label", numTrees: int = 100,
@@ -63,11 +76,11 @@ class CategoryForest(Estimator, _ForestParams):
         category = vector_to_array(self.getOrDefault("featuresCol"))
         rows = dataset.select(
             category[0].cast("int").alias("a"), category[1].cast("int").alias("b"),
-            F.col(self.getOrDefault("labelCol")).cast("int").alias("label"),
-            F.xxhash64(F.monotonically_increasing_id(), F.lit(self.getOrDefault("seed"))).alias("pick"))
-        tasks = max(context.defaultParallelism, 2 * dataset.count() // ROWS_A_TASK)
+            F.col(self.getOrDefault("labelCol")).cast("int").alias("label"))
+        distinct = alike(rows, self.getOrDefault("seed")).persist()
+        tasks = max(context.defaultParallelism, 2 * distinct.count() // ROWS_A_TASK)
         # Each row once for either feature.  A frequent category is spread over several tasks.
-        sides = (rows.select("label", "pick", F.inline(F.array(
+        sides = (distinct.select("label", "pick", "alike", F.inline(F.array(
             F.struct(F.lit(0).alias("side"), F.col("a").alias("own"), F.col("b").alias("other")),
             F.struct(F.lit(1).alias("side"), F.col("b").alias("own"), F.col("a").alias("other")))))
             .repartitionByRange(tasks, "side", "own", "other", "pick").persist())
@@ -85,7 +98,8 @@ class CategoryForest(Estimator, _ForestParams):
                 def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield trees.split_nodes(batches, bins, classes)
 
-                found = (sides.mapInArrow(counted, trees.COUNTS).repartition(tasks, "tree", "node")
+                splitting = max(context.defaultParallelism, 2 ** level * count * 2 * bins * classes // COUNTS_A_TASK)
+                found = (sides.mapInArrow(counted, trees.COUNTS).repartition(splitting, "tree", "node")
                          .mapInArrow(split, trees.SPLITS).collect())
                 shared.unpersist()
                 for row in found:
@@ -96,6 +110,7 @@ class CategoryForest(Estimator, _ForestParams):
                         leaves[row.tree, leaf:leaf + 2] = [np.array(n) / sum(n) for n in (row.low, row.high)]
         finally:
             sides.unpersist()
+            distinct.unpersist()
         return self._copyValues(CategoryForestModel(known, leaves))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchflow.functions import trees
+from matchflow.operators import forest
 from matchflow.operators import model as om
 
 
@@ -36,6 +37,20 @@ def test_bootstrap_samples_are_as_large_as_the_rows_and_differ_between_trees():
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
+def test_equal_rows_are_drawn_together_as_often_as_apart():
+    picks = np.random.default_rng(6).integers(0, 2 ** 63, 100_000).astype(np.uint64)
+    for number in (1, 3, trees.MOST_ALIKE):
+        drawn = trees.bootstrap(picks, 0, np.full(len(picks), number)).astype(float)
+        assert drawn.mean() == pytest.approx(number, rel=0.02) and drawn.var() == pytest.approx(number, rel=0.03)
+
+
+def test_a_pairing_that_meets_often_takes_few_rows(spark):
+    rows = spark.range(4000).selectExpr("1 as a", "2 as b", "int(id % 10 = 0) as label")
+    found = forest.alike(rows, seed=1).toPandas()
+    assert found.groupby("label")["alike"].sum().to_dict() == {0: 3600, 1: 400}
+    assert len(found) == 4000 / trees.MOST_ALIKE and found["pick"].is_unique
+
+
 def test_thousands_of_clubs_take_a_few_bytes_a_tree(spark, tmp_path):
     # Made-up league: clubs with an even number win at home, the others lose.
     rows = spark.range(12_000).select(
