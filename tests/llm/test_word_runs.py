@@ -138,3 +138,11 @@ def test_joining_fragments_is_associative():
             left, right = a.then(b, aligner).then(c, aligner), a.then(b.then(c, aligner), aligner)
             assert left == right
             assert left.whole(aligner) == aligner.groups(" " + text)
+
+
+def test_long_texts_are_aligned_by_one_python_step_at_a_time(spark, capsys):
+    df = spark.createDataFrame([(1, "Some words. " * 20), (2, "short")], "doc_id int, text string")
+    token_alignment.align(df, BYTES, PIECES, chunk_chars=40).explain()
+    plan = capsys.readouterr().out
+    # Short texts and chunks; the join of a text's chunks also finishes it.
+    assert (plan.count("MapInArrow"), plan.count("FlatMapGroupsInPandas")) == (2, 1)
