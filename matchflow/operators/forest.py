@@ -17,7 +17,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions import trees
@@ -39,6 +39,7 @@ class _ForestParams(Params):
     maxBins = Param(Params._dummy(), "maxBins", "number of categories of either feature", TypeConverters.toInt)
     numClasses = Param(Params._dummy(), "numClasses", "number of classes", TypeConverters.toInt)
     seed = Param(Params._dummy(), "seed", "seed of the bootstrap samples", TypeConverters.toInt)
+    weightCol = Param(Params._dummy(), "weightCol", "how many equal rows a row stands for, if not one", TypeConverters.toString)
 
     def __init__(self):
         super().__init__()
@@ -46,12 +47,12 @@ class _ForestParams(Params):
                          numClasses=3, seed=42)
 
 
-def alike(rows: DataFrame, seed: int) -> DataFrame:
+def alike(rows: DataFrame, seed: int, number: Column | None = None) -> DataFrame:
     """Equal rows of ``a``, ``b`` and ``label`` as one with their number ``alike`` and a hash
     ``pick``.  More than ``trees.MOST_ALIKE`` become several, so that a frequent pairing can be
-    spread over tasks."""
+    spread over tasks.  A row stands for ``number`` equal ones, if given."""
     most, pairing = trees.MOST_ALIKE, ("a", "b", "label")
-    return (rows.repartition(rows.rdd.getNumPartitions(), *pairing).groupBy(*pairing).agg(F.count(F.lit(1)).alias("n"))
+    return (rows.groupBy(*pairing).agg(F.sum(F.lit(1) if number is None else number).alias("n"))
             .select(*pairing, "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(most))).alias("start"))
             .select(*pairing, F.least(F.col("n") - F.col("start"), F.lit(most)).cast("int").alias("alike"),
                     F.xxhash64(*pairing, "start", F.lit(seed)).alias("pick")))
@@ -64,7 +65,8 @@ class CategoryForest(Estimator, _ForestParams):
 
     @keyword_only
     def __init__(self, *, featuresCol: str = "features", labelCol: str = "label", numTrees: int = 100,
-                 maxDepth: int = 5, maxBins: int = 50, numClasses: int = 3, seed: int = 42):
+                 maxDepth: int = 5, maxBins: int = 50, numClasses: int = 3, seed: int = 42,
+                 weightCol: str | None = None):
         super().__init__()
         self._set(**self._input_kwargs)
         if not 1 <= maxDepth <= 5:
@@ -74,10 +76,12 @@ class CategoryForest(Estimator, _ForestParams):
         depth, bins, classes = (self.getOrDefault(p) for p in ("maxDepth", "maxBins", "numClasses"))
         count, context = self.getOrDefault("numTrees"), dataset.sparkSession.sparkContext
         category = vector_to_array(self.getOrDefault("featuresCol"))
+        number = F.col(self.getOrDefault("weightCol")) if self.isSet("weightCol") else F.lit(1)
         rows = dataset.select(
+            number.cast("long").alias("number"),
             category[0].cast("int").alias("a"), category[1].cast("int").alias("b"),
             F.col(self.getOrDefault("labelCol")).cast("int").alias("label"))
-        distinct = alike(rows, self.getOrDefault("seed")).persist()
+        distinct = alike(rows, self.getOrDefault("seed"), F.col("number")).persist()
         tasks = max(context.defaultParallelism, 2 * distinct.count() // ROWS_A_TASK)
         # Each row once for either feature.  A frequent category is spread over several tasks.
         sides = (distinct.select("label", "pick", "alike", F.inline(F.array(

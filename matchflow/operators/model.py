@@ -76,24 +76,24 @@ def max_bins(indexes: StringIndexerModel, settings: ForestSettings) -> int:
 def fit_outcome_model(training: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
     """Fit indexers, assembler and forest as one pipeline model on labelled training rows.
 
-    Rows are dealt out by all their values, so that a frequent pairing is spread over all
-    partitions.  The same rows give the same model on any cluster.
+    Matches of the same two clubs with the same outcome are counted first, so that what is indexed,
+    kept and dealt out grows with the pairings, not with the seasons they were played
+    in.  The same rows give the same model on any cluster.
     """
-    count = training.count()
-    if not count:
+    matches = labelled(training).select(*TEAMS, "label")
+    if matches.isEmpty():
         raise ValueError("there are no matches to learn from")
-    partitions = max(settings.least_partitions, -(-count // settings.rows_per_partition))
-    deal = F.xxhash64(*[F.col(f"`{c}`") for c in training.columns])
-    rows = (labelled(training).select(*TEAMS, "label", deal.alias("deal"))
-            .repartition(partitions, "deal").select(*TEAMS, "label").persist())
-    indexes = fit_team_indexes(rows)
-    forest = CategoryForest(featuresCol=FEATURES, labelCol="label", numTrees=settings.num_trees,
+    indexes = fit_team_indexes(matches)
+    counted = matches.groupBy(*TEAMS, "label").agg(F.count(F.lit(1)).alias("matches")).persist()
+    forest = CategoryForest(featuresCol=FEATURES, labelCol="label", weightCol="matches", numTrees=settings.num_trees,
                             maxDepth=settings.max_depth, maxBins=max_bins(indexes, settings), seed=settings.seed)
     assembler = VectorAssembler(inputCols=INDEXES, outputCol=FEATURES)
     try:
-        return Pipeline(stages=[indexes, assembler, forest]).fit(rows)
+        partitions = max(settings.least_partitions, -(-counted.count() // settings.rows_per_partition))
+        pairings = counted.repartition(partitions, *TEAMS, "label")
+        return Pipeline(stages=[indexes, assembler, forest]).fit(pairings)
     finally:
-        rows.unpersist()
+        counted.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -64,3 +64,25 @@ def test_thousands_of_clubs_take_a_few_bytes_a_tree(spark, tmp_path):
     assert 0 < stored < 2 * 4 * 20 * 3001 + 50_000
     again = om.load(str(tmp_path / "model"))
     assert again.stages[-1].toDebugString == model.stages[-1].toDebugString
+
+
+def test_the_forest_gets_each_pairing_once_with_its_number(spark, monkeypatch):
+    # Made-up league: 12 pairings, each met 50 times.
+    rows = spark.range(600).select(
+        F.concat(F.lit("H"), F.col("id") % 4).alias("home_team"), F.concat(F.lit("A"), F.col("id") % 3).alias("away_team"),
+        F.when(F.col("id") % 4 < 2, "home_win").otherwise("draw").alias("result"))
+    fit, seen = forest.CategoryForest._fit, []
+
+    def watched(self, dataset):
+        seen.append(dataset.agg(F.count("*"), F.sum("matches")).first())
+        return fit(self, dataset)
+
+    monkeypatch.setattr(forest.CategoryForest, "_fit", watched)
+    om.fit_outcome_model(rows, om.ForestSettings(num_trees=2))
+    assert [tuple(row) for row in seen] == [(12, 600)]
+
+
+def test_numbered_rows_are_drawn_like_repeated_ones(spark):
+    once = spark.createDataFrame([(0, 1, 0, 20), (0, 1, 0, 3), (2, 1, 1, 5)], "a int, b int, label int, n int")
+    repeated = once.select("a", "b", "label", F.explode(F.sequence(F.lit(1), "n"))).drop("col")
+    assert sorted(forest.alike(once, 1, F.col("n")).collect()) == sorted(forest.alike(repeated, 1).collect())
